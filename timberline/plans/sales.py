@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from timberline.operators import star
+from timberline.operators.dedupe import as_landed_before
 from timberline.sources.landing import Landing
 
 # Reporting date of the landed history: orders run to 2025-06-30, so the
@@ -24,18 +25,26 @@ REPORT_AS_OF = dt.date(2025, 7, 1)
 class SalesData:
     """Lazy silver and gold views derived from one landing root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, landed_before: dt.datetime | None = None):
+        """``landed_before`` replays a refresh as it would have run at that
+        time: only order lines and products landed strictly before it count."""
         self.spark = spark
         self.root = root
         self.landing = Landing(spark, root)
+        self.landed_before = landed_before
+
+    def _seen(self, df: DataFrame) -> DataFrame:
+        if self.landed_before is None:
+            return df
+        return as_landed_before(df, self.landed_before)
 
     @cached_property
     def current_lines(self) -> DataFrame:
-        return star.current_order_lines(self.landing.order_lines)
+        return star.current_order_lines(self._seen(self.landing.order_lines))
 
     @cached_property
     def products(self) -> DataFrame:
-        return star.clean_products(self.landing.products)
+        return star.clean_products(self._seen(self.landing.products))
 
     def star(
         self,
