@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def date_from_key(key: Column | str) -> Column:
     """The DATE a ``yyyyMMdd`` key spells; NULL for NULL or malformed keys."""
     key = F.col(key) if isinstance(key, str) else key
-    return F.try_to_date(key.cast("string"), F.lit("yyyyMMdd"))
+    return F.try_to_date(key.cast("string"), "yyyyMMdd")
 
 
 def key_from_date(day: dt.date) -> int:
