@@ -25,12 +25,19 @@ REPORT_AS_OF = dt.date(2025, 7, 1)
 class SalesData:
     """Lazy silver and gold views derived from one landing root."""
 
-    def __init__(self, spark: SparkSession, root: str, landed_before: dt.datetime | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        landed_before: dt.datetime | None = None,
+        suffix: str = ".parquet",
+    ):
         """``landed_before`` replays a refresh as it would have run at that
-        time: only order lines and products landed strictly before it count."""
+        time: only order lines and products landed strictly before it count.
+        ``suffix`` selects landing folders (``.parquet``) or bronze tables ("")."""
         self.spark = spark
         self.root = root
-        self.landing = Landing(spark, root)
+        self.landing = Landing(spark, root, suffix)
         self.landed_before = landed_before
 
     def _seen(self, df: DataFrame) -> DataFrame:

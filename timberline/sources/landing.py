@@ -14,28 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 from timberline.schemas import LANDING_SCHEMAS
 
 
-def landing_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def landing_path(root: str, name: str, suffix: str = ".parquet") -> str:
+    return f"{root.rstrip('/')}/{name}{suffix}"
 
 
-def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_landing(spark: SparkSession, root: str, name: str, suffix: str = ".parquet") -> DataFrame:
     """Batch read of one landing set with its declared schema, recursively."""
     return (
         spark.read.schema(LANDING_SCHEMAS[name])
         .option("recursiveFileLookup", "true")
-        .parquet(landing_path(root, name))
+        .parquet(landing_path(root, name, suffix))
     )
 
 
 class Landing:
-    """Lazy handles on every landing set under ``root``."""
+    """Lazy handles on every landing set under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``suffix`` is ``.parquet`` for landing folders and empty for bronze
+    tables written by the ingest jobs (``{root}/{name}``).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet"):
         self.spark = spark
         self.root = root
+        self.suffix = suffix
 
     def table(self, name: str) -> DataFrame:
-        return read_landing(self.spark, self.root, name)
+        return read_landing(self.spark, self.root, name, self.suffix)
 
     @cached_property
     def mills(self) -> DataFrame:
