@@ -355,3 +355,20 @@ SELECT column_name, attr_value, count(*) AS lines FROM (
     UNION ALL SELECT 'grade', grade FROM v
 ) GROUP BY 1, 2
 """
+
+METRIC_QUERY_ANY_GRAIN_SQL = GOLD_SALES_SQL + """
+, v AS (SELECT *, CAST(date_trunc('quarter', order_date) AS DATE) AS quarter FROM gold_sales
+        WHERE order_date >= DATE '2023-07-01' AND channel_name = 'Direct')
+SELECT quarter, product_family,
+       sum(net_sales) AS total_net_sales, CAST(sum(qty) AS BIGINT) AS units_sold,
+       sum(cogs_total) AS total_cogs,
+       CAST(sum(CASE WHEN on_time_flag = 1 THEN 1 ELSE 0 END) AS BIGINT) AS on_time_count,
+       count(*) AS order_lines,
+       CASE WHEN sum(qty) = 0 THEN 0 ELSE sum(net_sales) / sum(qty) END AS average_selling_price,
+       CASE WHEN sum(net_sales) = 0 THEN 0
+            ELSE (sum(net_sales) - sum(cogs_total)) / sum(net_sales) END AS gross_margin_percent,
+       CASE WHEN count(*) = 0 THEN 0
+            ELSE sum(CASE WHEN on_time_flag = 1 THEN 1 ELSE 0 END) / count(*) END AS on_time_delivery_percent,
+       CAST(grouping(quarter, product_family) AS BIGINT) AS grouping_level
+FROM v GROUP BY ROLLUP (quarter, product_family)
+"""

@@ -415,3 +415,11 @@ SELECT order_line_id, order_date, region_name, channel_name, mill_name, product_
        qty, net_sales, cogs_total
 FROM gold_sales
 """
+
+INFERRED_SCHEMA_WITH_HINTS_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS ordinal, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                      WHEN 'DATE' THEN 'date' WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns WHERE table_name IN ('order_lines', 'calendar_days')
+"""
