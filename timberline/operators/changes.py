@@ -66,20 +66,30 @@ def merge_into_table(
     1. tag changes with their key bucket; the touched buckets are at most
        ``buckets`` values;
     2. read only those buckets of the table (partition pruning) and apply the
-       type-1 rule to them and the changes;
+       type-1 rule to them and the changes, one task per bucket;
     3. write the merged buckets to ``staging_path`` (never to a path being
        read), then swap exactly those buckets into the table with a dynamic
        partition overwrite.
 
-    Replaying the same changes is harmless: the rule is idempotent.
+    Replaying the same changes is harmless: the rule is idempotent. Choose
+    ``buckets`` so that one bucket of the table fits a task comfortably
+    (about a gigabyte); hash buckets of a near-unique key are even in size.
     """
     tagged = changes.withColumn(BUCKET, bucket_of(keys, buckets))
     if exists:
         touched = tagged.select(BUCKET).distinct()
         current = spark.read.parquet(table_path).join(F.broadcast(touched), BUCKET, "left_semi")
-        merged = apply_changes(current, tagged, keys, sequence_by)
+        both = current.select(*tagged.columns).withColumn(_PRIORITY, F.lit(0)).unionByName(
+            tagged.withColumn(_PRIORITY, F.lit(1))
+        )
     else:
-        merged = apply_changes(None, tagged, keys, sequence_by)
+        both = tagged.withColumn(_PRIORITY, F.lit(1))
+    # One shuffle on the bucket: the per-key rule then runs inside each
+    # bucket's task (hash partitioning on the bucket already clusters every
+    # key), and each bucket is written as one file.
+    merged = latest_per_key(
+        both.repartition(F.col(BUCKET)), [BUCKET, *keys], sequence_by, tie_breakers=[_PRIORITY]
+    ).drop(_PRIORITY)
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     (

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANK = "__version_rank"
+_PREV = "__newer_version"
 
 
 def latest_per_key(
@@ -26,14 +26,18 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per key: the row with the greatest ``sequence_by``.
 
-    Plan: one hash shuffle on the keys, a sort inside each partition and a
-    rank filter. Keys are nearly unique in practice (corrections are a few
-    percent), so no key concentrates work in one task, and the external sort
-    spills instead of failing when a partition is large.
+    Rows of a key are ordered newest first and the row without a newer
+    predecessor is kept. Plan: one hash shuffle on the keys, one sort inside
+    each partition, one window pass. (A ``row_number() = 1`` filter would
+    also plan a map-side top-1 with its own full sort, which removes almost
+    nothing here: versions of a line land in different batches.) Keys are
+    nearly unique, so no key concentrates work in one task, and the external
+    sort spills instead of failing when a partition is large.
     """
     order = [F.col(sequence_by).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in tie_breakers]
     window = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(_RANK, F.row_number().over(window)).where(F.col(_RANK) == 1).drop(_RANK)
+    newer = F.lag(F.lit(True)).over(window)
+    return df.withColumn(_PREV, newer).where(F.col(_PREV).isNull()).drop(_PREV)
 
 
 def as_landed_before(df: DataFrame, cutoff, landed_col: str = "landed_at") -> DataFrame:

@@ -171,14 +171,14 @@ def bootstrap_tables(spark: SparkSession, root: str, database: str = "landing_co
 
 
 def stream_apply_line_changes(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, buckets: int = 16
 ) -> DataFrame:
     """Merge the order-line landing files into a keyed table, micro-batch by micro-batch."""
     base = run_dir(spark, "order_lines_upserted")
     table = f"{base}/table"
     stream_merge(
         spark, landing_path(root, "order_lines"), ORDER_LINES, table, f"{base}/_checkpoint",
-        ["order_line_id"], "landed_at", max_files_per_trigger=max_files_per_trigger,
+        ["order_line_id"], "landed_at", buckets=buckets, max_files_per_trigger=max_files_per_trigger,
     )
     return spark.read.parquet(table).drop(BUCKET).select(*ORDER_LINES.fieldNames())
 
