@@ -3,7 +3,7 @@
 * Bronze: one append-only table per landing set, fed incrementally by a file
   stream (declared schema, recursive listing, checkpoint beside the table).
 * Silver and gold: recomputed from bronze on every refresh, written to a new
-  folder in dependency order, then published under stable view names in one
+  folder in dependency order (tables of one level as concurrent jobs), then published under stable view names in one
   catalog swap per name, so readers never see a half-written table.
 
 Every job writes under a new folder of the shared working folder
@@ -12,6 +12,8 @@ Every job writes under a new folder of the shared working folder
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -261,39 +263,53 @@ def run_refresh(
     land = data.landing
     refresh = Refresh(out or run_dir(spark, "refresh"))
 
-    def write(name: str, df: DataFrame) -> DataFrame:
+    def write(name: str, df: DataFrame) -> str:
         path = f"{refresh.base}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        refresh.paths[name] = path
-        return spark.read.parquet(path)
+        return path
 
-    mills = write("silver_mills", land.mills)
-    regions = write("silver_market_regions", land.market_regions)
-    channels = write("silver_channels", land.channels)
-    calendar = write("silver_calendar_days", land.calendar_days)
-    products = write("silver_products", star.clean_products(land.products))
-    write("silver_accounts", star.conform_customers(land.accounts))
+    def stored(name: str) -> DataFrame:
+        return spark.read.parquet(refresh.paths[name])
+
+    def write_all(tables: dict[str, Callable[[], str]]) -> None:
+        # Independent tables are written as concurrent Spark jobs, so the
+        # small ones do not wait behind the large ones.
+        with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
+            futures = {name: pool.submit(job) for name, job in tables.items()}
+        for name, fut in futures.items():
+            refresh.paths[name] = fut.result()
 
     quality = Observation("sales_quality")
     latest = star.latest_order_lines(land.order_lines).observe(
         quality, *expectation_counts(SALES_RULES, SALES_RULE_NAME)
     )
-    lines = write(
-        "silver_order_lines", expect_or_drop(latest, SALES_RULES).select(*star.ORDER_LINE_COLUMNS)
-    )
+    silver_lines = expect_or_drop(latest, SALES_RULES).select(*star.ORDER_LINE_COLUMNS)
+    write_all({
+        "silver_mills": lambda: write("silver_mills", land.mills),
+        "silver_market_regions": lambda: write("silver_market_regions", land.market_regions),
+        "silver_channels": lambda: write("silver_channels", land.channels),
+        "silver_calendar_days": lambda: write("silver_calendar_days", land.calendar_days),
+        "silver_products": lambda: write("silver_products", star.clean_products(land.products)),
+        "silver_accounts": lambda: write("silver_accounts", star.conform_customers(land.accounts)),
+        "silver_order_lines": lambda: write("silver_order_lines", silver_lines),
+    })
     refresh.expectations = report_from_observation(
         quality.get, list(SALES_RULES) + [SALES_RULE_NAME]
     )
-    write(
-        "sales_expectations",
-        spark.createDataFrame(refresh.expectations, "rule string, passed bigint, failed bigint"),
-    )
 
-    gold = star.gold_sales(lines, products, regions, channels, mills, calendar)
-    refresh.paths["gold_sales"] = write_clustered(gold, f"{refresh.base}/gold_sales", ["order_date"])
-    write("gold_inventory", star.gold_inventory(land.stock_levels, mills))
-    write("gold_production", star.gold_production(land.mill_output, mills))
-    write("gold_logistics", star.gold_logistics(land.shipments, mills))
+    mills = stored("silver_mills")
+    gold = star.gold_sales(
+        stored("silver_order_lines"), stored("silver_products"), stored("silver_market_regions"),
+        stored("silver_channels"), mills, stored("silver_calendar_days"),
+    )
+    report = spark.createDataFrame(refresh.expectations, "rule string, passed bigint, failed bigint")
+    write_all({
+        "sales_expectations": lambda: write("sales_expectations", report),
+        "gold_sales": lambda: write_clustered(gold, f"{refresh.base}/gold_sales", ["order_date"]),
+        "gold_inventory": lambda: write("gold_inventory", star.gold_inventory(land.stock_levels, mills)),
+        "gold_production": lambda: write("gold_production", star.gold_production(land.mill_output, mills)),
+        "gold_logistics": lambda: write("gold_logistics", star.gold_logistics(land.shipments, mills)),
+    })
 
     refresh.views = publish_refresh(spark, refresh, database)
     return refresh
