@@ -32,7 +32,10 @@ def clean_products(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_sales(spark: SparkSession, root: str) -> DataFrame:
     """The sales star, written as the curated sales table laid out by order date."""
-    path = write_clustered(SalesData(spark, root).gold_sales, run_dir(spark, "gold_sales"), ["order_date"])
+    path = write_clustered(
+        SalesData(spark, root).gold_sales, run_dir(spark, "gold_sales"), ["order_date"],
+        spread_by=["order_line_id"],
+    )
     return spark.read.parquet(path)
 
 

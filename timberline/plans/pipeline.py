@@ -305,7 +305,9 @@ def run_refresh(
     report = spark.createDataFrame(refresh.expectations, "rule string, passed bigint, failed bigint")
     write_all({
         "sales_expectations": lambda: write("sales_expectations", report),
-        "gold_sales": lambda: write_clustered(gold, f"{refresh.base}/gold_sales", ["order_date"]),
+        "gold_sales": lambda: write_clustered(
+            gold, f"{refresh.base}/gold_sales", ["order_date"], spread_by=["order_line_id"]
+        ),
         "gold_inventory": lambda: write("gold_inventory", star.gold_inventory(land.stock_levels, mills)),
         "gold_production": lambda: write("gold_production", star.gold_production(land.mill_output, mills)),
         "gold_logistics": lambda: write("gold_logistics", star.gold_logistics(land.shipments, mills)),
@@ -376,7 +378,9 @@ def annotate_tables(spark: SparkSession, root: str) -> DataFrame:
 def write_clustered_sales(spark: SparkSession, root: str) -> DataFrame:
     """The sales star written in order-date ranges, read back from storage."""
     gold = SalesData(spark, root).gold_sales
-    path = write_clustered(gold, run_dir(spark, "gold_sales_clustered"), ["order_date"])
+    path = write_clustered(
+        gold, run_dir(spark, "gold_sales_clustered"), ["order_date"], spread_by=["order_line_id"]
+    )
     return spark.read.parquet(path).select(
         "order_line_id", "order_date", "region_name", "channel_name", "mill_name",
         "product_family", "grade", "qty", "net_sales", "cogs_total",

@@ -30,18 +30,23 @@ def write_clustered(
     path: str,
     keys: Sequence[str],
     *,
+    spread_by: Sequence[str] = (),
     max_records_per_file: int = 2_000_000,
     mode: str = "errorifexists",
 ) -> str:
     """Lay rows out by ``keys`` so range reads skip files and row groups.
 
-    Rows are range-partitioned on the keys (the boundaries come from a sample,
-    so files get similar sizes even under skew) and sorted inside each file.
-    Each file then covers a narrow, non-overlapping key range and the parquet
-    min/max statistics let a pushed filter skip everything outside it.
+    Rows are range-partitioned on the keys (the boundaries come from a
+    sample, so files get similar sizes) and sorted inside each file. Each
+    file then covers a narrow key range that overlaps its neighbours at most
+    on a boundary value, and the parquet min/max statistics let a pushed
+    filter skip everything outside it. ``spread_by`` adds a high-cardinality
+    column to the range key so that one hot key value (a peak sales day) can
+    span several files instead of landing in a single task.
     """
+    range_cols = [F.col(k) for k in (*keys, *spread_by)]
     (
-        df.repartitionByRange(*[F.col(k) for k in keys])
+        df.repartitionByRange(*range_cols)
         .sortWithinPartitions(*keys)
         .write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)
