@@ -43,11 +43,21 @@ def start_ingest(
     *,
     max_files_per_trigger: int | None = None,
     transform=None,
+    archive_dir: str | None = None,
 ) -> StreamingQuery:
-    """Start an ``availableNow`` file stream from ``source`` into ``table_path``."""
+    """Start an ``availableNow`` file stream from ``source`` into ``table_path``.
+
+    With ``archive_dir``, loaded files are moved there after their batch has
+    committed (Spark does this when the following batch runs, so the last
+    batch of a run moves at the start of the next run). Later runs then list
+    only recent files. The landing folder must be one this job may change,
+    and ``archive_dir`` must lie outside it.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     stream: DataFrame = reader.parquet(source)
     if transform is not None:
         stream = transform(stream)
