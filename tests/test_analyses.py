@@ -18,6 +18,8 @@ CASES = [
     (a.inventory_turns, a.INVENTORY_TURNS_SQL),
     (a.fill_rate, a.FILL_RATE_SQL),
     (a.stock_on_hand_as_of, a.STOCK_ON_HAND_AS_OF_SQL),
+    (a.customer_segment_mix, a.CUSTOMER_SEGMENT_MIX_SQL),
+    (a.production_vs_sales, a.PRODUCTION_VS_SALES_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (l.sales_expectation_report, l.SALES_EXPECTATION_REPORT_SQL),
     (l.orphan_keys, l.ORPHAN_KEYS_SQL),
     (l.late_dimension_refresh, l.LATE_DIMENSION_REFRESH_SQL),
+    (l.quality_by_delivery, l.QUALITY_BY_DELIVERY_SQL),
     (c.upsert_accounts, c.UPSERT_ACCOUNTS_SQL),
     (c.apply_line_changes, c.APPLY_LINE_CHANGES_SQL),
     (c.change_feed, c.CHANGE_FEED_SQL),

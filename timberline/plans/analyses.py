@@ -12,11 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timberline.functions.dates import add_months, date_from_key, trailing_window
+from timberline.functions.dates import add_months, date_from_key, month_start, trailing_window
 from timberline.functions.ratios import ratio_or_null, ratio_or_zero
 from timberline.operators import analyses as ops
 from timberline.operators.dashboard import rank_all
 from timberline.operators.metrics import SALES_METRICS, metric_query
+from timberline.operators.star import current_accounts
 from timberline.operators.stock import average_stock_value, latest_stock
 from timberline.plans.sales import CURRENT_LINES_SQL, GOLD_SALES_SQL, REPORT_AS_OF, SalesData
 
@@ -216,6 +217,62 @@ def stock_on_hand_as_of(
     return latest_stock(SalesData(spark, root).landing.stock_levels, as_of)
 
 
+def customer_segment_mix(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Net sales, units, margin and on-time rate per customer segment, two-year window.
+
+    Segment comes from each customer's latest account delivery, as stored;
+    lines of unknown customers form the NULL segment. Lines are reduced to
+    one row per customer first (map-side partial aggregation collapses a
+    customer holding a large share of lines), so only per-customer totals
+    meet the account table.
+    """
+    data = SalesData(spark, root)
+    rows = data.star().where(trailing_window("order_date", as_of, years=2))
+    per_customer = rows.groupBy("customer_id").agg(
+        F.sum("net_sales").alias("net"), F.sum("cogs_total").alias("cogs"),
+        F.sum("qty").alias("units"), F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.coalesce(F.col("on_time_flag") == 1, F.lit(False))).alias("on_time"),
+    )
+    segments = current_accounts(data.landing.accounts).select("customer_id", "segment")
+    joined = per_customer.join(segments, "customer_id", "left")
+    per_segment = joined.groupBy("segment").agg(
+        F.sum("net").alias("total_net_sales"), F.sum("units").alias("units_sold"),
+        F.sum("cogs").alias("__cogs"), F.sum("lines").alias("order_lines"),
+        F.sum("on_time").alias("__on_time"), F.count(F.col("customer_id")).alias("customers"),
+    )
+    return per_segment.select(
+        "segment", "customers", "order_lines", "units_sold", "total_net_sales",
+        ratio_or_zero(F.col("total_net_sales") - F.col("__cogs"), F.col("total_net_sales")).alias(
+            "gross_margin_percent"
+        ),
+        ratio_or_zero("__on_time", "order_lines").alias("on_time_delivery_percent"),
+    )
+
+
+def production_vs_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units produced against units sold per mill and month.
+
+    Production is every mill_output row (repeats count, NULL quantities
+    ignored) by the month its date key spells; sales are current lines by
+    order month. Both sides are aggregated to (mill, month) before a full
+    outer join, so a month with only one of the two still appears.
+    """
+    data = SalesData(spark, root)
+    made = data.landing.mill_output.groupBy(
+        "mill_id", month_start(date_from_key("date_key")).alias("month")
+    ).agg(F.sum("qty_produced").alias("units_produced"))
+    sold = data.current_lines.groupBy(
+        "mill_id", month_start(date_from_key("order_date_key")).alias("month")
+    ).agg(F.sum("qty").alias("units_sold"))
+    both = made.join(sold, ["mill_id", "month"], "full_outer")
+    mills = F.broadcast(data.landing.mills.select("mill_id", "mill_name"))
+    return both.join(mills, "mill_id", "left").select(
+        "mill_id", "mill_name", "month", F.col("units_produced").cast("long"),
+        F.col("units_sold").cast("long"),
+        ratio_or_null("units_sold", "units_produced").alias("sold_per_produced"),
+    )
+
+
 # --- DuckDB twins -----------------------------------------------------------
 
 _LINES = GOLD_SALES_SQL + """,
@@ -396,3 +453,43 @@ FROM (SELECT *, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS d
 WHERE d <= DATE '2025-06-30'
 QUALIFY row_number() OVER (PARTITION BY mill_id, product_id ORDER BY d DESC, qty_on_hand DESC) = 1
 """
+
+CUSTOMER_SEGMENT_MIX_SQL = GOLD_SALES_SQL + """
+, acc AS (
+    SELECT customer_id, segment FROM accounts
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY landed_at DESC) = 1
+),
+per AS (
+    SELECT customer_id, sum(net_sales) AS net, sum(cogs_total) AS cogs, sum(qty) AS units,
+           count(*) AS lines, count(*) FILTER (WHERE on_time_flag = 1) AS on_time
+    FROM gold_sales WHERE order_date >= DATE '2023-07-01' GROUP BY 1
+)
+SELECT a.segment, count(p.customer_id) AS customers, CAST(sum(lines) AS BIGINT) AS order_lines,
+       CAST(sum(units) AS BIGINT) AS units_sold, sum(net) AS total_net_sales,
+       CASE WHEN sum(net) = 0 THEN 0 ELSE (sum(net) - sum(cogs)) / sum(net) END AS gross_margin_percent,
+       CASE WHEN sum(lines) = 0 THEN 0 ELSE sum(on_time) / sum(lines) END AS on_time_delivery_percent
+FROM per p LEFT JOIN acc a ON p.customer_id = a.customer_id
+GROUP BY 1
+"""
+
+PRODUCTION_VS_SALES_SQL = "WITH" + CURRENT_LINES_SQL + """
+, made AS (
+    SELECT mill_id, CAST(date_trunc('month', CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE)) AS DATE) AS month,
+           sum(qty_produced) AS units_produced
+    FROM mill_output GROUP BY 1, 2
+),
+sold AS (
+    SELECT mill_id, CAST(date_trunc('month', CAST(strptime(CAST(order_date_key AS VARCHAR), '%Y%m%d') AS DATE)) AS DATE) AS month,
+           sum(qty) AS units_sold
+    FROM current_lines GROUP BY 1, 2
+),
+both_sides AS (
+    SELECT coalesce(made.mill_id, sold.mill_id) AS mill_id, coalesce(made.month, sold.month) AS month,
+           units_produced, units_sold
+    FROM made FULL OUTER JOIN sold ON made.mill_id = sold.mill_id AND made.month = sold.month
+)
+SELECT b.mill_id, m.mill_name, b.month, CAST(units_produced AS BIGINT) AS units_produced,
+       CAST(units_sold AS BIGINT) AS units_sold,
+       CASE WHEN units_produced = 0 THEN NULL ELSE units_sold / units_produced END AS sold_per_produced
+FROM both_sides b LEFT JOIN mills m ON b.mill_id = m.mill_id
+"""

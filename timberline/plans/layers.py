@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from timberline.operators import star
 from timberline.operators.integrity import KeyCheck
 from timberline.operators.integrity import orphan_keys as orphan_key_counts
-from timberline.operators.quality import SALES_RULE_NAME, SALES_RULES, expectation_report
+from timberline.operators.quality import (
+    SALES_RULE_NAME,
+    SALES_RULES,
+    all_rules_hold,
+    expectation_report,
+    rule_holds,
+)
 from timberline.plans.sales import CURRENT_LINES_SQL, GOLD_SALES_SQL, SalesData
 from timberline.session import run_dir
 from timberline.sources.files import write_clustered, write_parquet
@@ -82,6 +88,27 @@ def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     return orphan_key_counts(data.current_lines, checks)
 
 
+def quality_by_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Rows landed per delivery folder and how many break each part of the sales rule.
+
+    Counts every landed row as delivered (before the version pick), so a
+    batch that brought bad rows is visible even when later corrections fix
+    them. One aggregation pass with a conditional count per rule part.
+    """
+    lines = SalesData(spark, root).landing.order_lines
+    fails = [
+        F.count_if(~rule_holds(expr)).alias(f"failed_{name}") for name, expr in SALES_RULES.items()
+    ]
+    return lines.groupBy("delivery").agg(
+        F.count(F.lit(1)).alias("rows_landed"),
+        F.countDistinct("order_line_id").alias("order_lines"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        *fails,
+        F.count_if(~all_rules_hold(SALES_RULES)).alias("failed_rows"),
+    )
+
+
 # First refresh of the late-dimension replay: what had landed by this time.
 FIRST_REFRESH_AT = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -179,3 +206,14 @@ LEFT JOIN first_products fp ON f.product_id = fp.product_id
 LEFT JOIN current_lines s ON f.order_line_id = s.order_line_id
 LEFT JOIN clean_products sp ON s.product_id = sp.product_id
 """
+
+QUALITY_BY_DELIVERY_SQL = """
+SELECT delivery, count(*) AS rows_landed, count(DISTINCT order_line_id) AS order_lines,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       count(*) FILTER (WHERE NOT coalesce(qty > 0, false)) AS failed_qty_positive,
+       count(*) FILTER (WHERE NOT coalesce(net_price >= 0, false)) AS failed_net_price_nonnegative,
+       count(*) FILTER (WHERE NOT coalesce(cogs >= 0, false)) AS failed_cogs_nonnegative,
+       count(*) FILTER (WHERE NOT (coalesce(qty > 0, false) AND coalesce(net_price >= 0, false)
+                                   AND coalesce(cogs >= 0, false))) AS failed_rows
+FROM order_lines GROUP BY 1
+"""
