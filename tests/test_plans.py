@@ -48,3 +48,23 @@ def test_aggregations_are_partial_then_final(spark, sf001):
     plan = plan_of(dashboard.top_customers(spark, sf001))
     assert "partial_sum" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+SINGLE_SCAN_JOBS = [
+    analyses.mix_adjusted_margin,
+    analyses.slipped_customers,
+    analyses.margin_bridge,
+    analyses.customer_segment_mix,
+    analyses.inventory_turns,
+    layers.late_dimension_refresh,
+    layers.orphan_keys,
+    forecast.seasonal_indices,
+    forecast.demand_vs_stock,
+    dashboard.dimension_values,
+]
+
+
+def test_order_lines_are_read_once(spark, sf001):
+    for job in SINGLE_SCAN_JOBS:
+        plan = plan_of(job(spark, sf001))
+        assert plan.count("order_lines.parquet") == 1, job.__name__

@@ -33,16 +33,16 @@ def mix_adjusted_margin(
 
     ``w_c`` is the share of mix value ``c`` in all rows' net sales; the
     adjusted margin is ``sum(w_c * margin_c) / sum(w_c)`` over the mix values
-    present in the cell, next to the cell's plain margin. The weights are an
-    aggregate per mix value (a channel list), so broadcasting them is bounded
-    by that dimension, not by the data.
+    present in the cell, next to the cell's plain margin. Everything after
+    the first aggregation works on one row per (cell, mix value), a table
+    bounded by the dimensions, not by the data.
     """
     per = lines.groupBy(*cell, mix).agg(F.sum(net).alias("__net"), F.sum(cost).alias("__cost"))
-    weights = per.groupBy(mix).agg(F.sum("__net").alias("__mix_net"))
-    total = F.sum("__mix_net").over(Window.partitionBy())
-    weights = weights.withColumn("__w", ratio_or_null(F.col("__mix_net"), total)).select(mix, "__w")
-    weights = weights.withColumnRenamed(mix, "__mix")
-    joined = per.join(F.broadcast(weights), per[mix].eqNullSafe(weights["__mix"]), "left")
+    # Weights come from the same small aggregate through windows, so the
+    # lines are scanned and aggregated once.
+    mix_net = F.sum("__net").over(Window.partitionBy(mix))
+    total = F.sum("__net").over(Window.partitionBy())
+    joined = per.withColumn("__w", ratio_or_null(mix_net, total))
     joined = joined.withColumn("__margin", ratio_or_zero(F.col("__net") - F.col("__cost"), F.col("__net")))
     out = joined.groupBy(*cell).agg(
         F.sum("__net").alias("__cell_net"),
@@ -169,10 +169,39 @@ def top_per_group(
     return ranked.where(F.col(rank_name) <= k)
 
 
-def restrict_to_cells(lines: DataFrame, cells: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """Lines whose cell (NULL-safe) is among ``cells``, a set bounded by fixed dimensions."""
-    keys = F.broadcast(cells.select(*[F.col(c).alias(f"__{c}") for c in cell]).distinct())
-    cond = F.lit(True)
-    for c in cell:
-        cond = cond & lines[c].eqNullSafe(keys[f"__{c}"])
-    return lines.join(keys, cond, "left_semi")
+def fallen_cell_customers(
+    lines: DataFrame,
+    cell: Sequence[str],
+    period: str,
+    customer: str = "customer_id",
+    flag: str = "on_time_flag",
+    net: str = "net_sales",
+) -> DataFrame:
+    """Per (cell, customer) late net sales and lines of period 1, for cells
+    whose on-time rate fell from period 0 to period 1.
+
+    One aggregation per (cell, customer) carries both the cell's rate inputs
+    and the customer's late sales; cell totals are window sums over that
+    aggregate, so the lines are read once. Late means flag 0 or NULL.
+    """
+    on_time = F.coalesce(F.col(flag) == 1, F.lit(False))
+    late = (F.col(period) == 1) & (F.col(flag).isNull() | (F.col(flag) == 0))
+    per = lines.groupBy(*cell, customer).agg(
+        F.count_if(F.col(period) == 0).alias("__n0"),
+        F.count_if((F.col(period) == 0) & on_time).alias("__o0"),
+        F.count_if(F.col(period) == 1).alias("__n1"),
+        F.count_if((F.col(period) == 1) & on_time).alias("__o1"),
+        F.sum(F.when(late, F.col(net))).alias("late_net_sales"),
+        F.count_if(late).alias("late_lines"),
+    )
+    in_cell = Window.partitionBy(*cell)
+    for c in ("__n0", "__o0", "__n1", "__o1"):
+        per = per.withColumn(c, F.sum(c).over(in_cell))
+    fell = (
+        (F.col("__n0") > 0)
+        & (F.col("__n1") > 0)
+        & (F.col("__o1") / F.col("__n1") < F.col("__o0") / F.col("__n0"))
+    )
+    return per.where(fell & (F.col("late_lines") > 0)).select(
+        *cell, customer, "late_net_sales", "late_lines"
+    )

@@ -19,12 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timberline.functions.ratios import null_unless_positive
 from timberline.operators.dedupe import latest_per_key
-from timberline.operators.quality import SALES_RULES, expect_or_drop
+from timberline.operators.quality import SALES_RULES, all_rules_hold, expect_or_drop
 
 ORDER_LINE_COLUMNS = [
     "order_line_id",
@@ -78,6 +78,30 @@ def latest_order_lines(order_lines: DataFrame) -> DataFrame:
     return latest_per_key(order_lines, ["order_line_id"], "landed_at")
 
 
+def versions_at(order_lines: DataFrame, cutoff) -> DataFrame:
+    """Per order line, its latest version landed before ``cutoff`` (``first``)
+    and its latest version overall (``second``), as two structs of the
+    order-line columns plus ``valid`` (the version passes the quality rule);
+    ``first`` is NULL for lines that landed later.
+
+    One shuffle on the line id; each line's rows are ranked twice in it and
+    folded into one row without moving data again.
+    """
+    cols = [c for c in ORDER_LINE_COLUMNS if c != "order_line_id"]
+    seen = F.col("landed_at") < F.lit(cutoff)
+    part = Window.partitionBy("order_line_id")
+    newest = F.lag(F.lit(True)).over(part.orderBy(F.col("landed_at").desc()))
+    newest_seen = F.lag(F.lit(True)).over(part.orderBy(seen.desc(), F.col("landed_at").desc()))
+    ranked = order_lines.withColumn("__top", newest.isNull()).withColumn(
+        "__top_seen", newest_seen.isNull() & seen
+    )
+    row = F.struct(*cols, all_rules_hold(SALES_RULES).alias("valid"))
+    return ranked.where(F.col("__top") | F.col("__top_seen")).groupBy("order_line_id").agg(
+        F.max(F.when(F.col("__top_seen"), row)).alias("first"),
+        F.max(F.when(F.col("__top"), row)).alias("second"),
+    )
+
+
 def current_order_lines(order_lines: DataFrame) -> DataFrame:
     """Cleaned sales lines: latest version per line, kept if it passes the rule.
 

@@ -137,14 +137,7 @@ def slipped_customers(
 ) -> DataFrame:
     """In cells whose on-time rate fell, the ``k`` customers with most late net sales."""
     lines = _month_pair(spark, root, as_of)
-    cells = ops.rate_change_cells(lines, _CELL, "period")
-    late = lines.where(
-        (F.col("period") == 1) & (F.col("on_time_flag").isNull() | (F.col("on_time_flag") == 0))
-    )
-    late = ops.restrict_to_cells(late, cells, _CELL)
-    per_customer = late.groupBy(*_CELL, "customer_id").agg(
-        F.sum("net_sales").alias("late_net_sales"), F.count(F.lit(1)).alias("late_lines")
-    )
+    per_customer = ops.fallen_cell_customers(lines, _CELL, "period")
     top = ops.top_per_group(
         per_customer,
         _CELL,

@@ -120,18 +120,27 @@ def late_dimension_refresh(
 
     Both refreshes rebuild the star from all lines seen so far (a
     stream-to-static join would never repair lines already written), so a
-    product that lands late fills the family of old lines too.
+    product that lands late fills the family of old lines too. The two
+    versions of every line come from a single shuffle of the order lines.
     """
-    first = SalesData(spark, root, landed_before=first_refresh_at)
-    second = SalesData(spark, root)
-    early = star.with_product(first.current_lines, first.products, ("family",)).select(
-        "order_line_id", "product_id", F.col("product_family").alias("family_first")
+    data = SalesData(spark, root)
+    first_products = SalesData(spark, root, landed_before=first_refresh_at).products
+    both = star.versions_at(data.landing.order_lines, first_refresh_at)
+    early = both.where(F.col("first.valid")).select(
+        "order_line_id",
+        F.col("first.product_id").alias("product_id"),
+        F.when(F.col("second.valid"), F.col("second.product_id")).alias("__second_product"),
     )
-    later = star.with_product(second.current_lines, second.products, ("family",)).select(
-        "order_line_id", F.col("product_family").alias("family_second")
+    known_first = first_products.select(
+        F.col("product_id").alias("__p1"), F.col("family").alias("family_first")
     )
-    return early.join(later, "order_line_id", "left")
-
+    known_second = data.products.select(
+        F.col("product_id").alias("__p2"), F.col("family").alias("family_second")
+    )
+    joined = early.join(known_first, early["product_id"] == known_first["__p1"], "left").join(
+        known_second, F.col("__second_product") == known_second["__p2"], "left"
+    )
+    return joined.select("order_line_id", "product_id", "family_first", "family_second")
 
 # --- DuckDB twins -----------------------------------------------------------
 
