@@ -170,3 +170,9 @@ def test_late_product_fills_on_refresh(spark):
     after = spark.createDataFrame([(7, "Panel", "A")], "product_id bigint, family string, grade string")
     assert star.with_product(lines, before).first().product_family is None
     assert star.with_product(lines, after).first().product_family == "Panel"
+
+
+def test_order_result_null_placement(spark):
+    df = spark.createDataFrame([(None, 1.0), ("a", 3.0), ("b", None)], "k string, v double")
+    assert [r.k for r in ops.order_result(df, ["k"]).collect()] == [None, "a", "b"]
+    assert [r.k for r in ops.order_result(df, ["v"], [True]).collect()] == ["a", None, "b"]

@@ -9,7 +9,6 @@ from tests.conftest import assert_matches_sql, rows_of
 from timberline.operators.changes import apply_changes, merge_into_table
 from timberline.plans import pipeline as p
 from timberline.schemas import ORDER_LINES
-from timberline.session import run_dir
 from timberline.sources.landing import read_landing
 from timberline.streaming.ingest import BronzeLayout, ingest_files
 from timberline.streaming.upsert import stream_merge

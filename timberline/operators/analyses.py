@@ -15,13 +15,6 @@ from pyspark.sql import functions as F
 from timberline.functions.ratios import ratio_or_null, ratio_or_zero
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def mix_adjusted_margin(
     lines: DataFrame,
     cell: Sequence[str],

@@ -28,6 +28,20 @@ def facet_counts(
     return df.groupBy(facet).agg(F.count_if(selection_filter(others)).alias(count_name))
 
 
+def order_result(df: DataFrame, keys: Sequence[str | Column], descending: Sequence[bool] = ()) -> DataFrame:
+    """Order a (small) result by several keys or measures.
+
+    Ascending keys put NULLs first and descending keys put them last, the
+    SQL default, so reports sort the same way in Spark and in SQL.
+    """
+    cols = []
+    for i, k in enumerate(keys):
+        c = F.col(k) if isinstance(k, str) else k
+        desc = descending[i] if i < len(descending) else False
+        cols.append(c.desc_nulls_last() if desc else c.asc_nulls_first())
+    return df.orderBy(*cols)
+
+
 def rank_top(
     df: DataFrame,
     order: Sequence[Column],
