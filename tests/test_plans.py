@@ -27,10 +27,11 @@ def test_scans_read_only_needed_columns(spark, sf001):
         assert unused not in scan
 
 
-def test_version_pick_has_no_map_side_sort(spark, sf001):
+def test_version_pick_is_one_hash_aggregation(spark, sf001):
     plan = plan_of(layers.silver_order_lines(spark, sf001))
-    assert "WindowGroupLimit" not in plan
     assert plan.count("Exchange") == 1
+    assert "partial_max_by" in plan and "HashAggregate" in plan
+    assert "Sort " not in plan and "Window" not in plan
 
 
 def test_forecasting_runs_no_python(spark, sf001):
@@ -52,7 +53,6 @@ def test_aggregations_are_partial_then_final(spark, sf001):
 
 SINGLE_SCAN_JOBS = [
     analyses.mix_adjusted_margin,
-    analyses.slipped_customers,
     analyses.margin_bridge,
     analyses.customer_segment_mix,
     analyses.inventory_turns,

@@ -173,9 +173,12 @@ def fallen_cell_customers(
     """Per (cell, customer) late net sales and lines of period 1, for cells
     whose on-time rate fell from period 0 to period 1.
 
-    One aggregation per (cell, customer) carries both the cell's rate inputs
-    and the customer's late sales; cell totals are window sums over that
-    aggregate, so the lines are read once. Late means flag 0 or NULL.
+    The lines are aggregated once per (cell, customer), carrying both the
+    cell's rate inputs and the customer's late sales. That aggregate is
+    checkpointed to the shared checkpoint folder, so the cell totals and the
+    customer rows both read it without recomputing the lines. Cell totals are
+    an ordinary aggregation (no cell ever sits in one task); the fallen cells,
+    bounded by the cell dimensions, are broadcast back. Late means flag 0 or NULL.
     """
     on_time = F.coalesce(F.col(flag) == 1, F.lit(False))
     late = (F.col(period) == 1) & (F.col(flag).isNull() | (F.col(flag) == 0))
@@ -186,15 +189,17 @@ def fallen_cell_customers(
         F.count_if((F.col(period) == 1) & on_time).alias("__o1"),
         F.sum(F.when(late, F.col(net))).alias("late_net_sales"),
         F.count_if(late).alias("late_lines"),
-    )
-    in_cell = Window.partitionBy(*cell)
-    for c in ("__n0", "__o0", "__n1", "__o1"):
-        per = per.withColumn(c, F.sum(c).over(in_cell))
-    fell = (
+    ).checkpoint(eager=True)
+    totals = per.groupBy(*cell).agg(*[F.sum(c).alias(c) for c in ("__n0", "__o0", "__n1", "__o1")])
+    fallen = totals.where(
         (F.col("__n0") > 0)
         & (F.col("__n1") > 0)
         & (F.col("__o1") / F.col("__n1") < F.col("__o0") / F.col("__n0"))
-    )
-    return per.where(fell & (F.col("late_lines") > 0)).select(
+    ).select(*[F.col(c).alias(f"__{c}") for c in cell])
+    fallen = F.broadcast(fallen)
+    cond = F.lit(True)
+    for c in cell:
+        cond = cond & per[c].eqNullSafe(fallen[f"__{c}"])
+    return per.where(F.col("late_lines") > 0).join(fallen, cond, "left_semi").select(
         *cell, customer, "late_net_sales", "late_lines"
     )

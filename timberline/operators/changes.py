@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timberline.operators.dedupe import latest_per_key
+from timberline.operators.dedupe import latest_per_key, latest_values
 
 BUCKET = "bucket"
 _PRIORITY = "__change_priority"
@@ -66,7 +66,7 @@ def merge_into_table(
     1. tag changes with their key bucket; the touched buckets are at most
        ``buckets`` values;
     2. read only those buckets of the table (partition pruning) and apply the
-       type-1 rule to them and the changes, one task per bucket;
+       type-1 rule to them and the changes;
     3. write the merged buckets to ``staging_path`` (never to a path being
        read), then swap exactly those buckets into the table with a dynamic
        partition overwrite.
@@ -84,13 +84,11 @@ def merge_into_table(
         )
     else:
         both = tagged.withColumn(_PRIORITY, F.lit(1))
-    # One shuffle on the bucket: the per-key rule then runs inside each
-    # bucket's task (hash partitioning on the bucket already clusters every
-    # key), and each bucket is written as one file.
-    merged = latest_per_key(
-        both.repartition(F.col(BUCKET)), [BUCKET, *keys], sequence_by, tie_breakers=[_PRIORITY]
-    ).drop(_PRIORITY)
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
+    merged = latest_per_key(both, [BUCKET, *keys], sequence_by, tie_breakers=[_PRIORITY]).drop(
+        _PRIORITY
+    )
+    # Each bucket is written by one task, as one file per merge.
+    merged.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     (
         staged.write.mode("overwrite" if exists else "errorifexists")
@@ -137,24 +135,16 @@ def change_feed_at(
 ) -> DataFrame:
     """Change feed between the type-1 snapshot as of ``cutoff`` and the latest one.
 
-    Both snapshots come from one shuffle of ``df`` on the keys: each key's
-    rows are ranked twice (latest overall, latest landed before the cutoff)
-    and the two winners are folded into one row without moving data again.
+    Both snapshots come from one aggregation of ``df`` by the keys: each
+    column's latest value overall, and its latest value among rows with a
+    sequence before the cutoff. Partial aggregation keeps a hot key from
+    concentrating in one task.
     """
     cols = [c for c in df.columns if c not in keys]
-    seen = F.col(sequence_by) < F.lit(cutoff)
-    part = Window.partitionBy(*keys)
-    ranked = df.withColumn(
-        "__new_rank", F.row_number().over(part.orderBy(F.col(sequence_by).desc()))
-    ).withColumn(
-        "__old_rank",
-        F.row_number().over(part.orderBy(seen.desc(), F.col(sequence_by).desc())),
-    )
-    picked = ranked.where((F.col("__new_rank") == 1) | ((F.col("__old_rank") == 1) & seen))
-    row = F.struct(*cols)
-    folded = picked.groupBy(*keys).agg(
-        F.max(F.when((F.col("__old_rank") == 1) & seen, row)).alias("before"),
-        F.max(F.when(F.col("__new_rank") == 1, row)).alias("after"),
+    seen_at = F.when(F.col(sequence_by) < F.lit(cutoff), F.col(sequence_by))
+    folded = df.groupBy(*keys).agg(
+        F.when(F.max(seen_at).isNotNull(), F.struct(*latest_values(cols, seen_at))).alias("before"),
+        F.struct(*latest_values(cols, F.col(sequence_by))).alias("after"),
     )
     typed = folded.withColumn("change_type", _classify("before", "after", cols))
     return typed.where(F.col("change_type").isNotNull()).select(*keys, "change_type", "before", "after")

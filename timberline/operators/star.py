@@ -19,11 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timberline.functions.ratios import null_unless_positive
-from timberline.operators.dedupe import latest_per_key
+from timberline.operators.dedupe import latest_per_key, latest_values
 from timberline.operators.quality import SALES_RULES, all_rules_hold, expect_or_drop
 
 ORDER_LINE_COLUMNS = [
@@ -84,21 +84,18 @@ def versions_at(order_lines: DataFrame, cutoff) -> DataFrame:
     order-line columns plus ``valid`` (the version passes the quality rule);
     ``first`` is NULL for lines that landed later.
 
-    One shuffle on the line id; each line's rows are ranked twice in it and
-    folded into one row without moving data again.
+    One aggregation by line id gives both versions: ``max_by`` ordered by the
+    landing time, and by the landing time of rows before the cutoff only.
     """
     cols = [c for c in ORDER_LINE_COLUMNS if c != "order_line_id"]
-    seen = F.col("landed_at") < F.lit(cutoff)
-    part = Window.partitionBy("order_line_id")
-    newest = F.lag(F.lit(True)).over(part.orderBy(F.col("landed_at").desc()))
-    newest_seen = F.lag(F.lit(True)).over(part.orderBy(seen.desc(), F.col("landed_at").desc()))
-    ranked = order_lines.withColumn("__top", newest.isNull()).withColumn(
-        "__top_seen", newest_seen.isNull() & seen
-    )
-    row = F.struct(*cols, all_rules_hold(SALES_RULES).alias("valid"))
-    return ranked.where(F.col("__top") | F.col("__top_seen")).groupBy("order_line_id").agg(
-        F.max(F.when(F.col("__top_seen"), row)).alias("first"),
-        F.max(F.when(F.col("__top"), row)).alias("second"),
+    flagged = order_lines.withColumn("valid", all_rules_hold(SALES_RULES))
+    seen_at = F.when(F.col("landed_at") < F.lit(cutoff), F.col("landed_at"))
+    picked = [*cols, "valid"]
+    return flagged.groupBy("order_line_id").agg(
+        F.when(
+            F.max(seen_at).isNotNull(), F.struct(*latest_values(picked, seen_at))
+        ).alias("first"),
+        F.struct(*latest_values(picked, F.col("landed_at"))).alias("second"),
     )
 
 
