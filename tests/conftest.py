@@ -24,7 +24,12 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = create_session(master="local[*]", shuffle_partitions=8, app_name="timberline-tests")
+    session = create_session(
+        master="local[*]",
+        shuffle_partitions=8,
+        app_name="timberline-tests",
+        extra_conf={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")},
+    )
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session.sparkContext.setLogLevel("ERROR")

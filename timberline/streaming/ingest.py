@@ -44,8 +44,12 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     transform=None,
     archive_dir: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Start an ``availableNow`` file stream from ``source`` into ``table_path``.
+    """Start a file stream from ``source`` into ``table_path``.
+
+    By default it processes what has landed and stops (``availableNow``), for
+    scheduled runs; ``every="1 minute"`` keeps it running on that interval.
 
     With ``archive_dir``, loaded files are moved there after their batch has
     committed (Spark does this when the following batch runs, so the last
@@ -61,13 +65,13 @@ def start_ingest(
     stream: DataFrame = reader.parquet(source)
     if transform is not None:
         stream = transform(stream)
-    return (
+    writer = (
         stream.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(table_path)
     )
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start(table_path)
 
 
 def ingest_files(
