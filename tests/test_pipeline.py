@@ -115,3 +115,29 @@ def test_stream_merge_matches_batch_in_any_split(spark, sf0001, tmp_path):
                      str(tmp_path / "replay"), buckets=8)
     again = spark.read.parquet(table).drop("bucket").select(*ORDER_LINES.fieldNames())
     assert sorted(rows_of(again)) == sorted(rows_of(expected))
+
+
+GOLD_READERS = [
+    "kpi_summary", "sales_by_month", "sales_by_family", "on_time_by_region",
+    "metrics_by_quarter_region", "metrics_by_day", "metrics_by_year_channel_grade",
+    "metrics_by_mill_family", "sliced_metrics", "facet_counts", "metric_query_any_grain",
+    "sales_by_mill", "top_mills", "top_customers", "bottom_customers", "dimension_values",
+]
+ANALYSES_ON_GOLD = [
+    "family_scorecard", "mix_adjusted_margin", "mill_yield", "on_time_slippage_cells",
+    "slipped_customers", "margin_bridge", "fill_rate", "customer_segment_mix",
+]
+
+
+def test_reports_from_the_refreshed_star_match(spark, sf001):
+    from tests.conftest import assert_rows_equal
+    from timberline.plans import analyses, dashboard
+
+    p.run_refresh(spark, sf001, database="gold_parity")
+    gold = spark.table("gold_parity.fact_sales")
+    jobs = [getattr(dashboard, n) for n in GOLD_READERS] + [getattr(analyses, n) for n in ANALYSES_ON_GOLD]
+    for job in jobs:
+        from_raw = job(spark, sf001)
+        from_gold = job(spark, sf001, gold=gold)
+        assert from_gold.columns == from_raw.columns, job.__name__
+        assert_rows_equal(rows_of(from_gold), rows_of(from_raw), rel=1e-9)

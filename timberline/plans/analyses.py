@@ -19,7 +19,13 @@ from timberline.operators.dashboard import rank_all
 from timberline.operators.metrics import SALES_METRICS, metric_query
 from timberline.operators.star import current_accounts
 from timberline.operators.stock import average_stock_value, latest_stock
-from timberline.plans.sales import CURRENT_LINES_SQL, GOLD_SALES_SQL, REPORT_AS_OF, SalesData
+from timberline.plans.sales import (
+    CURRENT_LINES_SQL,
+    GOLD_SALES_SQL,
+    REPORT_AS_OF,
+    SalesData,
+    sales_data,
+)
 
 _DAY = dt.timedelta(days=1)
 
@@ -29,10 +35,14 @@ def _quarter_start(day: dt.date) -> dt.date:
 
 
 def family_scorecard(
-    spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF, days: int = 90
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = REPORT_AS_OF,
+    days: int = 90,
+    gold: DataFrame | None = None,
 ) -> DataFrame:
     """Sales, units, price and margin by product family over the last ``days`` days."""
-    src = SalesData(spark, root).star(product=("family",))
+    src = sales_data(spark, root, gold).star(product=("family",))
     per_family = metric_query(
         SALES_METRICS, src, ["product_family"],
         ["total_net_sales", "units_sold", "average_selling_price", "gross_margin_percent"],
@@ -49,18 +59,21 @@ def mix_adjusted_margin(
     root: str,
     families: tuple[str, str] = ("Panel", "Veneer"),
     as_of: dt.date = REPORT_AS_OF,
+    gold: DataFrame | None = None,
 ) -> DataFrame:
     """Two families' margin by region with the channel mix held at common shares."""
-    src = SalesData(spark, root).star(region=True, channel=True, product=("family",))
+    src = sales_data(spark, root, gold).star(region=True, channel=True, product=("family",))
     rows = src.where(trailing_window("order_date", as_of, years=2)).where(
         F.col("product_family").isin(list(families))
     )
     return ops.mix_adjusted_margin(rows, ["region_name", "product_family"], "channel_name")
 
 
-def mill_yield(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+def mill_yield(
+    spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF, gold: DataFrame | None = None
+) -> DataFrame:
     """Yield proxy per mill: standard cost of units sold over their actual cost."""
-    src = SalesData(spark, root).star(mill=True, product=("base_cost",), product_join="inner")
+    src = sales_data(spark, root, gold).star(mill=True, product=("base_cost",), product_join="inner")
     rows = src.where(trailing_window("order_date", as_of, years=2))
     per_mill = rows.groupBy("mill_name").agg(
         F.sum(F.col("base_cost") * F.col("qty")).alias("standard_cost"),
@@ -111,12 +124,14 @@ def mill_yield_change(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS
     )
 
 
-def _month_pair(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+def _month_pair(
+    spark: SparkSession, root: str, as_of: dt.date, gold: DataFrame | None = None
+) -> DataFrame:
     """Lines of the last complete month before ``as_of`` (period 1) and the month before (0)."""
     last = add_months(dt.date(as_of.year, as_of.month, 1), -1)
     prev = add_months(last, -1)
     end = add_months(last, 1) - _DAY
-    src = SalesData(spark, root).star(region=True, mill=True)
+    src = sales_data(spark, root, gold).star(region=True, mill=True)
     return src.where(F.col("order_date").between(F.lit(prev), F.lit(end))).withColumn(
         "period", F.when(F.col("order_date") >= F.lit(last), 1).otherwise(0)
     )
@@ -126,17 +141,21 @@ _CELL = ["region_name", "mill_name"]
 
 
 def on_time_slippage_cells(
-    spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF
+    spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF, gold: DataFrame | None = None
 ) -> DataFrame:
     """Region x mill cells whose on-time rate fell last month."""
-    return ops.rate_change_cells(_month_pair(spark, root, as_of), _CELL, "period")
+    return ops.rate_change_cells(_month_pair(spark, root, as_of, gold), _CELL, "period")
 
 
 def slipped_customers(
-    spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF, k: int = 5
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = REPORT_AS_OF,
+    k: int = 5,
+    gold: DataFrame | None = None,
 ) -> DataFrame:
     """In cells whose on-time rate fell, the ``k`` customers with most late net sales."""
-    lines = _month_pair(spark, root, as_of)
+    lines = _month_pair(spark, root, as_of, gold)
     per_customer = ops.fallen_cell_customers(lines, _CELL, "period")
     top = ops.top_per_group(
         per_customer,
@@ -147,12 +166,14 @@ def slipped_customers(
     return top.select(*_CELL, "rank_no", "customer_id", "late_net_sales", "late_lines")
 
 
-def margin_bridge(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+def margin_bridge(
+    spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF, gold: DataFrame | None = None
+) -> DataFrame:
     """Year-on-year change of margin dollars split into volume, mix, price, cost
     and yield effects by product family."""
     current = add_months(as_of, -12)
     prior = add_months(as_of, -24)
-    src = SalesData(spark, root).star(product=("family", "base_cost"), product_join="inner")
+    src = sales_data(spark, root, gold).star(product=("family", "base_cost"), product_join="inner")
     rows = src.where(F.col("order_date").between(F.lit(prior), F.lit(as_of - _DAY))).select(
         "product_family",
         F.when(F.col("order_date") >= F.lit(current), 1).otherwise(0).alias("period"),
@@ -190,9 +211,11 @@ def inventory_turns(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_O
     )
 
 
-def fill_rate(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+def fill_rate(
+    spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF, gold: DataFrame | None = None
+) -> DataFrame:
     """Share of demanded units delivered on time per region (weighted by units)."""
-    src = SalesData(spark, root).star(region=True)
+    src = sales_data(spark, root, gold).star(region=True)
     rows = src.where(trailing_window("order_date", as_of, years=2))
     per_region = rows.groupBy("region_name").agg(
         F.sum("qty").alias("units"),
@@ -210,7 +233,9 @@ def stock_on_hand_as_of(
     return latest_stock(SalesData(spark, root).landing.stock_levels, as_of)
 
 
-def customer_segment_mix(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+def customer_segment_mix(
+    spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF, gold: DataFrame | None = None
+) -> DataFrame:
     """Net sales, units, margin and on-time rate per customer segment, two-year window.
 
     Segment comes from each customer's latest account delivery, as stored;
@@ -219,7 +244,7 @@ def customer_segment_mix(spark: SparkSession, root: str, as_of: dt.date = REPORT
     customer holding a large share of lines), so only per-customer totals
     meet the account table.
     """
-    data = SalesData(spark, root)
+    data = sales_data(spark, root, gold)
     rows = data.star().where(trailing_window("order_date", as_of, years=2))
     per_customer = rows.groupBy("customer_id").agg(
         F.sum("net_sales").alias("net"), F.sum("cogs_total").alias("cogs"),

@@ -15,14 +15,25 @@ from pyspark.sql import functions as F
 from timberline.functions.dates import trailing_window
 from timberline.operators import dashboard as ops
 from timberline.operators.metrics import SALES_METRICS, metric_query
-from timberline.plans.sales import CURRENT_LINES_SQL, GOLD_SALES_SQL, REPORT_AS_OF, SalesData
+from timberline.plans.sales import (
+    CURRENT_LINES_SQL,
+    GOLD_SALES_SQL,
+    REPORT_AS_OF,
+    SalesData,
+    sales_data,
+)
 
 _NAMES = {"region": "region_name", "channel": "channel_name", "mill": "mill_name"}
 
 
-def kpi_summary(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+def kpi_summary(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = REPORT_AS_OF,
+    gold: DataFrame | None = None,
+) -> DataFrame:
     """The five headline numbers over the two-year window (one row)."""
-    src = SalesData(spark, root).star()
+    src = sales_data(spark, root, gold).star()
     return metric_query(
         SALES_METRICS,
         src,
@@ -38,43 +49,66 @@ def kpi_summary(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -
     )
 
 
-def sales_by_month(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+def sales_by_month(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = REPORT_AS_OF,
+    gold: DataFrame | None = None,
+) -> DataFrame:
     """Net sales per order month over the two-year window."""
-    src = SalesData(spark, root).star()
+    src = sales_data(spark, root, gold).star()
     return metric_query(
         SALES_METRICS, src, ["order_month"], ["total_net_sales"], as_of=as_of,
         aliases={"order_month": "month"},
     )
 
 
-def sales_by_family(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+def sales_by_family(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = REPORT_AS_OF,
+    gold: DataFrame | None = None,
+) -> DataFrame:
     """Product mix: net sales per product family over the two-year window."""
-    src = SalesData(spark, root).star(product=("family",))
+    src = sales_data(spark, root, gold).star(product=("family",))
     return metric_query(SALES_METRICS, src, ["product_family"], ["total_net_sales"], as_of=as_of)
 
 
-def on_time_by_region(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+def on_time_by_region(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = REPORT_AS_OF,
+    gold: DataFrame | None = None,
+) -> DataFrame:
     """Per-line on-time share per region over the two-year window."""
-    src = SalesData(spark, root).star(region=True)
+    src = sales_data(spark, root, gold).star(region=True)
     return metric_query(
         SALES_METRICS, src, ["region"], ["on_time_delivery_percent"], as_of=as_of, aliases=_NAMES
     )
 
 
 def metrics_by_quarter_region(
-    spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = REPORT_AS_OF,
+    gold: DataFrame | None = None,
 ) -> DataFrame:
     """All eight measures per order quarter and region."""
-    src = SalesData(spark, root).star(region=True)
+    src = sales_data(spark, root, gold).star(region=True)
     return metric_query(
         SALES_METRICS, src, ["order_quarter", "region"], SALES_METRICS.measures, as_of=as_of,
         aliases={"order_quarter": "quarter", **_NAMES},
     )
 
 
-def metrics_by_day(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+def metrics_by_day(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = REPORT_AS_OF,
+    gold: DataFrame | None = None,
+) -> DataFrame:
     """Daily lines, units, net sales and margin."""
-    src = SalesData(spark, root).star()
+    src = sales_data(spark, root, gold).star()
     return metric_query(
         SALES_METRICS, src, ["order_date"],
         ["order_lines", "units_sold", "total_net_sales", "gross_margin_percent"], as_of=as_of,
@@ -82,10 +116,13 @@ def metrics_by_day(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF
 
 
 def metrics_by_year_channel_grade(
-    spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = REPORT_AS_OF,
+    gold: DataFrame | None = None,
 ) -> DataFrame:
     """Net sales, units, price and margin by order year, channel and grade."""
-    src = SalesData(spark, root).star(channel=True, product=("grade",))
+    src = sales_data(spark, root, gold).star(channel=True, product=("grade",))
     return metric_query(
         SALES_METRICS, src, ["order_year", "channel", "grade"],
         ["total_net_sales", "units_sold", "average_selling_price", "gross_margin_percent"],
@@ -94,10 +131,13 @@ def metrics_by_year_channel_grade(
 
 
 def metrics_by_mill_family(
-    spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = REPORT_AS_OF,
+    gold: DataFrame | None = None,
 ) -> DataFrame:
     """Net sales, cost, margin and on-time rate by mill and product family."""
-    src = SalesData(spark, root).star(mill=True, product=("family",))
+    src = sales_data(spark, root, gold).star(mill=True, product=("family",))
     return metric_query(
         SALES_METRICS, src, ["mill", "product_family"],
         ["total_net_sales", "total_cogs", "gross_margin_percent", "on_time_delivery_percent"],
@@ -112,9 +152,10 @@ def sliced_metrics(
     region_name: str = "Piedmont",
     product_family: str = "Panel",
     as_of: dt.date = REPORT_AS_OF,
+    gold: DataFrame | None = None,
 ) -> DataFrame:
     """Measures by channel with month, region and family selections applied together."""
-    src = SalesData(spark, root).star(region=True, channel=True, product=("family",))
+    src = sales_data(spark, root, gold).star(region=True, channel=True, product=("family",))
     where = (
         (F.trunc("order_date", "month") == F.lit(month))
         & ops.selection_filter({"region_name": region_name, "product_family": product_family})
@@ -132,9 +173,10 @@ def facet_counts(
     product_family: str = "Lumber",
     month: dt.date = dt.date(2025, 6, 1),
     as_of: dt.date = REPORT_AS_OF,
+    gold: DataFrame | None = None,
 ) -> DataFrame:
     """Region filter values with counts of lines matching the other selections."""
-    src = SalesData(spark, root).star(region=True, product=("family",))
+    src = sales_data(spark, root, gold).star(region=True, product=("family",))
     view = src.where(SALES_METRICS.view_filter(as_of)).withColumn(
         "order_month", F.trunc("order_date", "month")
     )
@@ -144,11 +186,14 @@ def facet_counts(
 
 
 def metric_query_any_grain(
-    spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = REPORT_AS_OF,
+    gold: DataFrame | None = None,
 ) -> DataFrame:
     """Every measure by quarter and product family for the Direct channel, with
     the per-quarter subtotals and the grand total from the same pass."""
-    src = SalesData(spark, root).star(channel=True, product=("family",))
+    src = sales_data(spark, root, gold).star(channel=True, product=("family",))
     return metric_query(
         SALES_METRICS, src, ["order_quarter", "product_family"], SALES_METRICS.measures,
         where=F.col("channel_name") == F.lit("Direct"), as_of=as_of,
@@ -156,38 +201,53 @@ def metric_query_any_grain(
     )
 
 
-def sales_by_mill(spark: SparkSession, root: str) -> DataFrame:
+def sales_by_mill(spark: SparkSession, root: str, gold: DataFrame | None = None) -> DataFrame:
     """Net sales per mill over all curated lines (no date window)."""
-    src = SalesData(spark, root).star(order_date=False, mill=True)
+    src = sales_data(spark, root, gold).star(order_date=False, mill=True)
     return src.groupBy("mill_name").agg(F.sum("net_sales").alias("net_sales"))
 
 
-def top_mills(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+def top_mills(
+    spark: SparkSession,
+    root: str,
+    k: int = 20,
+    gold: DataFrame | None = None,
+) -> DataFrame:
     """The ``k`` mills with the highest net sales, ranked."""
-    per_mill = sales_by_mill(spark, root)
+    per_mill = sales_by_mill(spark, root, gold=gold)
     return ops.rank_top(
         per_mill, [F.col("net_sales").desc_nulls_last(), F.col("mill_name").asc_nulls_last()], k
     )
 
 
-def _sales_per_customer(spark: SparkSession, root: str) -> DataFrame:
-    src = SalesData(spark, root).star(order_date=False)
+def _sales_per_customer(spark: SparkSession, root: str, gold: DataFrame | None = None) -> DataFrame:
+    src = sales_data(spark, root, gold).star(order_date=False)
     return src.groupBy("customer_id").agg(F.sum("net_sales").alias("net_sales"))
 
 
-def top_customers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+def top_customers(
+    spark: SparkSession,
+    root: str,
+    k: int = 20,
+    gold: DataFrame | None = None,
+) -> DataFrame:
     """The ``k`` customers with the highest net sales (NULL customer is one group)."""
     return ops.rank_top(
-        _sales_per_customer(spark, root),
+        _sales_per_customer(spark, root, gold=gold),
         [F.col("net_sales").desc_nulls_last(), F.col("customer_id").asc_nulls_last()],
         k,
     )
 
 
-def bottom_customers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+def bottom_customers(
+    spark: SparkSession,
+    root: str,
+    k: int = 20,
+    gold: DataFrame | None = None,
+) -> DataFrame:
     """The ``k`` customers with the lowest net sales among those with any line."""
     return ops.rank_top(
-        _sales_per_customer(spark, root),
+        _sales_per_customer(spark, root, gold=gold),
         [F.col("net_sales").asc_nulls_last(), F.col("customer_id").asc_nulls_last()],
         k,
     )
@@ -215,9 +275,14 @@ def recent_audit_events(spark: SparkSession, root: str, k: int = 100) -> DataFra
 ALLOWED_ATTRIBUTES = ["region_name", "channel_name", "mill_name", "product_family", "grade"]
 
 
-def dimension_values(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+def dimension_values(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = REPORT_AS_OF,
+    gold: DataFrame | None = None,
+) -> DataFrame:
     """Distinct values and line counts of the allow-listed attributes."""
-    src = SalesData(spark, root).star(
+    src = sales_data(spark, root, gold).star(
         region=True, channel=True, mill=True, product=("family", "grade")
     )
     view = src.where(trailing_window("order_date", as_of, years=2))

@@ -91,6 +91,41 @@ class SalesData:
         )
 
 
+class GoldSalesData(SalesData):
+    """The same views, read from an already refreshed sales star.
+
+    Dashboards and analyses then scan the curated table (laid out by order
+    date, so date windows skip files) instead of rebuilding the version pick
+    and lookups from the landing sets on every query. Product attributes the
+    star does not carry (standard cost) are looked up in the product dimension.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, gold: DataFrame):
+        super().__init__(spark, root)
+        self.gold = gold
+
+    def star(
+        self,
+        *,
+        order_date: bool = True,
+        region: bool = False,
+        channel: bool = False,
+        mill: bool = False,
+        product: tuple[str, ...] = (),
+        product_join: str = "left",
+        lines: DataFrame | None = None,
+    ) -> DataFrame:
+        extra = tuple(c for c in product if c not in ("family", "grade"))
+        if extra or product_join != "left":
+            return star.with_product(self.gold, self.products, extra, how=product_join)
+        return self.gold
+
+
+def sales_data(spark: SparkSession, root: str, gold: DataFrame | None = None) -> SalesData:
+    """Views over the landing sets, or over a refreshed sales star when given."""
+    return SalesData(spark, root) if gold is None else GoldSalesData(spark, root, gold)
+
+
 # DuckDB twin of the cleaned sales lines and the product dimension, used as
 # the common prefix of the reference SQL of the jobs.
 CURRENT_LINES_SQL = """
