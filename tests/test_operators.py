@@ -176,3 +176,11 @@ def test_order_result_null_placement(spark):
     df = spark.createDataFrame([(None, 1.0), ("a", 3.0), ("b", None)], "k string, v double")
     assert [r.k for r in ops.order_result(df, ["k"]).collect()] == [None, "a", "b"]
     assert [r.k for r in ops.order_result(df, ["v"], [True]).collect()] == ["a", None, "b"]
+
+
+def test_command_line_lists_every_job():
+    from timberline.__main__ import jobs
+
+    names = set(jobs())
+    assert {"kpi_summary", "refresh_layers", "fit_seasonal", "realised_vs_list"} <= names
+    assert "run_refresh" not in names and "ingest_sets" not in names
