@@ -20,6 +20,8 @@ CASES = [
     (a.stock_on_hand_as_of, a.STOCK_ON_HAND_AS_OF_SQL),
     (a.customer_segment_mix, a.CUSTOMER_SEGMENT_MIX_SQL),
     (a.production_vs_sales, a.PRODUCTION_VS_SALES_SQL),
+    (a.carrier_scorecard, a.CARRIER_SCORECARD_SQL),
+    (a.stock_cover, a.STOCK_COVER_SQL),
 ]
 
 

@@ -291,6 +291,59 @@ def production_vs_sales(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def carrier_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier (as stored) and mill: shipments, lead-time mean and spread, cost.
+
+    Every shipments row counts, repeats included, as in the lead-time box
+    plot; NULL lead times and costs are left out of their own statistics.
+    One aggregation pass; the mill name comes from the fixed mill table.
+    """
+    data = SalesData(spark, root)
+    per = data.landing.shipments.groupBy("carrier", "mill_id").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.avg("lead_time_days").alias("mean_lead_days"),
+        F.stddev_samp("lead_time_days").alias("stddev_lead_days"),
+        F.avg("ship_cost_usd").alias("mean_cost_usd"),
+        F.sum("ship_cost_usd").alias("total_cost_usd"),
+    )
+    mills = F.broadcast(data.landing.mills.select("mill_id", "mill_name"))
+    return per.join(mills, "mill_id", "left").select(
+        "carrier", "mill_id", "mill_name", "shipments", "mean_lead_days", "stddev_lead_days",
+        "mean_cost_usd", "total_cost_usd",
+    )
+
+
+def stock_cover(
+    spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF - _DAY, days: int = 90
+) -> DataFrame:
+    """Days of stock cover per product: company-wide stock on hand over the
+    average daily units sold in the last ``days`` days up to ``as_of``.
+
+    Stock is each (mill, product)'s latest known quantity on or before
+    ``as_of`` (a missing snapshot is not zero), summed over mills. Products
+    without sales in the window have NULL cover.
+    """
+    data = SalesData(spark, root)
+    stock = latest_stock(data.landing.stock_levels, as_of).groupBy("product_id").agg(
+        F.sum("qty_on_hand").alias("stock_on_hand")
+    )
+    start = as_of - dt.timedelta(days=days - 1)
+    sold = (
+        data.star()
+        .where(F.col("order_date").between(F.lit(start), F.lit(as_of)))
+        .groupBy("product_id")
+        .agg(F.sum("qty").alias("units_sold"))
+    )
+    both = stock.join(sold, "product_id", "full_outer")
+    daily = F.col("units_sold") / F.lit(float(days))
+    return both.select(
+        "product_id",
+        F.col("stock_on_hand").cast("long"),
+        F.coalesce(F.col("units_sold"), F.lit(0)).cast("long").alias("units_sold"),
+        ratio_or_null(F.col("stock_on_hand"), daily).alias("days_of_cover"),
+    )
+
+
 # --- DuckDB twins -----------------------------------------------------------
 
 _LINES = GOLD_SALES_SQL + """,
@@ -511,3 +564,33 @@ SELECT b.mill_id, m.mill_name, b.month, CAST(units_produced AS BIGINT) AS units_
        CASE WHEN units_produced = 0 THEN NULL ELSE units_sold / units_produced END AS sold_per_produced
 FROM both_sides b LEFT JOIN mills m ON b.mill_id = m.mill_id
 """
+
+CARRIER_SCORECARD_SQL = """
+SELECT s.carrier, s.mill_id, m.mill_name, count(*) AS shipments, avg(lead_time_days) AS mean_lead_days,
+       stddev_samp(lead_time_days) AS stddev_lead_days, avg(ship_cost_usd) AS mean_cost_usd,
+       sum(ship_cost_usd) AS total_cost_usd
+FROM shipments s LEFT JOIN mills m ON s.mill_id = m.mill_id
+GROUP BY s.carrier, s.mill_id, m.mill_name
+"""
+
+STOCK_COVER_SQL = "WITH" + CURRENT_LINES_SQL + """
+, latest AS (
+    SELECT mill_id, product_id, qty_on_hand FROM (
+        SELECT *, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS d FROM stock_levels
+        WHERE qty_on_hand IS NOT NULL)
+    WHERE d <= DATE '2025-06-30'
+    QUALIFY row_number() OVER (PARTITION BY mill_id, product_id ORDER BY d DESC, qty_on_hand DESC) = 1
+),
+stock AS (SELECT product_id, sum(qty_on_hand) AS stock_on_hand FROM latest GROUP BY 1),
+sold AS (
+    SELECT l.product_id, sum(l.qty) AS units_sold
+    FROM current_lines l JOIN calendar_days c ON l.order_date_key = c.date_key
+    WHERE c.date BETWEEN DATE '2025-04-02' AND DATE '2025-06-30' GROUP BY 1
+)
+SELECT coalesce(stock.product_id, sold.product_id) AS product_id,
+       CAST(stock_on_hand AS BIGINT) AS stock_on_hand,
+       CAST(coalesce(units_sold, 0) AS BIGINT) AS units_sold,
+       CASE WHEN units_sold IS NULL OR units_sold = 0 THEN NULL
+            ELSE stock_on_hand / (units_sold / 90.0) END AS days_of_cover
+FROM stock FULL OUTER JOIN sold ON stock.product_id = sold.product_id
+"""
