@@ -141,3 +141,34 @@ def test_reports_from_the_refreshed_star_match(spark, sf001):
         from_gold = job(spark, sf001, gold=gold)
         assert from_gold.columns == from_raw.columns, job.__name__
         assert_rows_equal(rows_of(from_gold), rows_of(from_raw), rel=1e-9)
+
+
+def test_stream_merge_resumes_from_checkpoint(spark, sf0001, tmp_path):
+    """Stop the merge stream after its first micro-batch, then restart it."""
+    lines = read_landing(spark, sf0001, "order_lines")
+    landing = str(tmp_path / "landing")
+    lines.repartition(3).write.parquet(landing)
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+
+    from timberline.streaming.upsert import table_exists
+
+    def merge(batch, batch_id):
+        merge_into_table(spark, table, batch, ["order_line_id"], "landed_at",
+                         f"{ckpt}_staging/batch={batch_id}", buckets=4,
+                         exists=table_exists(spark, table))
+
+    first = (
+        spark.readStream.schema(ORDER_LINES).option("maxFilesPerTrigger", 1).parquet(landing)
+        .writeStream.foreachBatch(merge).option("checkpointLocation", ckpt)
+        .trigger(processingTime="1 second").start()
+    )
+    while not first.recentProgress or first.lastProgress["numInputRows"] == 0:
+        first.awaitTermination(1)
+    first.stop()
+    partial = spark.read.parquet(table).count()
+    stream_merge(spark, landing, ORDER_LINES, table, ckpt, ["order_line_id"], "landed_at",
+                 buckets=4, max_files_per_trigger=1)
+    merged = spark.read.parquet(table).drop("bucket").select(*ORDER_LINES.fieldNames())
+    expected = apply_changes(None, lines, ["order_line_id"], "landed_at")
+    assert 0 < partial <= merged.count()
+    assert sorted(rows_of(merged)) == sorted(rows_of(expected))
