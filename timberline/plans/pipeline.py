@@ -12,6 +12,7 @@ Every job writes under a new folder of the shared working folder
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -154,8 +155,14 @@ def inferred_schema_with_hints(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def bootstrap_tables(spark: SparkSession, root: str, database: str = "landing_copy") -> DataFrame:
-    """One-off copy of every landing set into a managed table; existing tables are kept."""
+def bootstrap_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """One-off copy of every landing set into a managed table; existing tables are kept.
+
+    The default database is named after the landing root, so each root is
+    copied once and a rerun over the same root leaves its tables untouched.
+    """
+    if database is None:
+        database = "landing_copy_" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
     if not spark.catalog.databaseExists(database):
         ensure_database(spark, database, run_dir(spark, f"{database}.db"))
     for name in PIPELINE_SETS:
