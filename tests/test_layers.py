@@ -17,6 +17,7 @@ CASES = [
     (l.orphan_keys, l.ORPHAN_KEYS_SQL),
     (l.late_dimension_refresh, l.LATE_DIMENSION_REFRESH_SQL),
     (l.quality_by_delivery, l.QUALITY_BY_DELIVERY_SQL),
+    (l.build_calendar, l.BUILD_CALENDAR_SQL),
     (c.upsert_accounts, c.UPSERT_ACCOUNTS_SQL),
     (c.apply_line_changes, c.APPLY_LINE_CHANGES_SQL),
     (c.change_feed, c.CHANGE_FEED_SQL),
@@ -28,3 +29,30 @@ CASES = [
 def test_matches_sql(spark, request, scale, job, sql):
     root = request.getfixturevalue(scale)
     assert_matches_sql(job(spark, root), sql, root)
+
+
+def test_measures_add_up_across_grains(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from timberline.plans import dashboard as d
+
+    kpi = d.kpi_summary(spark, sf001).first()
+    by_qr = d.metrics_by_quarter_region(spark, sf001).agg(
+        F.sum("units_sold").alias("u"), F.sum("total_net_sales").alias("n")
+    ).first()
+    by_month = d.sales_by_month(spark, sf001).agg(F.sum("total_net_sales")).first()[0]
+    assert by_qr.u == kpi.units_sold
+    assert abs(by_qr.n - kpi.total_net_sales) < 1e-6 * kpi.total_net_sales
+    assert abs(by_month - kpi.total_net_sales) < 1e-6 * kpi.total_net_sales
+    lines = d.metrics_by_day(spark, sf001).agg(F.sum("order_lines")).first()[0]
+    per_column = d.dimension_values(spark, sf001).groupBy("column_name").agg(F.sum("lines").alias("n"))
+    assert {r.n for r in per_column.collect()} == {lines}
+
+
+def test_refresh_counts_agree(spark, sf001):
+    from timberline.plans import pipeline
+
+    counts = {r.table_name: r.row_count for r in pipeline.refresh_layers(spark, sf001).collect()}
+    assert counts["gold_sales"] == counts["silver_order_lines"]
+    report = {r[0]: r[1] for r in l.sales_expectation_report(spark, sf001).collect()}
+    assert report["valid_values"] == counts["silver_order_lines"]

@@ -11,7 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timberline.functions.dates import date_from_key
 from timberline.operators import star
+from timberline.operators.calendar import build_calendar as make_calendar
 from timberline.operators.integrity import KeyCheck
 from timberline.operators.integrity import orphan_keys as orphan_key_counts
 from timberline.operators.quality import (
@@ -109,6 +111,19 @@ def quality_by_delivery(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def build_calendar(spark: SparkSession, root: str, days: int = 1100) -> DataFrame:
+    """Calendar dimension starting on the first day of the first order month.
+
+    The start comes from the order lines themselves (one aggregated value),
+    so the calendar always covers the landed history; ``days`` sets its length.
+    """
+    first = SalesData(spark, root).landing.order_lines.agg(
+        F.min("order_date_key").alias("k")
+    )
+    start_day = first.select(F.trunc(date_from_key("k"), "month").alias("d")).first().d
+    return make_calendar(spark, F.lit(start_day), days)
+
+
 # First refresh of the late-dimension replay: what had landed by this time.
 FIRST_REFRESH_AT = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -226,3 +241,5 @@ SELECT delivery, count(*) AS rows_landed, count(DISTINCT order_line_id) AS order
                                    AND coalesce(cogs >= 0, false))) AS failed_rows
 FROM order_lines GROUP BY 1
 """
+
+BUILD_CALENDAR_SQL = "SELECT * FROM calendar_days"
