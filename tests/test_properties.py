@@ -61,3 +61,22 @@ def test_merge_is_order_free_and_idempotent(spark, tmp_path, seed):
     assert sorted(rows_of(merged), key=str) == expected
     once = apply_changes(None, spark.createDataFrame(rows, SCHEMA), ["k"], "seq")
     assert sorted(rows_of(once), key=str) == expected
+
+
+def test_merge_rewrites_only_touched_partitions(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    schema = "k bigint, month bigint, seq bigint, v string"
+    first = spark.createDataFrame([(1, 202401, 1, "a"), (2, 202402, 1, "b"), (3, 202403, 1, "c")], schema)
+    table = str(tmp_path / "t")
+    month = F.col("month")
+    merge_into_table(spark, table, first, ["k"], "seq", str(tmp_path / "s0"), exists=False, partition_value=month)
+    untouched = sorted(os.listdir(f"{table}/bucket=202401"))
+    change = spark.createDataFrame([(2, 202402, 2, "b2")], schema)
+    merge_into_table(spark, table, change, ["k"], "seq", str(tmp_path / "s1"), partition_value=month)
+    assert sorted(os.listdir(f"{table}/bucket=202401")) == untouched
+    out = sorted(rows_of(spark.read.parquet(table).select("k", "v")))
+    assert out == [(1, "a"), (2, "b2"), (3, "c")]
+

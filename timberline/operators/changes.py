@@ -60,11 +60,18 @@ def merge_into_table(
     *,
     buckets: int = 64,
     exists: bool = True,
+    partition_value: Column | None = None,
 ) -> None:
     """Upsert ``changes`` into the bucketed parquet table at ``table_path``.
 
-    1. tag changes with their key bucket; the touched buckets are at most
-       ``buckets`` values;
+    ``partition_value`` replaces the hash bucket with an expression that
+    groups keys that change together (for order lines, the order month), so
+    a large batch rewrites only the partitions it touches. It must never
+    change for a key: a version landing in another partition would leave the
+    old one in place. Hash buckets are always safe; they spread keys evenly
+    but let a large batch touch every bucket.
+
+    1. tag changes with their bucket; the touched buckets are few values;
     2. read only those buckets of the table (partition pruning) and apply the
        type-1 rule to them and the changes;
     3. write the merged buckets to ``staging_path`` (never to a path being
@@ -75,7 +82,8 @@ def merge_into_table(
     ``buckets`` so that one bucket of the table fits a task comfortably
     (about a gigabyte); hash buckets of a near-unique key are even in size.
     """
-    tagged = changes.withColumn(BUCKET, bucket_of(keys, buckets))
+    bucket = bucket_of(keys, buckets) if partition_value is None else partition_value
+    tagged = changes.withColumn(BUCKET, bucket)
     if exists:
         touched = tagged.select(BUCKET).distinct()
         current = spark.read.parquet(table_path).join(F.broadcast(touched), BUCKET, "left_semi")

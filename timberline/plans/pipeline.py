@@ -180,14 +180,18 @@ def bootstrap_tables(spark: SparkSession, root: str, database: str | None = None
 
 
 def stream_apply_line_changes(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, buckets: int = 16
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Merge the order-line landing files into a keyed table, micro-batch by micro-batch."""
+    """Merge the order-line landing files into a keyed table, micro-batch by micro-batch.
+
+    The table is stored in hash buckets of the line id, which is safe for any
+    change (no column of a line is assumed fixed across versions).
+    """
     base = run_dir(spark, "order_lines_upserted")
     table = f"{base}/table"
     stream_merge(
         spark, landing_path(root, "order_lines"), ORDER_LINES, table, f"{base}/_checkpoint",
-        ["order_line_id"], "landed_at", buckets=buckets, max_files_per_trigger=max_files_per_trigger,
+        ["order_line_id"], "landed_at", max_files_per_trigger=max_files_per_trigger, buckets=16,
     )
     return spark.read.parquet(table).drop(BUCKET).select(*ORDER_LINES.fieldNames())
 

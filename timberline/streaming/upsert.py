@@ -30,20 +30,22 @@ def stream_merge(
     *,
     buckets: int = 64,
     max_files_per_trigger: int | None = None,
+    partition_value=None,
 ) -> str:
     """Merge every landed file under ``source`` into the bucketed table, batch by batch.
 
     ``foreachBatch`` is at-least-once: after a failure Spark replays the
     batch with the same id. The merge is idempotent (latest sequence wins,
     ties identical) and its staging folder is named by batch id, so a replay
-    changes nothing. Results do not depend on batch boundaries.
+    changes nothing. Results do not depend on batch boundaries. See
+    ``merge_into_table`` for ``partition_value``.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         exists = table_exists(spark, table_path)
         merge_into_table(
             spark, table_path, batch, keys, sequence_by, f"{checkpoint}_staging/batch={batch_id}",
-            buckets=buckets, exists=exists,
+            buckets=buckets, exists=exists, partition_value=partition_value,
         )
 
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
