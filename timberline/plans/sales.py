@@ -163,6 +163,3 @@ gold_sales AS (
     LEFT JOIN clean_products p ON l.product_id = p.product_id
 )"""
 )
-
-# The default two-year dashboard window as of REPORT_AS_OF.
-SALES_WINDOW_SQL = "order_date >= DATE '2023-07-01'"
