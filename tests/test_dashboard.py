@@ -3,6 +3,7 @@
 import pytest
 
 from tests.conftest import assert_matches_sql
+from timberline.operators.metrics import SALES_METRICS, metric_query
 from timberline.plans import dashboard as d
 
 CASES = [
@@ -22,6 +23,7 @@ CASES = [
     (d.bottom_customers, d.BOTTOM_CUSTOMERS_SQL),
     (d.lead_time_box, d.LEAD_TIME_BOX_SQL),
     (d.dimension_values, d.DIMENSION_VALUES_SQL),
+    (d.daily_sales_summary, d.DAILY_SALES_SUMMARY_SQL),
 ]
 
 
@@ -30,3 +32,36 @@ CASES = [
 def test_matches_sql(spark, request, scale, job, sql):
     root = request.getfixturevalue(scale)
     assert_matches_sql(job(spark, root), sql, root)
+
+
+GRAINS = [
+    [],
+    ["order_month"],
+    ["order_quarter", "region"],
+    ["order_year", "channel", "grade"],
+    ["mill", "product_family"],
+    ["order_date"],
+]
+
+
+@pytest.mark.parametrize("dims", GRAINS, ids=lambda g: "+".join(g) or "total")
+def test_summary_answers_every_grain(spark, sf001, dims):
+    from tests.conftest import assert_rows_equal, rows_of
+    from timberline.operators.metrics import SUMMARY_METRICS
+    from timberline.plans.sales import SalesData
+
+    star = SalesData(spark, sf001).star(region=True, channel=True, mill=True, product=("family", "grade"))
+    summary = d.daily_sales_summary(spark, sf001)
+    for as_of in (d.REPORT_AS_OF, None):
+        lines = metric_query(SALES_METRICS, star, dims, as_of=as_of)
+        folded = metric_query(SUMMARY_METRICS, summary, dims, as_of=as_of)
+        assert folded.columns == lines.columns
+        assert_rows_equal(rows_of(folded), rows_of(lines), rel=1e-9)
+
+
+def test_summary_of_nothing_keeps_zero_counts(spark, sf001):
+    from timberline.operators.metrics import SUMMARY_METRICS
+
+    empty = d.daily_sales_summary(spark, sf001).where("false")
+    r = metric_query(SUMMARY_METRICS, empty, [], SALES_METRICS.measures).first()
+    assert r.order_lines == 0 and r.on_time_delivery_percent == 0.0 and r.total_net_sales is None

@@ -80,6 +80,8 @@ def test_refresh_publishes_annotated_views(spark, sf0001):
     assert notes[("gold_check.dim_product", "property", "comment")].startswith("Products")
     report = dict((r[0], (r[1], r[2])) for r in refresh.expectations)
     assert report["valid_values"][0] == sales.count()
+    daily = spark.table("gold_check.sales_daily").agg(F.sum("order_lines")).first()[0]
+    assert daily == sales.count()
     demand = spark.table("gold_check.monthly_demand").agg(F.sum("y")).first()[0]
     assert demand == sales.agg(F.sum("qty")).first()[0]
 

@@ -135,3 +135,36 @@ def metric_query(
     if rollup and dimensions:
         out.append(F.col("grouping_level"))
     return grouped.select(*out)
+
+
+# Grain of the daily summary: every dimension of the sales view.
+SUMMARY_GRAIN = ["order_date", "region_name", "channel_name", "mill_name", "product_family", "grade"]
+
+
+def daily_summary(sales: DataFrame, view: MetricView = SALES_METRICS) -> DataFrame:
+    """The view's atomic measures per day and attribute combination.
+
+    Atomic measures are sums and counts, so any coarser grain of the metric
+    layer (month, region, family, ..., the grand total) is exactly the sum of
+    these rows, and derived measures computed from those sums are the same
+    as from the lines. The row count is bounded by days times attribute
+    values, not by the number of lines.
+    """
+    return sales.groupBy(*SUMMARY_GRAIN).agg(*[fn().alias(name) for name, fn in view.atomic.items()])
+
+
+def _summed(name: str, counted: bool):
+    if counted:
+        return lambda: F.coalesce(F.sum(name), F.lit(0)).cast("long")
+    return lambda: F.sum(name)
+
+
+# The sales metric view over the daily summary: atomic measures re-add.
+SUMMARY_METRICS = MetricView(
+    dimensions=SALES_METRICS.dimensions,
+    atomic={
+        name: _summed(name, counted=name == "order_lines") for name in SALES_METRICS.atomic
+    },
+    derived=SALES_METRICS.derived,
+    view_filter=SALES_METRICS.view_filter,
+)

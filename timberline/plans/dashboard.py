@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from timberline.functions.dates import trailing_window
 from timberline.operators import dashboard as ops
-from timberline.operators.metrics import SALES_METRICS, metric_query
+from timberline.operators.metrics import SALES_METRICS, daily_summary, metric_query
 from timberline.plans.sales import (
     CURRENT_LINES_SQL,
     GOLD_SALES_SQL,
@@ -271,6 +271,17 @@ def recent_audit_events(spark: SparkSession, root: str, k: int = 100) -> DataFra
     return ops.recent_events(log, ["assistant", "dashboards"], k)
 
 
+def daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Atomic sales measures per order date, region, channel, mill, family and grade.
+
+    The compact table dashboards can aggregate further at any coarser grain.
+    """
+    data = SalesData(spark, root)
+    return daily_summary(
+        data.star(region=True, channel=True, mill=True, product=("family", "grade"))
+    )
+
+
 # Attributes questions may be answered over; customer names are not among them.
 ALLOWED_ATTRIBUTES = ["region_name", "channel_name", "mill_name", "product_family", "grade"]
 
@@ -437,3 +448,12 @@ SELECT quarter, product_family,
        CAST(grouping(quarter, product_family) AS BIGINT) AS grouping_level
 FROM v GROUP BY ROLLUP (quarter, product_family)
 """
+
+DAILY_SALES_SUMMARY_SQL = GOLD_SALES_SQL + """
+SELECT order_date, region_name, channel_name, mill_name, product_family, grade,
+       sum(net_sales) AS total_net_sales, CAST(sum(qty) AS BIGINT) AS units_sold,
+       sum(cogs_total) AS total_cogs,
+       CAST(sum(CASE WHEN on_time_flag = 1 THEN 1 ELSE 0 END) AS BIGINT) AS on_time_count,
+       count(*) AS order_lines
+FROM gold_sales GROUP BY ALL
+"""

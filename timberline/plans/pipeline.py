@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from timberline.operators import star
 from timberline.operators.changes import BUCKET
+from timberline.operators.metrics import daily_summary
 from timberline.operators.quality import (
     SALES_RULE_NAME,
     SALES_RULES,
@@ -223,6 +224,10 @@ DOCS: dict[str, TableDoc] = {
     "fact_inventory": TableDoc("Stock snapshots with mill names", "gold", ("fact", "plant")),
     "fact_production": TableDoc("Production records with mill names", "gold", ("fact", "plant")),
     "fact_logistics": TableDoc("Shipment records with mill names", "gold", ("fact", "plant")),
+    "sales_daily": TableDoc(
+        "Atomic sales measures per day, region, channel, mill, family and grade; "
+        "coarser grains re-add exactly", "gold", ("aggregate", "sales"),
+    ),
     "monthly_demand": TableDoc(
         "Monthly units per product and region: the forecaster's training series",
         "gold", ("forecast",),
@@ -240,6 +245,7 @@ _VIEW_SOURCES = {
     "fact_inventory": "gold_inventory",
     "fact_production": "gold_production",
     "fact_logistics": "gold_logistics",
+    "sales_daily": "gold_sales_daily",
 }
 # Spark SQL of the monthly demand view over the cleaned sales lines.
 MONTHLY_DEMAND_VIEW = """
@@ -316,6 +322,7 @@ def run_refresh(
     report = spark.createDataFrame(refresh.expectations, "rule string, passed bigint, failed bigint")
     write_all({
         "sales_expectations": lambda: write("sales_expectations", report),
+        "gold_sales_daily": lambda: write("gold_sales_daily", daily_summary(gold)),
         "gold_sales": lambda: write_clustered(
             gold, f"{refresh.base}/gold_sales", ["order_date"], spread_by=["order_line_id"]
         ),
