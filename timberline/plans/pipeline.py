@@ -322,7 +322,6 @@ def run_refresh(
     report = spark.createDataFrame(refresh.expectations, "rule string, passed bigint, failed bigint")
     write_all({
         "sales_expectations": lambda: write("sales_expectations", report),
-        "gold_sales_daily": lambda: write("gold_sales_daily", daily_summary(gold)),
         "gold_sales": lambda: write_clustered(
             gold, f"{refresh.base}/gold_sales", ["order_date"], spread_by=["order_line_id"]
         ),
@@ -330,6 +329,8 @@ def run_refresh(
         "gold_production": lambda: write("gold_production", star.gold_production(land.mill_output, mills)),
         "gold_logistics": lambda: write("gold_logistics", star.gold_logistics(land.shipments, mills)),
     })
+    # The summary reads the stored star rather than recomputing its joins.
+    refresh.paths["gold_sales_daily"] = write("gold_sales_daily", daily_summary(stored("gold_sales")))
 
     refresh.views = publish_refresh(spark, refresh, database)
     return refresh
