@@ -49,7 +49,7 @@ from timberline.sources.catalog import (
 )
 from timberline.sources.files import bootstrap_table, write_clustered
 from timberline.sources.landing import landing_path
-from timberline.streaming.ingest import BronzeLayout, ingest_files
+from timberline.streaming.ingest import BronzeLayout, ingest_files, start_ingest
 from timberline.streaming.upsert import stream_merge
 
 
@@ -73,14 +73,21 @@ def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def ingest_sets(
     spark: SparkSession, root: str, names: tuple[str, ...], layout: BronzeLayout
 ) -> dict[str, str]:
-    """Incrementally load each landing set into its bronze table; returns the paths."""
-    paths = {}
-    for name in names:
-        paths[name] = ingest_files(
+    """Incrementally load each landing set into its bronze table; returns the paths.
+
+    The streams are independent, so they all start before any is awaited and
+    run side by side on the cluster.
+    """
+    running = {
+        name: start_ingest(
             spark, landing_path(root, name), layout.table(name), layout.checkpoint(name),
             LANDING_SCHEMAS[name],
         )
-    return paths
+        for name in names
+    }
+    for query in running.values():
+        query.awaitTermination()
+    return {name: layout.table(name) for name in names}
 
 
 def ingest_order_lines(spark: SparkSession, root: str, layout: BronzeLayout | None = None) -> DataFrame:
@@ -166,8 +173,15 @@ def bootstrap_tables(spark: SparkSession, root: str, database: str | None = None
         database = "landing_copy_" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
     if not spark.catalog.databaseExists(database):
         ensure_database(spark, database, run_dir(spark, f"{database}.db"))
-    for name in PIPELINE_SETS:
-        bootstrap_table(spark, landing_path(root, name), f"{database}.{name}", LANDING_SCHEMAS[name])
+    with ThreadPoolExecutor(max_workers=len(PIPELINE_SETS)) as pool:
+        copies = [
+            pool.submit(
+                bootstrap_table, spark, landing_path(root, n), f"{database}.{n}", LANDING_SCHEMAS[n]
+            )
+            for n in PIPELINE_SETS
+        ]
+    for copy in copies:
+        copy.result()
     frames = [
         spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(n).alias("table_name"), "row_count"
