@@ -184,3 +184,8 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"kpi_summary", "refresh_layers", "fit_seasonal", "realised_vs_list"} <= names
     assert "run_refresh" not in names and "ingest_sets" not in names
+
+
+def test_top_mills_by_name(spark, sf001):
+    names = [r.mill_name for r in dashboard.top_mills(spark, sf001, order_by="mill_name").collect()]
+    assert names == sorted(n for n in names if n is not None) + [None] * names.count(None)

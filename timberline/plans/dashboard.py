@@ -212,12 +212,19 @@ def top_mills(
     root: str,
     k: int = 20,
     gold: DataFrame | None = None,
+    order_by: str = "net_sales",
 ) -> DataFrame:
-    """The ``k`` mills with the highest net sales, ranked."""
+    """The ``k`` mills with the highest net sales, ranked.
+
+    ``order_by="mill_name"`` ranks alphabetically instead, as the original
+    tile's query did (with five mills its limit never showed the difference).
+    """
     per_mill = sales_by_mill(spark, root, gold=gold)
-    return ops.rank_top(
-        per_mill, [F.col("net_sales").desc_nulls_last(), F.col("mill_name").asc_nulls_last()], k
-    )
+    if order_by == "mill_name":
+        order = [F.col("mill_name").asc_nulls_last()]
+    else:
+        order = [F.col("net_sales").desc_nulls_last(), F.col("mill_name").asc_nulls_last()]
+    return ops.rank_top(per_mill, order, k)
 
 
 def _sales_per_customer(spark: SparkSession, root: str, gold: DataFrame | None = None) -> DataFrame:
