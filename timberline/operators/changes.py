@@ -99,7 +99,9 @@ def merge_into_table(
     merged.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     (
-        staged.write.mode("overwrite" if exists else "errorifexists")
+        # A first merge appends: after a failed first attempt the folder may
+        # exist with no committed files, and the replay must still succeed.
+        staged.write.mode("overwrite" if exists else "append")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(table_path)
