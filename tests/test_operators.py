@@ -189,3 +189,9 @@ def test_command_line_lists_every_job():
 def test_top_mills_by_name(spark, sf001):
     names = [r.mill_name for r in dashboard.top_mills(spark, sf001, order_by="mill_name").collect()]
     assert names == sorted(n for n in names if n is not None) + [None] * names.count(None)
+
+
+def test_null_sequence_never_wins(spark):
+    df = spark.createDataFrame([(1, None, "x"), (1, 2, "y"), (2, None, "z")], "k bigint, seq bigint, v string")
+    out = sorted(rows_of(latest_per_key(df, ["k"], "seq")), key=str)
+    assert out == [(1, 2, "y"), (2, None, None)]

@@ -44,7 +44,11 @@ def latest_per_key(
     sequence_by: str,
     tie_breakers: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per key: the row with the greatest ``sequence_by`` (then ``tie_breakers``)."""
+    """One row per key: the row with the greatest ``sequence_by`` (then ``tie_breakers``).
+
+    Rows with a NULL sequence never win; a key whose rows all lack one keeps
+    its key with NULL values.
+    """
     ordering = _ordering(sequence_by, tie_breakers)
     others = [c for c in df.columns if c not in keys and c != sequence_by]
     picked = df.groupBy(*keys).agg(
