@@ -78,16 +78,21 @@ def latest_order_lines(order_lines: DataFrame) -> DataFrame:
     return latest_per_key(order_lines, ["order_line_id"], "landed_at")
 
 
-def versions_at(order_lines: DataFrame, cutoff) -> DataFrame:
+def versions_at(
+    order_lines: DataFrame, cutoff, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Per order line, its latest version landed before ``cutoff`` (``first``)
     and its latest version overall (``second``), as two structs of the
-    order-line columns plus ``valid`` (the version passes the quality rule);
-    ``first`` is NULL for lines that landed later.
+    order-line ``columns`` (all by default) plus ``valid`` (the version passes
+    the quality rule); ``first`` is NULL for lines that landed later.
 
     One aggregation by line id gives both versions: ``max_by`` ordered by the
     landing time, and by the landing time of rows before the cutoff only.
+    Name only the columns needed: fields of an aggregated struct are not pruned.
     """
-    cols = [c for c in ORDER_LINE_COLUMNS if c != "order_line_id"]
+    cols = list(columns) if columns is not None else [
+        c for c in ORDER_LINE_COLUMNS if c != "order_line_id"
+    ]
     flagged = order_lines.withColumn("valid", all_rules_hold(SALES_RULES))
     seen_at = F.when(F.col("landed_at") < F.lit(cutoff), F.col("landed_at"))
     picked = [*cols, "valid"]

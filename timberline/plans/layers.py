@@ -140,7 +140,7 @@ def late_dimension_refresh(
     """
     data = SalesData(spark, root)
     first_products = SalesData(spark, root, landed_before=first_refresh_at).products
-    both = star.versions_at(data.landing.order_lines, first_refresh_at)
+    both = star.versions_at(data.landing.order_lines, first_refresh_at, columns=["product_id"])
     early = both.where(F.col("first.valid")).select(
         "order_line_id",
         F.col("first.product_id").alias("product_id"),
