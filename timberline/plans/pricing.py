@@ -11,6 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timberline.operators import pricing as ops
 from timberline.plans.sales import CURRENT_LINES_SQL, SalesData
+from timberline.sources.jdbc import CredentialSource, hash_predicates, read_jdbc
+
+
+def price_list_from_erp(
+    spark: SparkSession,
+    url: str,
+    credentials: CredentialSource,
+    table: str = "price_list",
+    parts: int = 8,
+    driver: str | None = None,
+) -> DataFrame:
+    """The ERP price list read in place, in ``parts`` parallel hash ranges of the SKU.
+
+    Credentials are fetched at run time from ``credentials`` (a secret
+    store); only ``sku`` and ``list_price_usd`` are selected, and Spark pushes
+    the column list and any later filters into the remote query. Every row
+    arrives exactly once whatever ``parts`` is: the hash ranges partition the
+    SKUs and NULL SKUs go to the first range. Pass the result as ``prices=``
+    to the price jobs.
+    """
+    return read_jdbc(
+        spark, url, table, credentials,
+        predicates=hash_predicates("sku", parts), columns=["sku", "list_price_usd"], driver=driver,
+    )
 
 
 def price_key_match(spark: SparkSession, root: str, prices: DataFrame | None = None) -> DataFrame:
