@@ -1,8 +1,8 @@
 """Price-list matching and realised-versus-list price comparison.
 
-The price list is the ERP's table. In production it is read in place through
-``timberline.sources.jdbc.read_jdbc``; these jobs take it from the landing
-root, where an extract of the same table lands.
+The price list is the ERP's table. In production it is read in place with
+``price_list_from_erp`` and passed to the jobs as ``prices``; by default the
+jobs take it from the landing root, where an extract of the same table lands.
 """
 
 from __future__ import annotations
