@@ -41,9 +41,12 @@ def orphan_keys(fact: DataFrame, checks: Sequence[KeyCheck]) -> DataFrame:
     known = known.distinct().withColumn("matched", F.lit(True))
     joined = counts.join(known, ["dimension", "key"], "left")
     orphan = F.col("key").isNotNull() & F.col("matched").isNull()
+    def lines_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("lines"))), F.lit(0)).cast("long")
+
     per_dim = joined.groupBy("dimension").agg(
-        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("lines"))), F.lit(0)).cast("long").alias("null_rows"),
-        F.coalesce(F.sum(F.when(orphan, F.col("lines"))), F.lit(0)).cast("long").alias("orphan_rows"),
+        lines_where(F.col("key").isNull()).alias("null_rows"),
+        lines_where(orphan).alias("orphan_rows"),
         F.count_if(orphan).cast("long").alias("orphan_keys"),
     )
     return per_dim
