@@ -65,3 +65,23 @@ def test_summary_of_nothing_keeps_zero_counts(spark, sf001):
     empty = d.daily_sales_summary(spark, sf001).where("false")
     r = metric_query(SUMMARY_METRICS, empty, [], SALES_METRICS.measures).first()
     assert r.order_lines == 0 and r.on_time_delivery_percent == 0.0 and r.total_net_sales is None
+
+
+SUMMARY_TILES = [
+    d.kpi_summary, d.sales_by_month, d.sales_by_family, d.on_time_by_region,
+    d.metrics_by_quarter_region, d.metrics_by_day, d.metrics_by_year_channel_grade,
+    d.metrics_by_mill_family, d.sliced_metrics, d.metric_query_any_grain,
+]
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_tiles_from_the_daily_summary_match(spark, request, scale):
+    from tests.conftest import assert_rows_equal, rows_of
+
+    root = request.getfixturevalue(scale)
+    summary = d.daily_sales_summary(spark, root)
+    for tile in SUMMARY_TILES:
+        from_lines = tile(spark, root)
+        from_summary = tile(spark, root, summary=summary)
+        assert from_summary.columns == from_lines.columns, tile.__name__
+        assert_rows_equal(rows_of(from_summary), rows_of(from_lines), rel=1e-9)

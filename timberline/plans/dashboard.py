@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from timberline.functions.dates import trailing_window
 from timberline.operators import dashboard as ops
-from timberline.operators.metrics import SALES_METRICS, daily_summary, metric_query
+from timberline.operators.metrics import (
+    SALES_METRICS,
+    SUMMARY_METRICS,
+    daily_summary,
+    metric_query,
+)
 from timberline.plans.sales import (
     CURRENT_LINES_SQL,
     GOLD_SALES_SQL,
@@ -26,16 +31,26 @@ from timberline.plans.sales import (
 _NAMES = {"region": "region_name", "channel": "channel_name", "mill": "mill_name"}
 
 
+def _over(summary: DataFrame | None, lines: DataFrame):
+    """The metric view and source a tile reads: the daily summary when given
+    (atomic measures re-add exactly at any coarser grain), else the lines."""
+    if summary is None:
+        return SALES_METRICS, lines
+    return SUMMARY_METRICS, summary
+
+
 def kpi_summary(
     spark: SparkSession,
     root: str,
     as_of: dt.date = REPORT_AS_OF,
     gold: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """The five headline numbers over the two-year window (one row)."""
     src = sales_data(spark, root, gold).star()
+    view, src = _over(summary, src)
     return metric_query(
-        SALES_METRICS,
+        view,
         src,
         [],
         [
@@ -54,11 +69,13 @@ def sales_by_month(
     root: str,
     as_of: dt.date = REPORT_AS_OF,
     gold: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Net sales per order month over the two-year window."""
     src = sales_data(spark, root, gold).star()
+    view, src = _over(summary, src)
     return metric_query(
-        SALES_METRICS, src, ["order_month"], ["total_net_sales"], as_of=as_of,
+        view, src, ["order_month"], ["total_net_sales"], as_of=as_of,
         aliases={"order_month": "month"},
     )
 
@@ -68,10 +85,12 @@ def sales_by_family(
     root: str,
     as_of: dt.date = REPORT_AS_OF,
     gold: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Product mix: net sales per product family over the two-year window."""
     src = sales_data(spark, root, gold).star(product=("family",))
-    return metric_query(SALES_METRICS, src, ["product_family"], ["total_net_sales"], as_of=as_of)
+    view, src = _over(summary, src)
+    return metric_query(view, src, ["product_family"], ["total_net_sales"], as_of=as_of)
 
 
 def on_time_by_region(
@@ -79,11 +98,13 @@ def on_time_by_region(
     root: str,
     as_of: dt.date = REPORT_AS_OF,
     gold: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Per-line on-time share per region over the two-year window."""
     src = sales_data(spark, root, gold).star(region=True)
+    view, src = _over(summary, src)
     return metric_query(
-        SALES_METRICS, src, ["region"], ["on_time_delivery_percent"], as_of=as_of, aliases=_NAMES
+        view, src, ["region"], ["on_time_delivery_percent"], as_of=as_of, aliases=_NAMES
     )
 
 
@@ -92,11 +113,13 @@ def metrics_by_quarter_region(
     root: str,
     as_of: dt.date = REPORT_AS_OF,
     gold: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """All eight measures per order quarter and region."""
     src = sales_data(spark, root, gold).star(region=True)
+    view, src = _over(summary, src)
     return metric_query(
-        SALES_METRICS, src, ["order_quarter", "region"], SALES_METRICS.measures, as_of=as_of,
+        view, src, ["order_quarter", "region"], SALES_METRICS.measures, as_of=as_of,
         aliases={"order_quarter": "quarter", **_NAMES},
     )
 
@@ -106,11 +129,13 @@ def metrics_by_day(
     root: str,
     as_of: dt.date = REPORT_AS_OF,
     gold: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Daily lines, units, net sales and margin."""
     src = sales_data(spark, root, gold).star()
+    view, src = _over(summary, src)
     return metric_query(
-        SALES_METRICS, src, ["order_date"],
+        view, src, ["order_date"],
         ["order_lines", "units_sold", "total_net_sales", "gross_margin_percent"], as_of=as_of,
     )
 
@@ -120,11 +145,13 @@ def metrics_by_year_channel_grade(
     root: str,
     as_of: dt.date = REPORT_AS_OF,
     gold: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Net sales, units, price and margin by order year, channel and grade."""
     src = sales_data(spark, root, gold).star(channel=True, product=("grade",))
+    view, src = _over(summary, src)
     return metric_query(
-        SALES_METRICS, src, ["order_year", "channel", "grade"],
+        view, src, ["order_year", "channel", "grade"],
         ["total_net_sales", "units_sold", "average_selling_price", "gross_margin_percent"],
         as_of=as_of, aliases={"order_year": "year", **_NAMES},
     )
@@ -135,11 +162,13 @@ def metrics_by_mill_family(
     root: str,
     as_of: dt.date = REPORT_AS_OF,
     gold: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Net sales, cost, margin and on-time rate by mill and product family."""
     src = sales_data(spark, root, gold).star(mill=True, product=("family",))
+    view, src = _over(summary, src)
     return metric_query(
-        SALES_METRICS, src, ["mill", "product_family"],
+        view, src, ["mill", "product_family"],
         ["total_net_sales", "total_cogs", "gross_margin_percent", "on_time_delivery_percent"],
         as_of=as_of, aliases=_NAMES,
     )
@@ -153,15 +182,17 @@ def sliced_metrics(
     product_family: str = "Panel",
     as_of: dt.date = REPORT_AS_OF,
     gold: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Measures by channel with month, region and family selections applied together."""
     src = sales_data(spark, root, gold).star(region=True, channel=True, product=("family",))
+    view, src = _over(summary, src)
     where = (
         (F.trunc("order_date", "month") == F.lit(month))
         & ops.selection_filter({"region_name": region_name, "product_family": product_family})
     )
     return metric_query(
-        SALES_METRICS, src, ["channel"],
+        view, src, ["channel"],
         ["total_net_sales", "units_sold", "gross_margin_percent"],
         where=where, as_of=as_of, aliases=_NAMES,
     )
@@ -190,12 +221,14 @@ def metric_query_any_grain(
     root: str,
     as_of: dt.date = REPORT_AS_OF,
     gold: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Every measure by quarter and product family for the Direct channel, with
     the per-quarter subtotals and the grand total from the same pass."""
     src = sales_data(spark, root, gold).star(channel=True, product=("family",))
+    view, src = _over(summary, src)
     return metric_query(
-        SALES_METRICS, src, ["order_quarter", "product_family"], SALES_METRICS.measures,
+        view, src, ["order_quarter", "product_family"], SALES_METRICS.measures,
         where=F.col("channel_name") == F.lit("Direct"), as_of=as_of,
         aliases={"order_quarter": "quarter"}, rollup=True,
     )
