@@ -71,6 +71,7 @@ SUMMARY_TILES = [
     d.kpi_summary, d.sales_by_month, d.sales_by_family, d.on_time_by_region,
     d.metrics_by_quarter_region, d.metrics_by_day, d.metrics_by_year_channel_grade,
     d.metrics_by_mill_family, d.sliced_metrics, d.metric_query_any_grain,
+    d.facet_counts, d.dimension_values,
 ]
 
 

@@ -17,15 +17,26 @@ def selection_filter(selections: Mapping[str, object]) -> Column:
 
 
 def facet_counts(
-    df: DataFrame, facet: str, selections: Mapping[str, object], *, count_name: str = "matching_lines"
+    df: DataFrame,
+    facet: str,
+    selections: Mapping[str, object],
+    *,
+    count_name: str = "matching_lines",
+    weight: str | None = None,
 ) -> DataFrame:
     """Every value of ``facet`` with the number of rows matching the *other* selections.
 
     Values with no matching row stay with a count of 0, so a filter list never
-    loses options. One aggregation pass with a conditional count.
+    loses options. One aggregation pass with a conditional count; with
+    ``weight`` each row counts as that many (a pre-aggregated count column).
     """
     others = {k: v for k, v in selections.items() if k != facet}
-    return df.groupBy(facet).agg(F.count_if(selection_filter(others)).alias(count_name))
+    match = selection_filter(others)
+    if weight is None:
+        counted = F.count_if(match)
+    else:
+        counted = F.coalesce(F.sum(F.when(match, F.col(weight))), F.lit(0)).cast("long")
+    return df.groupBy(facet).agg(counted.alias(count_name))
 
 
 def order_result(df: DataFrame, keys: Sequence[str | Column], descending: Sequence[bool] = ()) -> DataFrame:
@@ -109,14 +120,19 @@ def recent_events(log: DataFrame, services: Sequence[str], k: int = 100) -> Data
 
 
 def dimension_values(
-    df: DataFrame, columns: Sequence[str], *, count_name: str = "lines"
+    df: DataFrame, columns: Sequence[str], *, count_name: str = "lines", weight: str | None = None
 ) -> DataFrame:
     """Distinct values and row counts of allow-listed columns only.
 
     The columns are unpivoted into ``(column_name, attr_value)`` pairs and
     counted in one aggregation, so the source is scanned once whatever the
-    number of columns. Nothing outside ``columns`` can appear.
+    number of columns. Nothing outside ``columns`` can appear. With
+    ``weight`` each row counts as that many (a pre-aggregated count column).
     """
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
-    stacked = df.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, attr_value)")
-    return stacked.groupBy("column_name", "attr_value").agg(F.count(F.lit(1)).alias(count_name))
+    exprs = [f"stack({len(columns)}, {pairs}) AS (column_name, attr_value)"]
+    if weight:
+        exprs.append(f"`{weight}` AS __weight")
+    stacked = df.selectExpr(*exprs)
+    counted = F.count(F.lit(1)) if weight is None else F.sum("__weight").cast("long")
+    return stacked.groupBy("column_name", "attr_value").agg(counted.alias(count_name))

@@ -205,14 +205,16 @@ def facet_counts(
     month: dt.date = dt.date(2025, 6, 1),
     as_of: dt.date = REPORT_AS_OF,
     gold: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Region filter values with counts of lines matching the other selections."""
     src = sales_data(spark, root, gold).star(region=True, product=("family",))
+    src, weight = (src, None) if summary is None else (summary, "order_lines")
     view = src.where(SALES_METRICS.view_filter(as_of)).withColumn(
         "order_month", F.trunc("order_date", "month")
     )
     return ops.facet_counts(
-        view, "region_name", {"product_family": product_family, "order_month": month}
+        view, "region_name", {"product_family": product_family, "order_month": month}, weight=weight
     )
 
 
@@ -331,13 +333,15 @@ def dimension_values(
     root: str,
     as_of: dt.date = REPORT_AS_OF,
     gold: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct values and line counts of the allow-listed attributes."""
     src = sales_data(spark, root, gold).star(
         region=True, channel=True, mill=True, product=("family", "grade")
     )
+    src, weight = (src, None) if summary is None else (summary, "order_lines")
     view = src.where(trailing_window("order_date", as_of, years=2))
-    return ops.dimension_values(view, ALLOWED_ATTRIBUTES)
+    return ops.dimension_values(view, ALLOWED_ATTRIBUTES, weight=weight)
 
 
 # --- DuckDB twins -----------------------------------------------------------
