@@ -195,3 +195,12 @@ def test_null_sequence_never_wins(spark):
     df = spark.createDataFrame([(1, None, "x"), (1, 2, "y"), (2, None, "z")], "k bigint, seq bigint, v string")
     out = sorted(rows_of(latest_per_key(df, ["k"], "seq")), key=str)
     assert out == [(1, 2, "y"), (2, None, None)]
+
+
+def test_command_line_rejects_unknown_jobs(capsys):
+    from timberline.__main__ import main
+
+    with pytest.raises(SystemExit) as stop:
+        main(["no_such_job", "/nowhere"])
+    assert stop.value.code == 2
+    assert "unknown job" in capsys.readouterr().err
