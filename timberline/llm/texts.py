@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 8192
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -28,7 +29,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def text_slices(
     batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into runs of whole rows with about ``limit`` bytes of text.
+    """Cut batches into runs of whole rows with at most ``limit`` bytes of text or one row.
 
     Working memory then depends on ``limit`` and on the longest single text,
     never on how many rows Spark puts into a batch.
@@ -38,7 +39,7 @@ def text_slices(
         first = 0
         while first < batch.num_rows:
             last = int(np.searchsorted(bounds, bounds[first] + limit, side="right")) - 1
-            last = min(max(last, first + 1), batch.num_rows)
+            last = min(max(last, first + 1), first + SLICE_ROWS, batch.num_rows)
             yield (
                 batch.slice(first, last - first),
                 data[bounds[first] : bounds[last]],
