@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 from timberline.llm.texts import text_slices
 
-CACHE_FRAGMENTS = 400_000
+CACHE_FRAGMENTS = 300_000
 BLOCK_FRAGMENTS = 1 << 18
 DECODE_ROWS = 512
 NO_BYTE = 0xFF  # occurs in no UTF-8 text

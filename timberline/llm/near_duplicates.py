@@ -12,18 +12,21 @@
    components that share a bucket are still compared with each other, so large
    groups of copies cost one or two comparisons a text. Distances obey the
    triangle inequality: pairs whose similarities to the pivot differ by more
-   than a link allows need no check.
+   than a link allows need no check, nor do pairs whose sketches disagree in far
+   more registers than those of a link would.
 
 A link always rests on the exact Jaccard similarity of the shingle sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timberline.llm.components import connected_components
@@ -79,10 +82,18 @@ def sketch(text: np.ndarray, keys: np.ndarray, weights: np.ndarray, n_texts: int
 def sketches(docs: DataFrame, bands: int = BANDS, rows: int = BAND_REGISTERS) -> DataFrame:
     """``copy_of`` (hash of the word sequence) and ``buckets`` (one key a band) of every text.
 
-    A shingle weighs ``1 + ln(count)``: repeats count, but do not drown the rest.
-    Both columns are null for texts without a word.
+    ``low`` and ``high`` hold the two lowest bits of all registers. A shingle
+    weighs ``1 + ln(count)``: repeats count, but do not drown the rest. The
+    first two columns are null for texts without a word.
     """
 
+    def bits(winners: np.ndarray, place: int) -> pa.Array:
+        plane = (winners.reshape(len(winners), -1) >> np.uint64(place) & np.uint64(1)).astype(np.uint8)
+        packed = np.packbits(np.pad(plane, ((0, 0), (0, -plane.shape[1] % 64))), axis=1).view(np.int64)
+        return pa.ListArray.from_arrays(
+            pa.array(np.arange(len(packed) + 1) * packed.shape[1], pa.int32()), pa.array(packed.reshape(-1))
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in text_slices(batches):
             text, keys, counts, words, at = shingles(data, bounds)
@@ -102,13 +113,15 @@ def sketches(docs: DataFrame, bands: int = BANDS, rows: int = BAND_REGISTERS) ->
                     batch.column("doc_id"),
                     batch.column("text_id"),
                     pa.array(order.view(np.int64), mask=~filled),
-                    pa.compute.if_else(pa.array(filled), lists, None),
+                    pc.if_else(pa.array(filled), lists, None),
+                    bits(winners, 0),
+                    bits(winners, 1),
                 ],
-                ["doc_id", "text_id", "copy_of", "buckets"],
+                ["doc_id", "text_id", "copy_of", "buckets", "low", "high"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, text_id long, copy_of long, buckets array<long>")
+    return docs.mapInArrow(run, f"doc_id {kind}, text_id long, copy_of long, buckets array<long>, low array<long>, high array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -124,6 +137,24 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text_id", "text").mapInArrow(run, "text_id long, shingles array<int>")
 
 
+def may_link(threshold: float, registers: int = BANDS * BAND_REGISTERS) -> Column:
+    """Whether the sketches of ``a`` and ``b`` agree about as often as a link's would.
+
+    Two bits of different registers still agree once in four times. Five
+    standard deviations are allowed for, so a link fails once in some million.
+    """
+    share = 0.75 * (1 - threshold)
+    most = registers * share + 5 * math.sqrt(registers * share * (1 - share))
+    words = -(-registers // 64)
+    differing = [
+        F.bit_count(
+            F.col("a.low")[i].bitwiseXOR(F.col("b.low")[i]).bitwiseOR(F.col("a.high")[i].bitwiseXOR(F.col("b.high")[i]))
+        )
+        for i in range(words)
+    ]
+    return sum(differing[1:], differing[0]) <= most
+
+
 def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Exact Jaccard similarity of each pair (``a``, ``b``)."""
     left = sets.select(F.col("text_id").alias("a"), F.col("shingles").alias("left"))
@@ -186,11 +217,16 @@ def duplicate_classes(docs: DataFrame, folder: str | None = None, threshold: flo
         "bucket", "text_id", "similarity", part
     )
     mixed = parted.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    open_texts = stored("open", parted.join(mixed.select("bucket"), "bucket", "left_semi"))
+    details = sketched.select("text_id", "buckets", "low", "high").dropDuplicates(["text_id"])
+    open_texts = stored(
+        "open", parted.join(mixed.select("bucket"), "bucket", "left_semi").join(details, "text_id")
+    )
     a, b = open_texts.alias("a"), open_texts.alias("b")
+    first_met = F.array_min(F.array_intersect("a.buckets", "b.buckets")) == F.col("a.bucket")
     reachable = F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - threshold + 1e-9
-    rest = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.part") < F.col("b.part")) & reachable)
-    checked = similarities(rest.select(F.col("a.text_id").alias("a"), F.col("b.text_id").alias("b")).distinct(), sets)
+    unlinked = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.part") < F.col("b.part"))
+    rest = a.join(b, unlinked & reachable & may_link(threshold) & first_met)
+    checked = similarities(rest.select(F.col("a.text_id").alias("a"), F.col("b.text_id").alias("b")), sets)
     more = stored("more", checked.where(F.col("similarity") >= threshold).select("a", "b"))
     classes = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), f"{folder}/second")
 
