@@ -146,8 +146,11 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFram
     return found.withColumn("spans", F.array_sort(F.concat("known", random_spans(text, F.col("known"), ratios))))
 
 
-def redact(docs: DataFrame) -> DataFrame:
-    """Replace every secret in ``text`` by its kind in angle brackets; null texts stay null."""
+def redact(docs: DataFrame, ratios: list[float] | None = None) -> DataFrame:
+    """Replace every secret in ``text`` by its kind in angle brackets; null texts stay null.
+
+    ``ratios`` is trained on ``docs`` if not given.
+    """
 
     def cut(done: Column, span: Column) -> Column:
         gap = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
@@ -163,7 +166,9 @@ def redact(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     rest = F.aggregate("spans", start, cut, lambda x: F.concat(x["text"], after(x["at"])))
     clean = F.when(F.size("spans") > 0, rest).otherwise(F.col("text"))
-    return find_secrets(docs).withColumn("text", clean).select(docs.columns)
+    packed = docs.select("text", F.struct(docs.columns).alias("row"))
+    columns = [clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    return find_secrets(packed, ratios).select(columns)
 
 
 def listing(spans: str) -> Column:
