@@ -1,8 +1,10 @@
 """Cleaned and curated tables, quality counts, integrity checks and merges."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql
+from timberline.operators.integrity import KeyCheck, orphan_keys
 from timberline.plans import changes as c
 from timberline.plans import layers as l
 
@@ -56,3 +58,17 @@ def test_refresh_counts_agree(spark, sf001):
     assert counts["gold_sales"] == counts["silver_order_lines"]
     report = {r[0]: r[1] for r in l.sales_expectation_report(spark, sf001).collect()}
     assert report["valid_values"] == counts["silver_order_lines"]
+
+
+def test_calendar_reaches_the_last_order(spark, tmp_path, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/order_lines.parquet").limit(2)
+    late = lines.withColumn("order_date_key", F.when(F.col("order_line_id") == lines.first().order_line_id, 20200115).otherwise(20290301).cast("long"))
+    late.write.parquet(str(tmp_path / "order_lines.parquet"))
+    keys = l.build_calendar(spark, str(tmp_path)).agg(F.min("date_key"), F.max("date_key"), F.count("*")).first()
+    assert tuple(keys) == (20200101, 20290301, 3348)
+
+
+def test_orphan_report_has_every_dimension_without_lines(spark):
+    dim = spark.range(3)
+    checks = [KeyCheck("mill", "id", dim, "id"), KeyCheck("region", "id", dim, "id")]
+    assert sorted(map(tuple, orphan_keys(spark.range(0), checks).collect())) == [("mill", 0, 0, 0), ("region", 0, 0, 0)]

@@ -1,6 +1,7 @@
 """Ingest, refresh, publish and layout jobs."""
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_matches_sql, rows_of
 from timberline.operators.changes import apply_changes, merge_into_table
 from timberline.plans import pipeline as p
+from timberline.plans.changes import upsert_accounts
 from timberline.schemas import ORDER_LINES
 from timberline.sources.landing import read_landing
 from timberline.streaming.ingest import BronzeLayout, ingest_files
@@ -45,6 +47,34 @@ def _tiny_lines(spark, ids, landed_day):
     return spark.createDataFrame(rows, ORDER_LINES)
 
 
+def test_replayed_merge_restores_what_a_crash_removed(spark, tmp_path):
+    table, keys = str(tmp_path / "table"), ["order_line_id"]
+    merge_into_table(spark, table, _tiny_lines(spark, range(100), 1), keys, "landed_at", str(tmp_path / "s0"), buckets=4, exists=False)
+    change = _tiny_lines(spark, range(50, 120), 2)
+    merge_into_table(spark, table, change, keys, "landed_at", str(tmp_path / "s1"), buckets=4)
+    expected = sorted(rows_of(spark.read.parquet(table)))
+    shutil.rmtree(tmp_path / "table" / "bucket=1")  # as if the swap had stopped half-way
+    spark.catalog.refreshByPath(table)
+    merge_into_table(spark, table, change, keys, "landed_at", str(tmp_path / "s1"), buckets=4)
+    assert len(expected) == 120 and sorted(rows_of(spark.read.parquet(table))) == expected
+
+
+@pytest.mark.parametrize("narrow_first", [True, False])
+def test_files_with_mixed_integer_widths_load(spark, tmp_path, narrow_first):
+    source, layout = str(tmp_path / "in"), BronzeLayout(str(tmp_path / "bronze"))
+    for kind in ("int", "bigint") if narrow_first else ("bigint", "int"):
+        spark.range(3).select(F.col("id").cast(kind).alias("n")).coalesce(1).write.mode("append").parquet(source)
+    loaded = spark.read.parquet(p.ingest_with_hints(spark, source, layout, "mixed", {}))
+    assert loaded.dtypes == [("n", "bigint")]
+    assert sorted(r.n for r in loaded.collect()) == [0, 0, 1, 1, 2, 2]
+
+
+def test_small_account_delivery_leaves_other_buckets_alone(spark, sf001):
+    files = upsert_accounts(spark, sf001).inputFiles()
+    writes = {name.rsplit("/", 1)[1].split("-", 2)[2][:36] for name in files}
+    assert len(writes) == 2  # some buckets come from the first load, some from the delivery
+
+
 def test_ingest_loads_only_new_files(spark, tmp_path):
     landing = str(tmp_path / "landing")
     layout = BronzeLayout(str(tmp_path / "bronze"))

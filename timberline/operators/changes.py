@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,10 +79,47 @@ def merge_into_table(
        read), then swap exactly those buckets into the table with a dynamic
        partition overwrite.
 
-    Replaying the same changes is harmless: the rule is idempotent. Choose
-    ``buckets`` so that one bucket of the table fits a task comfortably
-    (about a gigabyte); hash buckets of a near-unique key are even in size.
+    ``staging_path`` belongs to this one merge. Once the staged copy is whole,
+    a record beside it says so, and a replay after a crash only repeats the
+    swap: a swap cut short may have removed buckets, so the table is no longer
+    a safe source. Large buckets are written by several tasks.
     """
+    complete = f"{staging_path}_complete"
+    if not table_exists(spark, complete):
+        _stage_merge(spark, table_path, changes, keys, sequence_by, staging_path, buckets, exists, partition_value)
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(complete)
+    staged = spark.read.parquet(staging_path)
+    (
+        # A first merge appends: after a failed first attempt the folder may
+        # exist with no committed files, and the replay must still succeed.
+        staged.write.mode("overwrite" if exists else "append")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table_path)
+    )
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable parquet table."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def _stage_merge(
+    spark: SparkSession,
+    table_path: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    sequence_by: str,
+    staging_path: str,
+    buckets: int,
+    exists: bool,
+    partition_value: Column | None,
+) -> None:
+    """Write the new content of every bucket that ``changes`` touch to ``staging_path``."""
     bucket = bucket_of(keys, buckets) if partition_value is None else partition_value
     tagged = changes.withColumn(BUCKET, bucket)
     if exists:
@@ -95,17 +133,7 @@ def merge_into_table(
     merged = latest_per_key(both, [BUCKET, *keys], sequence_by, tie_breakers=[_PRIORITY]).drop(
         _PRIORITY
     )
-    # Each bucket is written by one task, as one file per merge.
-    merged.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    (
-        # A first merge appends: after a failed first attempt the folder may
-        # exist with no committed files, and the replay must still succeed.
-        staged.write.mode("overwrite" if exists else "append")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
+    merged.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
 
 
 def _same(a: str, b: str, columns: Sequence[str]) -> Column:

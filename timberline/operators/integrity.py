@@ -27,7 +27,8 @@ def orphan_keys(fact: DataFrame, checks: Sequence[KeyCheck]) -> DataFrame:
     ``(dimension, key)`` pairs and counted with map-side partial aggregation,
     so a hot key (one customer holding a large share of lines) collapses to
     one row per task before any shuffle. Only these counts meet the distinct
-    dimension keys; repeated dimension rows cannot change the result.
+    dimension keys; repeated dimension rows cannot change the result. Every
+    dimension has a row, also when the fact is empty.
     """
     pairs = ", ".join(f"'{c.dimension}', CAST(`{c.fact_key}` AS BIGINT)" for c in checks)
     keyed = fact.selectExpr(f"stack({len(checks)}, {pairs}) AS (dimension, key)")
@@ -49,4 +50,5 @@ def orphan_keys(fact: DataFrame, checks: Sequence[KeyCheck]) -> DataFrame:
         lines_where(orphan).alias("orphan_rows"),
         F.count_if(orphan).cast("long").alias("orphan_keys"),
     )
-    return per_dim
+    names = fact.sparkSession.createDataFrame([(c.dimension,) for c in checks], "dimension string")
+    return names.join(per_dim, "dimension", "left").fillna(0)

@@ -12,17 +12,16 @@ from timberline.session import run_dir
 from timberline.sources.landing import Landing
 
 
-def upsert_accounts(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
+def upsert_accounts(spark: SparkSession, root: str, buckets: int = 256) -> DataFrame:
     """Merge every account delivery into a bucketed account table, in landing order.
 
-    The deliveries are merged in two rounds (older half, then the rest) into
-    the same stored table, which is upserted bucket by bucket rather than
-    rewritten. The result is the table read back: per customer the values of
+    The history is loaded first, then the newest hundredth of the deliveries is
+    merged into the stored table, which rewrites only the buckets it touches. The result is the table read back: per customer the values of
     its most recently landed row, stored exactly as delivered.
     """
     accounts = Landing(spark, root).accounts
     table = run_dir(spark, "accounts_upserted")
-    split = accounts.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
+    split = accounts.agg(F.percentile_approx("landed_at", 0.99)).first()[0]
     rounds = [accounts.where(F.col("landed_at") <= split), accounts.where(F.col("landed_at") > split)]
     for i, changes in enumerate(rounds):
         merge_into_table(

@@ -114,14 +114,15 @@ def quality_by_delivery(spark: SparkSession, root: str) -> DataFrame:
 def build_calendar(spark: SparkSession, root: str, days: int = 1100) -> DataFrame:
     """Calendar dimension starting on the first day of the first order month.
 
-    The start comes from the order lines themselves (one aggregated value),
-    so the calendar always covers the landed history; ``days`` sets its length.
+    The calendar has at least ``days`` days and always reaches the last order
+    date. Both ends come from the order lines themselves (one aggregated row).
     """
-    first = SalesData(spark, root).landing.order_lines.agg(
-        F.min("order_date_key").alias("k")
+    ends = SalesData(spark, root).landing.order_lines.agg(
+        F.min("order_date_key").alias("first"), F.max("order_date_key").alias("last")
     )
-    start_day = first.select(F.trunc(date_from_key("k"), "month").alias("d")).first().d
-    return make_calendar(spark, F.lit(start_day), days)
+    start = F.trunc(date_from_key("first"), "month")
+    start_day, span = ends.select(start, F.date_diff(date_from_key("last"), start)).first()
+    return make_calendar(spark, F.lit(start_day), max(days, (span or 0) + 1))
 
 
 # First refresh of the late-dimension replay: what had landed by this time.

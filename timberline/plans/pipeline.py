@@ -133,11 +133,12 @@ def ingest_with_hints(
 ) -> str:
     """Infer the landing schema from the files, pin the hinted columns and ingest.
 
-    The stream reads the files with their own (inferred) types and converts
-    pinned columns with ``try_cast``, so a value that does not fit becomes
-    NULL instead of failing the load or dropping its row.
+    The stream reads integers as BIGINT, as files may differ in their width,
+    and all other columns with their inferred types. Pinned columns are then
+    converted with ``try_cast``, so a value that does not fit becomes NULL
+    instead of failing the load or dropping its row.
     """
-    inferred = spark.read.option("recursiveFileLookup", "true").parquet(source).schema
+    inferred = hinted_schema(spark.read.option("recursiveFileLookup", "true").parquet(source).schema, {})
     target = hinted_schema(inferred, hints)
 
     def pin(df: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Refreshed tables are written to new folders; consumers query stable view
 names that are repointed with ``CREATE OR REPLACE VIEW`` once a refresh has
-completely written its tables. The swap is a single catalog operation, so a
-reader sees either the previous refresh or the new one, never a mix or a
-half-written table. Descriptions, column comments, a quality tier and tags
-travel with each view.
+completely written its tables. Each swap is a single catalog operation, so a
+reader of one view sees the previous refresh or the new one, never a
+half-written table. Views are swapped one after another: a query over several
+of them can meet both refreshes for a moment. Descriptions, column comments, a
+quality tier and tags travel with each view.
 """
 
 from __future__ import annotations

@@ -113,12 +113,14 @@ def read_jdbc(
     return df.select(*columns) if columns else df
 
 
-def hash_predicates(column: str, parts: int, hash_sql: str = "MOD(ABS({h}), {n}) = {i}") -> list[str]:
+def hash_predicates(column: str, parts: int, hash_sql: str = "HASHTEXT({column})") -> list[str]:
     """Partition predicates over a text key by a remote hash expression.
 
-    ``hash_sql`` must use a hash the remote database defines; ``{h}`` is the
-    database's hash of ``column``. NULL keys go to the first partition.
+    ``hash_sql`` is the remote database's whole-number hash of ``{column}``;
+    the default is PostgreSQL's. Its remainder is moved out of the negative, so
+    no hash value is out of range. NULL keys go to the first partition.
     """
-    preds = [hash_sql.format(h=f"HASHTEXT({column})", n=parts, i=i) for i in range(parts)]
+    value = hash_sql.format(column=column)
+    preds = [f"MOD(MOD({value}, {parts}) + {parts}, {parts}) = {i}" for i in range(parts)]
     preds[0] = f"({preds[0]}) OR {column} IS NULL"
     return preds
