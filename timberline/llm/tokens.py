@@ -43,8 +43,16 @@ class WordLengths:
         self.cache: dict[bytes, int] = {}
 
     def measure(self, words: list[bytes]) -> list[int]:
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [len(c.ids) for c in coded]
+        """Encode words; those of ASCII letters alone are one piece and go straight to the merges."""
+        model, normalizer, lengths = self.tokenizer.model, self.tokenizer.normalizer, {}
+        for word in words:
+            if word.isalpha() and len(word) < 100:
+                text = word.decode()
+                lengths[word] = len(model.tokenize(normalizer.normalize_str(text) if normalizer else text))
+        rest = [w for w in words if w not in lengths]
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        lengths.update(zip(rest, (len(c.ids) for c in coded)))
+        return [lengths[w] for w in words]
 
     def count(self, text: bytes) -> int:
         words = text.split()
@@ -60,6 +68,18 @@ class WordLengths:
         return sum(n for n in lengths if n is not None) + sum(map(self.cache.__getitem__, rare))
 
 
+_LOADED: dict[tuple[int, int], WordLengths] = {}
+
+
+def loaded(definition: str, words: bytes, lengths: np.ndarray) -> WordLengths:
+    """The worker process's word lengths for this table, with their warm cache."""
+    key = hash(definition), hash(words)
+    if key not in _LOADED:
+        _LOADED.clear()
+        _LOADED[key] = WordLengths(definition, dict(zip(words.split(), lengths.tolist())))
+    return _LOADED[key]
+
+
 def frequent_words(docs: DataFrame, text: str = "text", size: int = TABLE_WORDS) -> DataFrame:
     """The ``size`` words with the highest counts over all texts, as ``word`` and ``n``.
 
@@ -99,8 +119,7 @@ def count_tokens(docs: DataFrame, definition: str, text: str = "text", table_siz
     kept = [c for c in docs.columns if c not in (text, "n_bytes", "n_tokens")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition, words, lengths = shared.value
-        counter = WordLengths(definition, dict(zip(words.split(), lengths.tolist())))
+        counter = loaded(*shared.value)
         for batch, data, bounds in text_slices(batches, text):
             whole, at = data.tobytes(), bounds.tolist()
             counts = [counter.count(whole[a:b]) for a, b in zip(at, at[1:])]
