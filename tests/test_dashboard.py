@@ -24,6 +24,7 @@ CASES = [
     (d.lead_time_box, d.LEAD_TIME_BOX_SQL),
     (d.dimension_values, d.DIMENSION_VALUES_SQL),
     (d.daily_sales_summary, d.DAILY_SALES_SUMMARY_SQL),
+    (d.assistant_usage, d.ASSISTANT_USAGE_SQL),
 ]
 
 

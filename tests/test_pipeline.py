@@ -204,3 +204,11 @@ def test_stream_merge_resumes_from_checkpoint(spark, sf0001, tmp_path):
     expected = apply_changes(None, lines, ["order_line_id"], "landed_at")
     assert 0 < partial <= merged.count()
     assert sorted(rows_of(merged)) == sorted(rows_of(expected))
+
+
+def test_tiles_from_the_published_star(spark, sf0001):
+    from timberline.plans.dashboard import SALES_TILES_SQL
+
+    refresh = p.run_refresh(spark, sf0001)
+    assert_matches_sql(p.reports_from_gold(spark, sf0001, refresh), SALES_TILES_SQL, sf0001)
+    assert p.publish_views(spark, sf0001, refresh).count() == len(refresh.views)

@@ -1,6 +1,6 @@
 """Physical plans: broadcasts, pushed filters, pruned columns, no Python evaluation."""
 
-from timberline.plans import analyses, dashboard, forecast, layers
+from timberline.plans import analyses, dashboard, forecast, layers, pricing
 from timberline.plans.sales import SalesData
 
 
@@ -68,3 +68,41 @@ def test_order_lines_are_read_once(spark, sf001):
     for job in SINGLE_SCAN_JOBS:
         plan = plan_of(job(spark, sf001))
         assert plan.count("order_lines.parquet") == 1, job.__name__
+
+
+PRODUCT_REPORTS = [
+    analyses.family_scorecard,
+    analyses.mix_adjusted_margin,
+    analyses.mill_yield,
+    analyses.margin_bridge,
+    dashboard.sales_by_family,
+    dashboard.metrics_by_year_channel_grade,
+    dashboard.metrics_by_mill_family,
+    dashboard.sliced_metrics,
+    dashboard.facet_counts,
+    dashboard.metric_query_any_grain,
+    dashboard.dimension_values,
+    pricing.realised_vs_list,
+]
+
+
+def test_lines_are_summed_before_they_meet_products(spark, sf001):
+    """Without broadcasts, the product join is a merge join; sums lie below it."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in PRODUCT_REPORTS:
+            plan = plan_of(job(spark, sf001))
+            below = plan[plan.rindex("SortMergeJoin") :]
+            assert "partial_sum" in below or "partial_count" in below, job.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_date_bounds_reach_the_plant_scans(spark, sf001):
+    for job, bound in (
+        (analyses.inventory_turns, "GreaterThanOrEqual(date_key,20240701)"),
+        (analyses.mill_yield_change, "GreaterThanOrEqual(date_key,20250401)"),
+        (analyses.stock_on_hand_as_of, "LessThanOrEqual(date_key,20250630)"),
+    ):
+        assert bound in plan_of(job(spark, sf001)), job.__name__

@@ -32,17 +32,19 @@ def match_price_list(
     return keyed.join(per_sku, keyed["sku_key"] == per_sku["__sku"], "left").drop("__sku")
 
 
-def realised_vs_list(matched: DataFrame, by: list[str]) -> DataFrame:
+def realised_vs_list(totals: DataFrame, by: list[str]) -> DataFrame:
     """Revenue, units, mean list price and realised discount per group.
 
-    Revenue and units count every line; the mean list price only matched
-    lines. Discount ``(L - revenue / units) / L`` is NULL when units are 0 or
+    ``totals`` holds sums over lines that share a list price. Revenue and units
+    count every line; the mean list price only matched lines. Discount ``(L - revenue / units) / L`` is NULL when units are 0 or
     no line matched, and 0 when ``L`` is 0.
     """
-    agg = matched.groupBy(*by).agg(
-        F.sum("net_sales").alias("realized_sales"),
-        F.sum("qty").alias("units"),
-        F.avg("list_price_usd").alias("avg_list_price"),
+    lines = F.col("order_lines")
+    matched = F.sum(F.when(F.col("list_price_usd").isNotNull(), lines))
+    agg = totals.groupBy(*by).agg(
+        F.sum("total_net_sales").alias("realized_sales"),
+        F.sum("units_sold").alias("units"),
+        (F.sum(F.col("list_price_usd") * lines) / matched).alias("avg_list_price"),
     )
     lp = F.col("avg_list_price")
     discount = (

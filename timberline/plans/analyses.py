@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timberline.functions.dates import add_months, date_from_key, month_start, trailing_window
+from timberline.functions.dates import add_months, date_from_key, key_from_date, month_start, trailing_window
 from timberline.functions.ratios import ratio_or_null, ratio_or_zero
 from timberline.operators import analyses as ops
 from timberline.operators.dashboard import rank_all
-from timberline.operators.metrics import SALES_METRICS, metric_query
+from timberline.operators.metrics import SUMMARY_METRICS, metric_query
 from timberline.operators.star import current_accounts
 from timberline.operators.stock import average_stock_value, latest_stock
 from timberline.plans.sales import (
@@ -42,11 +42,12 @@ def family_scorecard(
     gold: DataFrame | None = None,
 ) -> DataFrame:
     """Sales, units, price and margin by product family over the last ``days`` days."""
-    src = sales_data(spark, root, gold).star(product=("family",))
+    rows = sales_data(spark, root, gold).product_totals(
+        {}, ("family",), where=trailing_window("order_date", as_of, days=days)
+    )
     per_family = metric_query(
-        SALES_METRICS, src, ["product_family"],
+        SUMMARY_METRICS, rows, ["product_family"],
         ["total_net_sales", "units_sold", "average_selling_price", "gross_margin_percent"],
-        where=trailing_window("order_date", as_of, days=days),
     )
     return rank_all(
         per_family,
@@ -62,22 +63,26 @@ def mix_adjusted_margin(
     gold: DataFrame | None = None,
 ) -> DataFrame:
     """Two families' margin by region with the channel mix held at common shares."""
-    src = sales_data(spark, root, gold).star(region=True, channel=True, product=("family",))
-    rows = src.where(trailing_window("order_date", as_of, years=2)).where(
-        F.col("product_family").isin(list(families))
+    rows = sales_data(spark, root, gold).product_totals(
+        {"region_name": F.col("region_name"), "channel_name": F.col("channel_name")}, ("family",),
+        where=trailing_window("order_date", as_of, years=2), region=True, channel=True,
+    ).where(F.col("product_family").isin(list(families)))
+    return ops.mix_adjusted_margin(
+        rows, ["region_name", "product_family"], "channel_name", "total_net_sales", "total_cogs"
     )
-    return ops.mix_adjusted_margin(rows, ["region_name", "product_family"], "channel_name")
 
 
 def mill_yield(
     spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF, gold: DataFrame | None = None
 ) -> DataFrame:
     """Yield proxy per mill: standard cost of units sold over their actual cost."""
-    src = sales_data(spark, root, gold).star(mill=True, product=("base_cost",), product_join="inner")
-    rows = src.where(trailing_window("order_date", as_of, years=2))
+    rows = sales_data(spark, root, gold).product_totals(
+        {"mill_name": F.col("mill_name")}, ("base_cost",),
+        where=trailing_window("order_date", as_of, years=2), product_join="inner", mill=True,
+    )
     per_mill = rows.groupBy("mill_name").agg(
-        F.sum(F.col("base_cost") * F.col("qty")).alias("standard_cost"),
-        F.sum("cogs_total").alias("cogs_total"),
+        F.sum(F.col("base_cost") * F.col("units_sold")).alias("standard_cost"),
+        F.sum("total_cogs").alias("cogs_total"),
     )
     return per_mill.withColumn("yield_proxy", ratio_or_null("standard_cost", "cogs_total"))
 
@@ -103,9 +108,8 @@ def mill_yield_change(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS
         F.count_if(is_cur).alias("__lines1"),
     )
     output = data.landing.mill_output.where(
-        date_from_key("date_key").between(
-            F.lit(current), F.lit(end)
-        )
+        F.col("date_key").between(key_from_date(current), key_from_date(end))
+        & date_from_key("date_key").isNotNull()
     ).groupBy("mill_id").agg(F.sum("qty_produced").alias("units_produced"))
     mills = data.landing.mills.select("mill_id", "mill_name")
     out = mills.join(per_mill, "mill_id", "left").join(output, "mill_id", "left")
@@ -173,16 +177,15 @@ def margin_bridge(
     and yield effects by product family."""
     current = add_months(as_of, -12)
     prior = add_months(as_of, -24)
-    src = sales_data(spark, root, gold).star(product=("family", "base_cost"), product_join="inner")
-    rows = src.where(F.col("order_date").between(F.lit(prior), F.lit(as_of - _DAY))).select(
-        "product_family",
-        F.when(F.col("order_date") >= F.lit(current), 1).otherwise(0).alias("period"),
-        "qty",
-        "net_sales",
-        (F.col("base_cost") * F.col("qty")).alias("standard_cost"),
-        "cogs_total",
+    rows = sales_data(spark, root, gold).product_totals(
+        {"period": F.when(F.col("order_date") >= F.lit(current), 1).otherwise(0)},
+        ("family", "base_cost"),
+        where=F.col("order_date").between(F.lit(prior), F.lit(as_of - _DAY)),
+        product_join="inner",
+    ).withColumn("standard_cost", F.col("base_cost") * F.col("units_sold"))
+    return ops.margin_bridge(
+        rows, "product_family", "period", qty="units_sold", revenue="total_net_sales", cost="total_cogs"
     )
-    return ops.margin_bridge(rows, "product_family", "period")
 
 
 def inventory_turns(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:

@@ -8,11 +8,11 @@ Each job has a DuckDB twin (``*_SQL``) that states the same result in SQL.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timberline.functions.dates import trailing_window
 from timberline.operators import dashboard as ops
 from timberline.operators.metrics import (
     SALES_METRICS,
@@ -39,6 +39,30 @@ def _over(summary: DataFrame | None, lines: DataFrame):
     return SUMMARY_METRICS, summary
 
 
+def _view_totals(
+    data: SalesData,
+    summary: DataFrame | None,
+    as_of: dt.date,
+    by: Mapping[str, Column],
+    product: tuple[str, ...],
+    **lookups: bool,
+) -> DataFrame:
+    """Rows of the view's window for ``SUMMARY_METRICS``: the daily summary when
+    given, else totals per ``by`` and product."""
+    window = SALES_METRICS.view_filter(as_of)
+    if summary is not None:
+        return summary.where(window)
+    return data.product_totals(by, product, where=window, **lookups)
+
+
+def _period(unit: str) -> dict[str, Column]:
+    return {"order_date": F.trunc("order_date", unit)}
+
+
+def _columns(*names: str) -> dict[str, Column]:
+    return {name: F.col(name) for name in names}
+
+
 def kpi_summary(
     spark: SparkSession,
     root: str,
@@ -88,9 +112,8 @@ def sales_by_family(
     summary: DataFrame | None = None,
 ) -> DataFrame:
     """Product mix: net sales per product family over the two-year window."""
-    src = sales_data(spark, root, gold).star(product=("family",))
-    view, src = _over(summary, src)
-    return metric_query(view, src, ["product_family"], ["total_net_sales"], as_of=as_of)
+    rows = _view_totals(sales_data(spark, root, gold), summary, as_of, {}, ("family",))
+    return metric_query(SUMMARY_METRICS, rows, ["product_family"], ["total_net_sales"])
 
 
 def on_time_by_region(
@@ -148,12 +171,12 @@ def metrics_by_year_channel_grade(
     summary: DataFrame | None = None,
 ) -> DataFrame:
     """Net sales, units, price and margin by order year, channel and grade."""
-    src = sales_data(spark, root, gold).star(channel=True, product=("grade",))
-    view, src = _over(summary, src)
+    by = _period("year") | _columns("channel_name")
+    rows = _view_totals(sales_data(spark, root, gold), summary, as_of, by, ("grade",), channel=True)
     return metric_query(
-        view, src, ["order_year", "channel", "grade"],
+        SUMMARY_METRICS, rows, ["order_year", "channel", "grade"],
         ["total_net_sales", "units_sold", "average_selling_price", "gross_margin_percent"],
-        as_of=as_of, aliases={"order_year": "year", **_NAMES},
+        aliases={"order_year": "year", **_NAMES},
     )
 
 
@@ -165,12 +188,12 @@ def metrics_by_mill_family(
     summary: DataFrame | None = None,
 ) -> DataFrame:
     """Net sales, cost, margin and on-time rate by mill and product family."""
-    src = sales_data(spark, root, gold).star(mill=True, product=("family",))
-    view, src = _over(summary, src)
+    by = _columns("mill_name")
+    rows = _view_totals(sales_data(spark, root, gold), summary, as_of, by, ("family",), mill=True)
     return metric_query(
-        view, src, ["mill", "product_family"],
+        SUMMARY_METRICS, rows, ["mill", "product_family"],
         ["total_net_sales", "total_cogs", "gross_margin_percent", "on_time_delivery_percent"],
-        as_of=as_of, aliases=_NAMES,
+        aliases=_NAMES,
     )
 
 
@@ -185,16 +208,18 @@ def sliced_metrics(
     summary: DataFrame | None = None,
 ) -> DataFrame:
     """Measures by channel with month, region and family selections applied together."""
-    src = sales_data(spark, root, gold).star(region=True, channel=True, product=("family",))
-    view, src = _over(summary, src)
+    by = _period("month") | _columns("region_name", "channel_name")
+    rows = _view_totals(
+        sales_data(spark, root, gold), summary, as_of, by, ("family",), region=True, channel=True
+    )
     where = (
         (F.trunc("order_date", "month") == F.lit(month))
         & ops.selection_filter({"region_name": region_name, "product_family": product_family})
     )
     return metric_query(
-        view, src, ["channel"],
+        SUMMARY_METRICS, rows, ["channel"],
         ["total_net_sales", "units_sold", "gross_margin_percent"],
-        where=where, as_of=as_of, aliases=_NAMES,
+        where=where, aliases=_NAMES,
     )
 
 
@@ -208,13 +233,13 @@ def facet_counts(
     summary: DataFrame | None = None,
 ) -> DataFrame:
     """Region filter values with counts of lines matching the other selections."""
-    src = sales_data(spark, root, gold).star(region=True, product=("family",))
-    src, weight = (src, None) if summary is None else (summary, "order_lines")
-    view = src.where(SALES_METRICS.view_filter(as_of)).withColumn(
-        "order_month", F.trunc("order_date", "month")
-    )
+    by = _period("month") | _columns("region_name")
+    rows = _view_totals(sales_data(spark, root, gold), summary, as_of, by, ("family",), region=True)
     return ops.facet_counts(
-        view, "region_name", {"product_family": product_family, "order_month": month}, weight=weight
+        rows.withColumn("order_month", F.trunc("order_date", "month")),
+        "region_name",
+        {"product_family": product_family, "order_month": month},
+        weight="order_lines",
     )
 
 
@@ -227,11 +252,11 @@ def metric_query_any_grain(
 ) -> DataFrame:
     """Every measure by quarter and product family for the Direct channel, with
     the per-quarter subtotals and the grand total from the same pass."""
-    src = sales_data(spark, root, gold).star(channel=True, product=("family",))
-    view, src = _over(summary, src)
+    by = _period("quarter") | _columns("channel_name")
+    rows = _view_totals(sales_data(spark, root, gold), summary, as_of, by, ("family",), channel=True)
     return metric_query(
-        view, src, ["order_quarter", "product_family"], SALES_METRICS.measures,
-        where=F.col("channel_name") == F.lit("Direct"), as_of=as_of,
+        SUMMARY_METRICS, rows, ["order_quarter", "product_family"], SALES_METRICS.measures,
+        where=F.col("channel_name") == F.lit("Direct"),
         aliases={"order_quarter": "quarter"}, rollup=True,
     )
 
@@ -336,12 +361,52 @@ def dimension_values(
     summary: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct values and line counts of the allow-listed attributes."""
-    src = sales_data(spark, root, gold).star(
-        region=True, channel=True, mill=True, product=("family", "grade")
+    rows = _view_totals(
+        sales_data(spark, root, gold), summary, as_of,
+        _columns("region_name", "channel_name", "mill_name"), ("family", "grade"),
+        region=True, channel=True, mill=True,
     )
-    src, weight = (src, None) if summary is None else (summary, "order_lines")
-    view = src.where(trailing_window("order_date", as_of, years=2))
-    return ops.dimension_values(view, ALLOWED_ATTRIBUTES, weight=weight)
+    return ops.dimension_values(rows, ALLOWED_ATTRIBUTES, weight="order_lines")
+
+
+def assistant_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per week and user, the spaces, questions and ratings the assistant logged.
+
+    Weeks start on Monday (UTC). Events without a user form one group. Repeated
+    log rows count as events of their own, because the clock is coarse.
+    """
+    actions = {
+        "createSpace": "spaces_created", "updateSpace": "spaces_updated",
+        "askQuestion": "questions_asked", "rateAnswer": "answers_rated",
+    }
+    log = SalesData(spark, root).landing.audit_log
+    events = log.where((F.col("service_name") == "assistant") & F.col("action_name").isin(list(actions)))
+    return events.groupBy(
+        F.date_trunc("week", "event_time").cast("date").alias("week"),
+        F.col("user_identity.user_id").alias("user_id"),
+        F.col("user_identity.email").alias("email"),
+    ).agg(*[F.count_if(F.col("action_name") == action).alias(name) for action, name in actions.items()])
+
+
+def sales_tiles(spark: SparkSession, root: str, gold: DataFrame, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Every sales tile from the refreshed star ``gold``, as ``tile``, ``label`` and ``value``.
+
+    ``as_of`` is the star's refresh time. Headline numbers have no label.
+    """
+    numbers = kpi_summary(spark, root, as_of, gold=gold)
+    pairs = ", ".join(f"'{name}', CAST({name} AS DOUBLE)" for name in numbers.columns)
+    tiles = numbers.selectExpr(f"stack({len(numbers.columns)}, {pairs}) AS (tile, value)").select(
+        "tile", F.lit(None).cast("string").alias("label"), "value"
+    )
+    labelled = {
+        "net_sales_by_month": (sales_by_month(spark, root, as_of, gold=gold), F.date_format("month", "yyyy-MM")),
+        "net_sales_by_mill": (sales_by_mill(spark, root, gold=gold), F.col("mill_name")),
+        "net_sales_by_family": (sales_by_family(spark, root, as_of, gold=gold), F.col("product_family")),
+        "on_time_by_region": (on_time_by_region(spark, root, as_of, gold=gold), F.col("region_name")),
+    }
+    for tile, (rows, label) in labelled.items():
+        tiles = tiles.union(rows.select(F.lit(tile), label, F.col(rows.columns[-1])))
+    return tiles
 
 
 # --- DuckDB twins -----------------------------------------------------------
@@ -501,3 +566,28 @@ SELECT order_date, region_name, channel_name, mill_name, product_family, grade,
        count(*) AS order_lines
 FROM gold_sales GROUP BY ALL
 """
+
+ASSISTANT_USAGE_SQL = """
+SELECT CAST(date_trunc('week', event_time) AS DATE) AS week, user_identity.user_id AS user_id,
+       user_identity.email AS email,
+       count(*) FILTER (action_name = 'createSpace') AS spaces_created,
+       count(*) FILTER (action_name = 'updateSpace') AS spaces_updated,
+       count(*) FILTER (action_name = 'askQuestion') AS questions_asked,
+       count(*) FILTER (action_name = 'rateAnswer') AS answers_rated
+FROM audit_log
+WHERE service_name = 'assistant' AND action_name IN ('createSpace', 'updateSpace', 'askQuestion', 'rateAnswer')
+GROUP BY 1, 2, 3
+"""
+
+SALES_TILES_SQL = _VIEW + f""", numbers AS ({KPI_SUMMARY_SQL[len(_VIEW):]})
+SELECT 'total_net_sales' AS tile, NULL AS label, total_net_sales AS value FROM numbers
+UNION ALL SELECT 'units_sold', NULL, units_sold FROM numbers
+UNION ALL SELECT 'average_selling_price', NULL, average_selling_price FROM numbers
+UNION ALL SELECT 'gross_margin_percent', NULL, gross_margin_percent FROM numbers
+UNION ALL SELECT 'on_time_delivery_percent', NULL, on_time_delivery_percent FROM numbers
+UNION ALL SELECT 'net_sales_by_month', strftime(order_date, '%Y-%m'), sum(net_sales) FROM v GROUP BY 2
+UNION ALL SELECT 'net_sales_by_mill', mill_name, sum(net_sales) FROM gold_sales GROUP BY 2
+UNION ALL SELECT 'net_sales_by_family', product_family, sum(net_sales) FROM v GROUP BY 2
+UNION ALL SELECT 'on_time_by_region', region_name,
+       sum(CASE WHEN on_time_flag = 1 THEN 1 ELSE 0 END) / count(*) FROM v GROUP BY 2
+"""

@@ -31,6 +31,7 @@ from timberline.operators.quality import (
     expectation_counts,
     report_from_observation,
 )
+from timberline.plans.dashboard import sales_tiles
 from timberline.plans.sales import GOLD_SALES_SQL, SalesData
 from timberline.schemas import (
     DIMENSION_SETS,
@@ -387,9 +388,22 @@ def refresh_layers(spark: SparkSession, root: str, suffix: str = ".parquet") ->
     return row_counts(spark, {t: refresh.paths[t] for t in REFRESHED_TABLES})
 
 
-def publish_views(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh, publish the stable names and list them with their row counts."""
-    refresh = run_refresh(spark, root)
+def reports_from_gold(spark: SparkSession, root: str, refresh: Refresh | None = None) -> DataFrame:
+    """All sales tiles of the dashboard, read from the published sales star.
+
+    Refreshes the layers first unless a finished ``refresh`` is given.
+    """
+    refresh = refresh or run_refresh(spark, root)
+    star_name = next(name for name in refresh.views if name.endswith(".fact_sales"))
+    return sales_tiles(spark, root, spark.table(star_name))
+
+
+def publish_views(spark: SparkSession, root: str, refresh: Refresh | None = None) -> DataFrame:
+    """List the published names with their row counts.
+
+    Refreshes the layers first unless a finished ``refresh`` is given.
+    """
+    refresh = refresh or run_refresh(spark, root)
     frames = [
         spark.table(v).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(v).alias("view_name"), "row_count"
@@ -402,10 +416,13 @@ def publish_views(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def annotate_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh and publish, then list each published name's description, quality
-    tier, tags and column comments as stored in the catalog."""
-    refresh = run_refresh(spark, root)
+def annotate_tables(spark: SparkSession, root: str, refresh: Refresh | None = None) -> DataFrame:
+    """List each published name's description, quality tier, tags and column
+    comments as stored in the catalog.
+
+    Refreshes the layers first unless a finished ``refresh`` is given.
+    """
+    refresh = refresh or run_refresh(spark, root)
     return annotations(spark, refresh.views)
 
 

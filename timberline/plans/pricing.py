@@ -8,6 +8,7 @@ jobs take it from the landing root, where an extract of the same table lands.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timberline.operators import pricing as ops
 from timberline.plans.sales import CURRENT_LINES_SQL, SalesData
@@ -49,8 +50,10 @@ def realised_vs_list(spark: SparkSession, root: str, prices: DataFrame | None =
     """Revenue, mean list price and realised discount per region and family."""
     data = SalesData(spark, root)
     prices = data.landing.price_list if prices is None else prices
-    lines = data.star(order_date=False, region=True, product=("family",))
-    return ops.realised_vs_list(ops.match_price_list(lines, prices), ["region_name", "product_family"])
+    totals = data.product_totals(
+        {"region_name": F.col("region_name")}, ("family",), order_date=False, region=True
+    )
+    return ops.realised_vs_list(ops.match_price_list(totals, prices), ["region_name", "product_family"])
 
 
 # --- DuckDB twins -----------------------------------------------------------

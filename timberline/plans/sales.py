@@ -8,12 +8,15 @@ unused lookups. ``SalesData`` names the pieces once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timberline.operators import star
 from timberline.operators.dedupe import as_landed_before
+from timberline.operators.metrics import SALES_METRICS
 from timberline.sources.landing import Landing
 
 # Reporting date of the landed history: orders run to 2025-06-30, so the
@@ -78,6 +81,33 @@ class SalesData:
             df = star.with_product(df, self.products, product, how=product_join)
         return star.with_line_economics(df)
 
+    def product_totals(
+        self,
+        by: Mapping[str, Column],
+        product: tuple[str, ...],
+        *,
+        where: Column | None = None,
+        product_join: str = "left",
+        **lookups: bool,
+    ) -> DataFrame:
+        """The metric view's sums per ``by`` and product, with attributes of the product.
+
+        Lines are summed before they meet the product table, so a popular
+        product reaches that join as a few rows. ``where`` filters the lines;
+        ``lookups`` names the other dimensions ``by`` needs, as in ``star``.
+        """
+        lines = self.star(**lookups)
+        lines = lines if where is None else lines.where(where)
+        names = {c: "product_family" if c == "family" else c for c in product}
+        carried = [name for name in names.values() if name in lines.columns]
+        totals = lines.groupBy(
+            *[column.alias(name) for name, column in by.items()], "product_id", *carried
+        ).agg(*[total().alias(name) for name, total in SALES_METRICS.atomic.items()])
+        missing = tuple(c for c, name in names.items() if name not in carried)
+        if not missing and product_join == "left":
+            return totals
+        return star.with_product(totals, self.products, missing, how=product_join)
+
     @cached_property
     def gold_sales(self) -> DataFrame:
         land = self.landing
