@@ -3,7 +3,9 @@ from itertools import combinations
 
 import numpy as np
 
-from timberline.llm.near_duplicates import duplicate_classes, sketch
+from pyspark.sql import functions as F
+
+from timberline.llm.near_duplicates import duplicate_classes, few_differences, sketch, sketches
 
 
 def test_sketches_estimate_weighted_similarity():
@@ -35,5 +37,22 @@ def test_classes_match_all_pairs(docs):
     assert dict(map(tuple, duplicate_classes(docs(texts, extra="x")).collect())) == dict(enumerate(label))
 
 
+def test_parity_bits_keep_every_link(docs):
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(1500)]
+    texts, sets = [], []
+    for edits in range(0, 60, 2):
+        words = base.copy()
+        for place in rng.sample(range(1500), edits):
+            words[place] = f"new{rng.random()}".replace(".", "")
+        texts.append(" ".join(words))
+        sets.append({tuple(words[i : i + 5]) for i in range(1496)})
+    table = sketches(docs(texts).withColumn("text_id", F.col("doc_id")))
+    pairs = table.alias("a").join(table.alias("b"), F.col("a.doc_id") < F.col("b.doc_id")).where(few_differences(0.8))
+    kept = set(map(tuple, pairs.select("a.doc_id", "b.doc_id").collect()))
+    links = {(a, b) for a, b in combinations(range(30), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert links and links <= kept and len(kept) < 30 * 29 // 2
+
+
 def test_no_texts(docs):
     assert duplicate_classes(docs([])).count() == 0

@@ -13,7 +13,9 @@
    groups of copies cost one or two comparisons a text. Distances obey the
    triangle inequality: pairs whose similarities to the pivot differ by more
    than a link allows need no check, nor do pairs whose sketches disagree in far
-   more registers than those of a link would.
+   more registers than those of a link would. Parity bits of the shingle hashes
+   settle most of the others: they differ in at most as many places as the sets
+   do, so too many differing bits prove that a pair is no link.
 
 A link always rests on the exact Jaccard similarity of the shingle sets.
 """
@@ -37,6 +39,7 @@ SHINGLE_WORDS = 5
 BANDS = 48
 BAND_REGISTERS = 8
 SIMILARITY = 0.8
+PARITY_BITS = 1024
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,13 +85,18 @@ def sketch(text: np.ndarray, keys: np.ndarray, weights: np.ndarray, n_texts: int
 def sketches(docs: DataFrame, bands: int = BANDS, rows: int = BAND_REGISTERS) -> DataFrame:
     """``copy_of`` (hash of the word sequence) and ``buckets`` (one key a band) of every text.
 
-    ``low`` and ``high`` hold the two lowest bits of all registers. A shingle
-    weighs ``1 + ln(count)``: repeats count, but do not drown the rest. The
-    first two columns are null for texts without a word.
+    ``low`` and ``high`` hold the two lowest bits of all registers, ``parity``
+    whether an odd number of shingles fell on each of ``PARITY_BITS`` places,
+    and ``n_shingles`` their number. A shingle weighs ``1 + ln(count)``: repeats
+    count, but do not drown the rest. The first two columns are null for texts
+    without a word.
     """
 
-    def bits(winners: np.ndarray, place: int) -> pa.Array:
-        plane = (winners.reshape(len(winners), -1) >> np.uint64(place) & np.uint64(1)).astype(np.uint8)
+    def register_bits(winners: np.ndarray, place: int) -> pa.Array:
+        return packed_bits(winners.reshape(len(winners), -1) >> np.uint64(place) & np.uint64(1))
+
+    def packed_bits(plane: np.ndarray) -> pa.Array:
+        plane = plane.astype(np.uint8)
         packed = np.packbits(np.pad(plane, ((0, 0), (0, -plane.shape[1] % 64))), axis=1).view(np.int64)
         return pa.ListArray.from_arrays(
             pa.array(np.arange(len(packed) + 1) * packed.shape[1], pa.int32()), pa.array(packed.reshape(-1))
@@ -105,6 +113,7 @@ def sketches(docs: DataFrame, bands: int = BANDS, rows: int = BAND_REGISTERS) ->
             place = (np.arange(len(words)) - np.repeat(at[:-1], np.diff(at))).astype(np.uint64)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words + mix(place + GOLDEN)), dtype=np.uint64)])
             order = mix(sums[at[1:]] - sums[at[:-1]])
+            places = text * PARITY_BITS + (keys % np.uint64(PARITY_BITS)).astype(np.int64)
             lists = pa.ListArray.from_arrays(
                 pa.array(np.arange(n + 1) * bands, pa.int32()), pa.array(buckets.reshape(-1).view(np.int64))
             )
@@ -114,14 +123,20 @@ def sketches(docs: DataFrame, bands: int = BANDS, rows: int = BAND_REGISTERS) ->
                     batch.column("text_id"),
                     pa.array(order.view(np.int64), mask=~filled),
                     pc.if_else(pa.array(filled), lists, None),
-                    bits(winners, 0),
-                    bits(winners, 1),
+                    register_bits(winners, 0),
+                    register_bits(winners, 1),
+                    packed_bits(np.bincount(places, minlength=n * PARITY_BITS).reshape(n, PARITY_BITS) & 1),
+                    pa.array(np.bincount(text, minlength=n)),
                 ],
-                ["doc_id", "text_id", "copy_of", "buckets", "low", "high"],
+                ["doc_id", "text_id", "copy_of", "buckets", "low", "high", "parity", "n_shingles"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, text_id long, copy_of long, buckets array<long>, low array<long>, high array<long>")
+    return docs.mapInArrow(
+        run,
+        f"doc_id {kind}, text_id long, copy_of long, buckets array<long>, low array<long>, high array<long>, "
+        "parity array<long>, n_shingles long",
+    )
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -155,6 +170,17 @@ def may_link(threshold: float, registers: int = BANDS * BAND_REGISTERS) -> Colum
     return sum(differing[1:], differing[0]) <= most
 
 
+def few_differences(threshold: float) -> Column:
+    """Whether the parity bits of ``a`` and ``b`` leave room for a link; true for every link.
+
+    Shingles that both texts have cancel out, so each differing bit stands for
+    at least one shingle that only one of them has.
+    """
+    differing = [F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_BITS // 64)]
+    most = (F.col("a.n_shingles") + F.col("b.n_shingles")) * ((1 - threshold) / (1 + threshold))
+    return sum(differing[1:], differing[0]) <= most + 1e-6
+
+
 def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Exact Jaccard similarity of each pair (``a``, ``b``)."""
     left = sets.select(F.col("text_id").alias("a"), F.col("shingles").alias("left"))
@@ -217,7 +243,7 @@ def duplicate_classes(docs: DataFrame, folder: str | None = None, threshold: flo
         "bucket", "text_id", "similarity", part
     )
     mixed = parted.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    details = sketched.select("text_id", "buckets", "low", "high").dropDuplicates(["text_id"])
+    details = sketched.select("text_id", "buckets", "low", "high", "parity", "n_shingles").dropDuplicates(["text_id"])
     open_texts = stored(
         "open", parted.join(mixed.select("bucket"), "bucket", "left_semi").join(details, "text_id")
     )
@@ -225,7 +251,7 @@ def duplicate_classes(docs: DataFrame, folder: str | None = None, threshold: flo
     first_met = F.array_min(F.array_intersect("a.buckets", "b.buckets")) == F.col("a.bucket")
     reachable = F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - threshold + 1e-9
     unlinked = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.part") < F.col("b.part"))
-    rest = a.join(b, unlinked & reachable & may_link(threshold) & first_met)
+    rest = a.join(b, unlinked & reachable & few_differences(threshold) & may_link(threshold) & first_met)
     checked = similarities(rest.select(F.col("a.text_id").alias("a"), F.col("b.text_id").alias("b")), sets)
     more = stored("more", checked.where(F.col("similarity") >= threshold).select("a", "b"))
     classes = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), f"{folder}/second")
