@@ -148,7 +148,9 @@ def fit(features: np.ndarray, labels: np.ndarray, rounds: int = 400, decay: floa
 def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Scorer:
     """Label all texts by their votes, and fit the scorer on about ``sample_texts`` of them.
 
-    The sample is chosen by a hash of the text. Without any text, every text scores 0.5.
+    The sample is chosen by a hash of the text. Copies share a hash, so each
+    text is taken once; otherwise one group of copies could fill the driver.
+    Without any text, every text scores 0.5.
     """
 
     def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +183,7 @@ def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Scorer:
     good = dict(zip(keys, label_model(cast_votes, np.array([row.n for row in patterns], float))))
 
     step = max(1, sum(row.n for row in patterns) // sample_texts)
-    chosen = docs.select("text").where(F.xxhash64("text") % step == 0)
+    chosen = docs.select("text").where(F.xxhash64("text") % step == 0).distinct()
     rows = chosen.mapInArrow(sample, "votes binary, shapes binary, steps array<int>").collect()
     features = np.zeros((len(rows), HASHED + len(HEURISTICS) * STEPS), np.float32)
     for i, row in enumerate(rows):
