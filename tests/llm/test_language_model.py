@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from timberline.llm import language_model
 from timberline.llm.language_model import score_texts
 
 TEXTS = ["the cat sat on the mat", "the cat sat on the hat", "The\tCAT ran", None, "", "é É the", "the cat sat on a log", "xyz"] * 3
@@ -24,5 +25,19 @@ def test_baseline_is_exact_and_the_model_learns_pairs(docs):
     assert rows[6].score > rows[6].base_score
 
 
+def test_rare_words_and_pairs_count_in_a_large_corpus(docs, monkeypatch):
+    texts = ["a b"] * 40 + ["x y a", "y x y z", "x y", "z a unseen x"]
+    monkeypatch.setattr(language_model, "CAPACITY", 10)  # only what is seen 13 times is frequent
+    rows = {r.doc_id: r.score for r in score_texts(docs(texts), F.col("doc_id") >= 42).collect()}
+    tokens = [[None, *t.split(), None] for t in texts]
+    words = Counter(w for text in tokens[:42] for w in text[1:])
+    pairs = Counter(p for text in tokens[:42] for p in zip(text, text[1:]))
+    scale = sum(words.values()) + 0.1 * (len(words) + 1)
+    for i in range(40, 44):
+        steps = zip(tokens[i], tokens[i][1:])
+        exact = sum(math.log10((pairs[a, b] + 50 * (words[b] + 0.1) / scale) / (words[a] + 50)) for a, b in steps)
+        assert math.isclose(rows[i], exact, rel_tol=1e-9)
+
+
 def test_no_texts(docs):
     assert score_texts(docs([]), F.lit(False)).count() == 0

@@ -1,20 +1,24 @@
 """Log-probabilities of whole texts under a model learned from the training part.
 
-The model is a log-frequency Bloom filter of fixed size. A word or word pair
+Every word and word pair of the training texts counts, however rare it is and
+however large the corpus. Frequent ones are broadcast in tables of fixed size:
+at most ``CAPACITY`` items can each hold ``1 / CAPACITY`` of all tokens. Words
+are there with their exact counts, pairs in a log-frequency Bloom filter. A pair
 seen ``c`` times is stored as ``1 + log2(c / least)`` entries, one a level; the
 number of levels found by probing upwards gives its count back to within a
-factor of two. ``least`` follows from the corpus size: at most ``capacity``
-items can each hold ``1 / capacity`` of all tokens, so the filter never fills
-up, however large the corpus is. A pair is at most as frequent as its words,
-so only pairs of two frequent words need counting.
-
-Beside the model score there is a unigram baseline with exact counts. Frequent
-words get theirs from a broadcast table with the same size bound; the others
-are joined to the stored counts, where no key can be hot because all are rare.
+factor of two.
+
+All other words and pairs are joined to the stored counts, where no key can be
+hot because all are rare. The log-probability of a token is a sum of one term for
+its word, one for the word before and one for the pair, which is 0 for unseen
+pairs, so each term can be added as soon as its count is known.
+
+Beside the model score there is a unigram baseline with exact counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,8 +32,7 @@ from pyspark.sql import types as T
 from timberline.llm.texts import WHITE_SPACE, mix, text_slices, word_hashes
 from timberline.session import run_dir
 
-WORD_CAPACITY = 8_000_000
-PAIR_CAPACITY = 2_000_000
+CAPACITY = 2_000_000
 SEGMENTS = 64
 SEGMENT_BITS = 22
 PROBES = 4
@@ -71,45 +74,52 @@ def levels_found(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def count_hashes(docs: DataFrame, pick) -> DataFrame:
-    """Counts of the 64-bit keys that ``pick(data, bounds)`` finds in all texts.
+    """``key``, ``n`` and ``word`` of the 64-bit keys in all texts.
 
+    ``pick(data, bounds)`` returns the keys and the word that each belongs to.
     Tasks add up their own counts first and hand out one row per key.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [], []
+        keys, counts, owners = [], [], []
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            flat, n = np.concatenate(keys), np.concatenate(counts)
+        def merged() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            flat = np.concatenate(keys)
             order = np.argsort(flat)
-            flat, n = flat[order], n[order]
+            flat = flat[order]
             first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
-            return flat[first], np.add.reduceat(n, first)
+            return flat[first], np.add.reduceat(np.concatenate(counts)[order], first), np.concatenate(owners)[order[first]]
 
         def rows() -> Iterator[pa.RecordBatch]:
-            flat, n = merged()
+            flat, n, words = merged()
             for a in range(0, len(flat), 1 << 18):
                 part = slice(a, a + (1 << 18))
-                yield pa.RecordBatch.from_arrays([pa.array(flat[part].view(np.int64)), pa.array(n[part])], ["key", "n"])
+                columns = [pa.array(flat[part].view(np.int64)), pa.array(n[part]), pa.array(words[part].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "n", "word"])
 
         for _, data, bounds in text_slices(batches):
-            found = np.sort(pick(data, bounds))
+            found, words = pick(data, bounds)
             if not len(found):
                 continue
+            order = np.argsort(found)
+            found = found[order]
             first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
             keys.append(found[first])
             counts.append(np.diff(np.append(first, len(found))))
+            owners.append(words[order[first]])
             if sum(map(len, keys)) > FLUSH_KEYS:
-                flat, n = merged()
-                keys[:], counts[:] = [flat], [n]
+                flat, n, words = merged()
+                keys[:], counts[:], owners[:] = [flat], [n], [words]
                 if len(flat) > FLUSH_KEYS // 2:
                     yield from rows()
                     keys.clear()
                     counts.clear()
+                    owners.clear()
         if keys:
             yield from rows()
 
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = docs.select("text").mapInArrow(run, "key long, n long, word long")
+    return counted.groupBy("key").agg(F.sum("n").alias("n"), F.min("word").alias("word"))
 
 
 @dataclass
@@ -121,29 +131,27 @@ class Model:
     counts: np.ndarray  # their exact counts
     total: int  # training tokens
     distinct: int
-    least_word: float
-    least_pair: float
-    rare_mean: float  # mean count of the words the filter leaves out
+    least: float  # count from which words and pairs are frequent
+
+    @property
+    def scale(self) -> float:
+        return self.total + 0.1 * (self.distinct + 1)
 
     def exact(self, hashes: np.ndarray) -> np.ndarray:
         """Counts of frequent words, 0 for all others."""
         return lookup(self.frequent, self.counts, hashes)
 
-    def log10(self, hashes: np.ndarray) -> np.ndarray:
-        """Log-probability of every token after the one before it."""
-        unique, back = np.unique(hashes, return_inverse=True)
-        level = levels_found(self.bits, unique)[back]
-        seen = np.where(level > 0, self.least_word * LEVEL_MEAN * 2.0 ** (level - 1), self.rare_mean)
-        alone = (seen + 0.1) / (self.total + 0.1 * (self.distinct + 1))
-        before = np.concatenate([[self._count_of(END)], seen[:-1]])
+    def log10(self, hashes: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of every token after the one before it, and which pairs are not frequent.
+
+        ``seen`` holds the exact counts of frequent words; what is not frequent counts as unseen.
+        """
+        before = np.concatenate([self.exact(np.array([END], np.uint64)), seen[:-1]])
         level = levels_found(self.bits, pairs(hashes))
-        both = np.where(level > 0, self.least_pair * LEVEL_MEAN * 2.0 ** (level - 1), 0.0)
+        both = np.where(level > 0, self.least * LEVEL_MEAN * 2.0 ** (level - 1), 0.0)
         both = np.minimum(both, np.minimum(seen, before))
-        return np.log10((both + CONTEXT_WEIGHT * alone) / (before + CONTEXT_WEIGHT))
-
-    def _count_of(self, key: np.uint64) -> float:
-        level = int(levels_found(self.bits, np.array([key], np.uint64))[0])
-        return self.least_word * LEVEL_MEAN * 2.0 ** (level - 1) if level else self.rare_mean
+        alone = (seen + 0.1) / self.scale
+        return np.log10((both + CONTEXT_WEIGHT * alone) / (before + CONTEXT_WEIGHT)), both == 0
 
 
 def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -174,35 +182,58 @@ def filter_bits(entries: DataFrame) -> np.ndarray:
 
 
 def train(docs: DataFrame, folder: str) -> tuple[Model, DataFrame]:
-    """Learn from all texts of ``docs``; also return the exact counts of all words (``key``, ``n``)."""
+    """Learn from all texts of ``docs``; also return what each rare word and pair adds to a text's scores.
+
+    The second result has ``key``, ``known`` (1 for words, 0 for pairs), ``base``
+    and ``gain``, relative to an unseen word or pair.
+    """
     spark = docs.sparkSession
-    count_hashes(docs, lambda data, bounds: tokens(data, bounds)[0]).write.parquet(f"{folder}/words")
+
+    def all_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes, _ = tokens(data, bounds)
+        return hashes, hashes
+
+    def all_pairs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes, _ = tokens(data, bounds)
+        return pairs(hashes), hashes
+
+    count_hashes(docs, all_words).select("key", "n").write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least_word, least_pair = max(1.0, total / WORD_CAPACITY), max(1.0, total / PAIR_CAPACITY)
-    rare = words.where(F.col("n") < least_word).agg(F.sum("n"), F.count("*")).first()
+    least = max(1.0, total / CAPACITY)
 
-    # At most PAIR_CAPACITY words can be this frequent.
-    table = words.where(F.col("n") >= least_pair).toPandas()
+    # The end token stands before every text, so its count is always at hand.
+    table = words.where((F.col("n") >= least) | (F.col("key") == int(END.view(np.int64)))).toPandas()
     keys = table["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     frequent, counts = keys[order], table["n"].to_numpy(np.int64)[order]
-    shared = spark.sparkContext.broadcast(frequent)
-
-    def frequent_pairs(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        hashes, _ = tokens(data, bounds)
-        known = lookup(shared.value, np.ones(len(shared.value), np.int64), hashes) > 0
-        return pairs(hashes)[known & np.concatenate([[True], known[:-1]])]
-
-    def levels(counted: DataFrame, least: float) -> DataFrame:
-        kept = counted.where(F.col("n") >= least)
-        return kept.select("key", (F.floor(F.log2(F.col("n") / least)) + 1).cast("int").alias("levels"))
-
-    entries = levels(words, least_word).union(levels(count_hashes(docs, frequent_pairs), least_pair))
-    model = Model(
-        filter_bits(entries), frequent, counts, total, distinct, least_word, least_pair, (rare[0] or 0) / (rare[1] + 1)
+    shared = spark.sparkContext.broadcast((frequent, counts))
+
+    count_hashes(docs, all_pairs).write.parquet(f"{folder}/pairs")
+    counted = spark.read.parquet(f"{folder}/pairs")
+    levels = (F.floor(F.log2(F.col("n") / least)) + 1).cast("int").alias("levels")
+    bits = filter_bits(counted.where(F.col("n") >= least).select("key", levels))
+    model = Model(bits, frequent, counts, total, distinct, least)
+
+    def with_word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column("word").to_numpy(zero_copy_only=False).view(np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lookup(*shared.value, hashes))], [*batch.schema.names, "n_word"])
+
+    rare_words, rare_pairs = words.where(F.col("n") < least), counted.where(F.col("n") < least)
+    rare_pairs = rare_pairs.mapInArrow(with_word_counts, "key long, n long, word long, n_word long")
+    n_words = rare_words.select(F.col("key").alias("word"), F.col("n").alias("n_word"))
+    of_rare = rare_pairs.where("n_word = 0").drop("n_word").join(n_words, "word")
+    n, weight = F.col("n"), CONTEXT_WEIGHT
+    word_terms = rare_words.select(
+        "key",
+        F.lit(1).alias("known"),
+        (F.log10(n + 0.1) + 1).alias("base"),
+        (F.log10(n + 0.1) + 1 - F.log10(n / weight + 1)).alias("gain"),
     )
-    return model, words
+    pair_gain = F.log10(1 + n * model.scale / (weight * (F.col("n_word") + 0.1)))
+    pair_terms = rare_pairs.where("n_word > 0").unionByName(of_rare).select("key", F.lit(0), F.lit(0.0), pair_gain)
+    return model, word_terms.union(pair_terms)
 
 
 def score_texts(docs: DataFrame, held_out: Column, folder: str | None = None) -> DataFrame:
@@ -217,16 +248,21 @@ def score_texts(docs: DataFrame, held_out: Column, folder: str | None = None) ->
     spark = docs.sparkSession
     folder = folder or run_dir(spark, "language-model")
     marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model, words = train(marked.where(~F.col("held_out")), folder)
+    model, terms = train(marked.where(~F.col("held_out")), folder)
     shared = spark.sparkContext.broadcast(model)
 
+    def lists(keys: np.ndarray, chosen: np.ndarray, at: np.ndarray) -> pa.Array:
+        ends = np.concatenate([[0], np.cumsum(chosen)])[at]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[chosen].view(np.int64)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch, data, bounds in text_slices(batches):
             hashes, at = tokens(data, bounds)
             counts = model.exact(hashes)
             known = counts > 0
-            rare = np.concatenate([[0], np.cumsum(~known)])[at]
+            score, rare_pair = model.log10(hashes, counts)
+            rare_pair &= model.least > 1  # otherwise the filter holds every pair
             base = np.where(known, np.log10(counts + 0.1), 0.0)
             columns = [
                 batch.column("doc_id"),
@@ -234,26 +270,26 @@ def score_texts(docs: DataFrame, held_out: Column, folder: str | None = None) ->
                 pa.array(np.diff(at)),
                 pa.array(np.add.reduceat(known.astype(np.int64), at[:-1])),
                 pa.array(np.add.reduceat(base, at[:-1])),
-                pa.array(np.add.reduceat(model.log10(hashes), at[:-1])),
-                pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~known].view(np.int64))),
+                pa.array(np.add.reduceat(score, at[:-1])),
+                lists(hashes, ~known, at),
+                lists(pairs(hashes), rare_pair, at),
             ]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     schema = T.StructType([docs.schema["doc_id"]]).add("held_out", "boolean").add("n_tokens", "long")
-    schema = schema.add("n_frequent", "long").add("frequent_score", "double").add("score", "double")
-    schema = schema.add("rare", T.ArrayType(T.LongType()))
+    schema = schema.add("n_frequent", "long").add("frequent_score", "double").add("frequent_model", "double")
+    schema = schema.add("rare_words", T.ArrayType(T.LongType())).add("rare_pairs", T.ArrayType(T.LongType()))
     scored = marked.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
     scored.write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
 
-    found = scored.select("row", F.explode("rare").alias("key")).join(words, "key")
+    found = scored.select("row", F.explode(F.concat("rare_words", "rare_pairs")).alias("key")).join(terms, "key")
     rest = found.groupBy("row").agg(
-        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 0.1)).alias("rare_score")
+        F.sum("known").alias("n_rare"), F.sum("base").alias("rare_score"), F.sum("gain").alias("rare_gain")
     )
     n_rare = F.coalesce("n_rare", F.lit(0))
-    unknown = F.col("n_tokens") - F.col("n_frequent") - n_rare
-    scale = F.log10(F.lit(model.total + 0.1 * (model.distinct + 1)))
-    base = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0)) - unknown - F.col("n_tokens") * scale
+    unseen = F.col("n_tokens") - F.col("n_frequent")  # as if all rare words were; the joined terms correct it
+    base = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0)) - unseen - F.col("n_tokens") * math.log10(model.scale)
     return scored.join(rest, "row", "left").select(
         "doc_id",
         "held_out",
@@ -261,7 +297,7 @@ def score_texts(docs: DataFrame, held_out: Column, folder: str | None = None) ->
         (F.col("n_frequent") + n_rare).alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (F.col("frequent_model") + F.coalesce("rare_gain", F.lit(0.0))).alias("score"),
     )
 
 
