@@ -22,3 +22,18 @@ def test_every_offset_of_a_passage_is_found(spark, docs):
     passage = benchmark.first().text
     table = docs([f"{'pad ' * n}{passage} end" for n in range(12)])
     assert find_benchmarks(table, benchmark).count() == 12
+
+
+def test_new_values_may_have_another_number_of_words(spark, docs):
+    item = (
+        "Maria walks 7 miles along the quiet river every morning and then 950 steps back "
+        "to the old house where her brother paints 4 wooden doors before lunch."
+    )
+    short = "A farmer sold 12 baskets of ripe apples at the market on the hill."
+    benchmark = spark.createDataFrame([(1, item), (2, short)], "item_id long, text string")
+    changed = item.replace("7", "7.5").replace("950", "1,200").replace("Maria", "Anna Lena Berg")
+    longer = item.replace("quiet river", "quiet little river").replace("old house", "old red house")
+    texts = [f"{'pad ' * n}{text} end" for n in range(5) for text in (changed, longer)]
+    texts += [f"{'pad ' * n}{short.replace('ripe', new)} end" for n in range(5) for new in ("green", "very ripe")]
+    found = {(r.doc_id, r.item_id) for r in find_benchmarks(docs(texts), benchmark).collect()}
+    assert found == {(n, 1 if n < 10 else 2) for n in range(20)}
