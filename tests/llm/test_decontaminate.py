@@ -37,3 +37,11 @@ def test_new_values_may_have_another_number_of_words(spark, docs):
     texts += [f"{'pad ' * n}{short.replace('ripe', new)} end" for n in range(5) for new in ("green", "very ripe")]
     found = {(r.doc_id, r.item_id) for r in find_benchmarks(docs(texts), benchmark).collect()}
     assert found == {(n, 1 if n < 10 else 2) for n in range(20)}
+
+
+def test_short_items_are_found_at_every_offset(spark, docs):
+    words = "one two three four five six seven eight".split()
+    benchmark = spark.createDataFrame([(n, " ".join(words[:n])) for n in range(5, 9)], "item_id long, text string")
+    table = docs([f"{'pad ' * n}{' '.join(words)} end" for n in range(5)])
+    found = {(r.doc_id, r.item_id) for r in find_benchmarks(table, benchmark).collect()}
+    assert found == {(n, item) for n in range(5) for item in range(5, 9)}

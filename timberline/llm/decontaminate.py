@@ -6,8 +6,9 @@ are cut into consecutive blocks of five words and joined on that hash: wherever
 a passage starts, one in five of its windows lies on a block, so nine shared
 words are enough to meet, at a fifth of the rows that all windows would give.
 
-Items of 14 to 18 words have only two or three blocks, too few to spare the one
-that a changed word breaks. They are compared with all windows of the documents.
+Two kinds of items are compared with all windows of the documents instead: those of
+fewer than nine words, which may hold no whole block, and those of 14 to 18 words,
+whose two or three blocks are too few to spare the one that a changed word breaks.
 
 Blocks that match the same item at about the same distance belong to one passage:
 a word more or less shifts what follows. It counts if enough blocks match and its
@@ -89,7 +90,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 def every_window(n_words: Column) -> Column:
     """Whether an item of this length is compared with all windows of the documents."""
-    return n_words.between(14, 18)
+    return (n_words < 2 * WINDOW - 1) | n_words.between(14, 18)
 
 
 def filled_slots() -> Column:
