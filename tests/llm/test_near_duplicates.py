@@ -37,6 +37,15 @@ def test_classes_match_all_pairs(docs):
     assert dict(map(tuple, duplicate_classes(docs(texts, extra="x")).collect())) == dict(enumerate(label))
 
 
+def test_a_repeated_passage_does_not_hide_a_link(docs):
+    texts = []
+    for pair in range(12):
+        base = " ".join(f"w{pair}x{i}" for i in range(200))
+        passage = " ".join(f"p{pair}x{i}" for i in range(39))
+        texts += [base, f"{base} {' '.join([passage] * 30)}"]
+    assert dict(map(tuple, duplicate_classes(docs(texts)).collect())) == {i: i - i % 2 for i in range(24)}
+
+
 def test_parity_bits_keep_every_link(docs):
     rng = random.Random(3)
     base = [f"w{i}" for i in range(1500)]

@@ -6,6 +6,8 @@
    random register, and a register keeps its earliest shingle. A text is done
    as soon as no later arrival can change a register. Two sketches agree in a
    register with the probability Jaccard similarity of the weighted shingles.
+   All weights are 1, as links rest on the sets: a passage that one text repeats
+   must not keep it from meeting the other.
 3. Texts that agree in all registers of a band share a bucket.
 4. Within a bucket, texts are first compared with one pivot, then with the text
    closest to it. Linked texts form components, and only texts of different
@@ -87,8 +89,7 @@ def sketches(docs: DataFrame, bands: int = BANDS, rows: int = BAND_REGISTERS) ->
 
     ``low`` and ``high`` hold the two lowest bits of all registers, ``parity``
     whether an odd number of shingles fell on each of ``PARITY_BITS`` places,
-    and ``n_shingles`` their number. A shingle weighs ``1 + ln(count)``: repeats
-    count, but do not drown the rest. The first two columns are null for texts
+    and ``n_shingles`` their number. The first two columns are null for texts
     without a word.
     """
 
@@ -104,9 +105,9 @@ def sketches(docs: DataFrame, bands: int = BANDS, rows: int = BAND_REGISTERS) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in text_slices(batches):
-            text, keys, counts, words, at = shingles(data, bounds)
+            text, keys, _, words, at = shingles(data, bounds)
             n, filled = len(bounds) - 1, np.diff(at) > 0
-            winners = sketch(text, keys, 1 + np.log(counts), n, bands * rows).reshape(n, bands, rows)
+            winners = sketch(text, keys, np.ones(len(keys)), n, bands * rows).reshape(n, bands, rows)
             buckets = np.broadcast_to(np.arange(bands, dtype=np.uint64), (n, bands))
             for row in range(rows):
                 buckets = mix(buckets * np.uint64(3) + winners[:, :, row])
