@@ -31,11 +31,11 @@ COORDINATE_FROM = 0.7
 SLACK = 1e-9
 
 
-def usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """``id`` and ``v`` of the rows with an id and only finite, non-null components."""
+def usable(vectors: DataFrame, vec_id: str, vector: str, *others: str) -> DataFrame:
+    """``id``, ``v`` and ``others`` of the rows with an id and only finite, non-null components."""
     finite = F.forall(vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     return vectors.where(F.col(vec_id).isNotNull() & F.col(vector).isNotNull() & finite).select(
-        F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("v")
+        F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("v"), *others
     )
 
 
