@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from timberline.llm import bpe
 from timberline.llm.bpe import ByteBpe, decode_ids, encode_texts, tokenizer_file
 from timberline.llm.sequences import located, read_documents, write_sequences
 from timberline.llm.texts import utf8
@@ -26,7 +27,8 @@ def byte_file():
 
 
 def library_ids(definition, texts):
-    return [Tokenizer.from_str(definition).encode(t or "", add_special_tokens=False).ids for t in texts]
+    tokenizer = Tokenizer.from_str(definition)
+    return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def test_random_texts_encode_as_in_the_library(byte_file):
@@ -36,6 +38,19 @@ def test_random_texts_encode_as_in_the_library(byte_file):
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == library_ids(byte_file, texts)
 
 
+def test_repeated_and_evicted_fragments_keep_their_ids(byte_file, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHE_BITS", 4)
+    monkeypatch.setattr(bpe, "CACHE_IDS", 64)
+    monkeypatch.setattr(bpe, "BLOCK_FRAGMENTS", 7)
+    words = ["a", "a\0", "a\0\0", "antidisestablishmentarianism", "exactly23bytesinthisone", "\x07", "seven7\x07", "eight888", "é" * 12]
+    letters = random.Random(9)
+    texts = [" ".join(letters.choices(words, k=30)) for _ in range(40)]
+    encoder = ByteBpe(byte_file)
+    for _ in range(2):
+        ids, at = encoder.encode(*utf8(pa.array(texts)))
+        assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == library_ids(byte_file, texts)
+
+
 def test_round_trip_keeps_other_columns(docs, byte_file):
     table = docs(ODD, extra="kept").withColumnRenamed("extra", "ids")
     rows = decode_ids(encode_texts(table, byte_file), byte_file).orderBy("doc_id").collect()

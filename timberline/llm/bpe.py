@@ -4,7 +4,9 @@ A merge joins two neighbouring pieces into one vocabulary token, so a pair of
 bytes that occurs inside no token can never be merged across. Each such pair
 is a certain cut: the fragments between cuts are encoded on their own, looked
 up in a cache per worker process, and their ids are put back together. No text
-is ever encoded as one long string.
+is ever encoded as one long string. The cache is a table of fixed size in which
+a new fragment takes the place of an older one; whole columns of fragments are
+looked up at once.
 
 A cut must also leave the split pattern that runs before the merges unchanged:
 
@@ -21,6 +23,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +32,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from timberline.llm.texts import text_slices
+from timberline.llm.texts import mix, text_slices
 
-CACHE_FRAGMENTS = 300_000
+CACHE_BITS = 19
+CACHE_BYTES = 23  # longer fragments are encoded each time
+CACHE_IDS = 8 << 20
 BLOCK_FRAGMENTS = 1 << 18
 DECODE_ROWS = 512
-NO_BYTE = 0xFF  # occurs in no UTF-8 text
 SPACES = [9, 10, 11, 12, 13, 28, 29, 30, 31, 32]
 # First bytes of the characters beyond ASCII that count as white space.
 SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,6 +61,37 @@ def byte_alphabet() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+class FragmentCache:
+    """Ids of recent fragments of up to ``CACHE_BYTES`` bytes, compared byte by byte.
+
+    A fragment is held as three 64-bit numbers: its bytes, zeros, and its size in
+    the last byte. It has one place in the table; the latest fragment there stays.
+    """
+
+    def __init__(self):
+        self.table = np.zeros((3, 1 << CACHE_BITS), np.uint64)
+        self.start = np.zeros(1 << CACHE_BITS, np.int64)
+        self.count = np.zeros(1 << CACHE_BITS, np.int64)
+        self.ids = np.zeros(CACHE_IDS, np.int32)
+        self.used = 0
+
+    @staticmethod
+    def keys(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and place of each fragment; ``data`` goes on for 24 bytes after the last start."""
+        windows = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+        keys = np.stack([windows[starts + 8 * i] & LOW_BYTES[np.clip(sizes - 8 * i, 0, 8)] for i in range(3)])
+        keys[2] = (keys[2] & LOW_BYTES[7]) | (np.minimum(sizes, 255).astype(np.uint64) << np.uint64(56))
+        spread = mix(keys[0] ^ (keys[1] * np.uint64(0x9E3779B97F4A7C15)) ^ (keys[2] * np.uint64(0xC2B2AE3D27D4EB4F)))
+        return keys, (spread >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
+
+    def reserve(self, size: int) -> None:
+        """Make room for ``size`` more ids; a full store starts anew."""
+        if self.used + size > len(self.ids):
+            self.table[:] = 0
+            self.used = 0
+            self.ids = np.zeros(max(CACHE_IDS, size), np.int32)
+
+
 class ByteBpe:
     """Encoder and decoder of one byte-level BPE vocabulary, with its fragment cache."""
 
@@ -72,7 +108,7 @@ class ByteBpe:
         for token, i in self.tokenizer.get_vocab().items():
             self.tokens[i] = added[i].encode() if i in added else bytes(to_byte[c] for c in token)
         self.cuts = self._cut_table([t for i, t in enumerate(self.tokens) if i not in added])
-        self.cache: dict[bytes, bytes] = {}
+        self.cache = FragmentCache()
 
     @staticmethod
     def _cut_table(tokens: list[bytes]) -> np.ndarray:
@@ -102,39 +138,59 @@ class ByteBpe:
         at = np.sort(np.concatenate([at, bounds]))
         return at[np.concatenate([[True], at[1:] != at[:-1]])]
 
-    def _encode_new(self, fragments: list[bytes]) -> None:
-        if len(self.cache) + len(fragments) > CACHE_FRAGMENTS:
-            self.cache.clear()
-        model, rest = self.tokenizer.model, []
-        for fragment in fragments:
+    def _encode_new(self, fragments: list[bytes]) -> list[list[int]]:
+        model, coded, rest = self.tokenizer.model, [], []
+        for i, fragment in enumerate(fragments):
             word = fragment[1:] if fragment[:1] == b" " else fragment
             if word.isalpha() and len(word) < 100:  # one piece for the split pattern
-                ids = [t.id for t in model.tokenize(fragment.decode().translate(self.letters))]
-                self.cache[fragment] = np.array(ids, np.int32).tobytes()
+                coded.append([t.id for t in model.tokenize(fragment.decode().translate(self.letters))])
             else:
-                rest.append(fragment)
-        for fragment, coded in zip(
-            rest, self.tokenizer.encode_batch_fast([f.decode() for f in rest], add_special_tokens=False)
-        ):
-            self.cache[fragment] = np.array(coded.ids, np.int32).tobytes()
+                coded.append([])
+                rest.append(i)
+        texts = [fragments[i].decode() for i in rest]
+        for i, found in zip(rest, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            coded[i] = found.ids
+        return coded
+
+    def _encode_block(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the fragments between ``cuts``, and how many each has."""
+        cache, starts, sizes = self.cache, cuts[:-1], np.diff(cuts)
+        cache.reserve(int(cuts[-1] - cuts[0]))  # a byte gives one id at most
+        keys, place = cache.keys(data, starts, sizes)
+        hit = (cache.table[0][place] == keys[0]) & (cache.table[1][place] == keys[1]) & (cache.table[2][place] == keys[2])
+        missed = np.flatnonzero(~hit | (sizes > CACHE_BYTES))
+        start, count = cache.start[place], cache.count[place]
+        if len(missed):
+            block = data[cuts[0] : cuts[-1]].tobytes()
+            number: dict[bytes, int] = {}
+            ends = (starts[missed] + sizes[missed] - cuts[0]).tolist()
+            which = [number.setdefault(block[a:b], len(number)) for a, b in zip((starts[missed] - cuts[0]).tolist(), ends)]
+            coded = self._encode_new(list(number))
+            lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+            at = np.cumsum(lengths) - lengths + cache.used
+            size = int(lengths.sum())
+            cache.ids[cache.used : cache.used + size] = np.fromiter(chain.from_iterable(coded), np.int32, size)
+            cache.used += size
+            start[missed], count[missed] = at[which], lengths[which]
+            kept = missed[sizes[missed] <= CACHE_BYTES]
+            kept = kept[np.unique(place[kept], return_index=True)[1]]
+            cache.table[:, place[kept]] = keys[:, kept]
+            cache.start[place[kept]], cache.count[place[kept]] = start[kept], count[kept]
+        first = np.cumsum(count) - count
+        return cache.ids[np.repeat(start - first, count) + np.arange(int(count.sum()))], count
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts back to back, and the offsets between the texts."""
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
         cuts = self.boundaries(data, bounds)
-        ids, ends = [], [np.zeros(1, np.int64)]
+        padded = np.concatenate([data, np.zeros(24, np.uint8)])
+        ids, counts = [], [np.zeros(1, np.int64)]
         for first in range(0, len(cuts) - 1, BLOCK_FRAGMENTS):
-            block = cuts[first : first + BLOCK_FRAGMENTS + 1]
-            part = np.insert(data[block[0] : block[-1]], block[1:-1] - block[0], NO_BYTE)
-            fragments = part.tobytes().split(bytes([NO_BYTE]))
-            known = list(map(self.cache.get, fragments))
-            if None in known:
-                self._encode_new(list({f for f, ids_ in zip(fragments, known) if ids_ is None}))
-                known = [k if k is not None else self.cache[f] for f, k in zip(fragments, known)]
-            ids.append(np.frombuffer(b"".join(known), np.int32))
-            ends.append(np.fromiter(map(len, known), np.int64, len(known)) // 4)
-        ends = np.cumsum(np.concatenate(ends))
+            part, count = self._encode_block(padded, cuts[first : first + BLOCK_FRAGMENTS + 1])
+            ids.append(part)
+            counts.append(count)
+        ends = np.cumsum(np.concatenate(counts))
         return np.concatenate(ids), ends[np.searchsorted(cuts, bounds)]
 
     def decode(self, ids: list[int]) -> str:
