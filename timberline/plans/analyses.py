@@ -94,18 +94,19 @@ def mill_yield_change(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS
     current = add_months(_quarter_start(as_of), -3)
     prior = add_months(current, -3)
     end = add_months(current, 3) - _DAY
-    lines = data.star(product=("base_cost",), product_join="inner").where(
-        F.col("order_date").between(F.lit(prior), F.lit(end))
+    is_cur = F.col("current")
+    rows = data.product_totals(
+        {"mill_id": F.col("mill_id"), "current": F.col("order_date") >= F.lit(current)}, ("base_cost",),
+        where=F.col("order_date").between(F.lit(prior), F.lit(end)), product_join="inner",
     )
-    is_cur = F.col("order_date") >= F.lit(current)
-    std = F.col("base_cost") * F.col("qty")
-    per_mill = lines.groupBy("mill_id").agg(
+    std = F.col("base_cost") * F.col("units_sold")
+    per_mill = rows.groupBy("mill_id").agg(
         F.sum(F.when(~is_cur, std)).alias("__s0"),
-        F.sum(F.when(~is_cur, F.col("cogs_total"))).alias("__c0"),
+        F.sum(F.when(~is_cur, F.col("total_cogs"))).alias("__c0"),
         F.sum(F.when(is_cur, std)).alias("__s1"),
-        F.sum(F.when(is_cur, F.col("cogs_total"))).alias("__c1"),
-        F.sum(F.when(is_cur, F.col("net_sales"))).alias("__n1"),
-        F.count_if(is_cur).alias("__lines1"),
+        F.sum(F.when(is_cur, F.col("total_cogs"))).alias("__c1"),
+        F.sum(F.when(is_cur, F.col("total_net_sales"))).alias("__n1"),
+        F.sum(F.when(is_cur, F.col("order_lines"))).alias("__lines1"),
     )
     output = data.landing.mill_output.where(
         F.col("date_key").between(key_from_date(current), key_from_date(end))
