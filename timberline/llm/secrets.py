@@ -30,9 +30,10 @@ PATTERNS = {
 HINTS = {"assign": r"(?i)(?:passw|secret|token|api_?key)", "access": "AKIA", "hex": "[0-9a-f]{24}"}
 RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-IDENTIFIER = r"[A-Za-z0-9+/_=-]{6,}"
+IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,19}(?![A-Za-z0-9+/_=-])"  # too short to be a candidate
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 SAMPLE_TEXTS = 2_000
+RUN_MATCHES = 64
 LEAST_RATIO = 0.5  # mean log-likelihood ratio of a character pair, in nats
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
@@ -40,7 +41,8 @@ SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 def matches(text: Column, kind: str, pattern: str, hint: str, group: int, least: int, rank: int) -> Column:
     """Leftmost matches of ``pattern`` as spans in code points; short secrets are dropped afterwards.
 
-    The lengths of what lies between the matches give their positions.
+    The lengths of what lies between the matches give their positions. They are
+    added up in runs, so that no array grows with the number of matches in a text.
     """
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -57,7 +59,18 @@ def matches(text: Column, kind: str, pattern: str, hint: str, group: int, least:
         kept = F.when(F.length(part["secret"]) >= least, F.array_append(done["spans"], span)).otherwise(done["spans"])
         return F.struct(end.alias("end"), kept.alias("spans"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("end"), none.alias("spans")), add, lambda done: done["spans"])
+    def run_of(all_parts: Column, first: Column) -> Column:
+        before = F.slice(all_parts, 1, first)
+        at = F.aggregate(before, F.lit(0), lambda sum_, part: sum_ + part["gap"] + F.length(part["whole"]))
+        held = F.slice(all_parts, first + 1, RUN_MATCHES)
+        return F.aggregate(held, F.struct(at.alias("end"), none.alias("spans")), add, lambda done: done["spans"])
+
+    def spans(all_parts: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.size(all_parts), F.lit(RUN_MATCHES))
+        return F.flatten(F.transform(firsts, lambda first: run_of(all_parts, first)))
+
+    # As the member of an array, the list of parts is computed once for all runs.
+    found = F.transform(F.array(parts), spans)[0]
     return F.when(text.rlike(hint), found).otherwise(none)
 
 
@@ -93,16 +106,15 @@ def log_ratios(secrets: Counter[str], ordinary: Counter[str]) -> list[float]:
     return [left[pair] - right[pair] for pair in left]
 
 
-def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> list[float] | None:
-    """Log-likelihood ratios of character pairs, or None where no text holds a known secret.
+def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> list[float]:
+    """Log-likelihood ratios of character pairs.
 
     Secrets come from all texts, each distinct string once. Identifiers come
-    from about ``sample_texts`` texts, chosen by a hash of the text.
+    from about ``sample_texts`` texts, chosen by a hash of the text. Where no text
+    holds a known secret, all characters are equally likely in a secret.
     """
     known = docs.select(F.explode(pattern_spans(F.coalesce("text", F.lit("")))).alias("span")).select("span.value")
     secrets = pair_counts(known.distinct())
-    if not secrets:
-        return None
     step = max(1, docs.count() // sample_texts)
     sample = docs.where(F.xxhash64("text") % step == 0)
     words = sample.select(F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))).alias("value"))
@@ -141,8 +153,6 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFram
     ratios = ratios or train(docs)
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumn("known", pattern_spans(text))
-    if ratios is None:
-        return found.withColumn("spans", F.col("known"))
     return found.withColumn("spans", F.array_sort(F.concat("known", random_spans(text, F.col("known"), ratios))))
 
 
