@@ -45,3 +45,11 @@ def test_short_items_are_found_at_every_offset(spark, docs):
     table = docs([f"{'pad ' * n}{' '.join(words)} end" for n in range(5)])
     found = {(r.doc_id, r.item_id) for r in find_benchmarks(table, benchmark).collect()}
     assert found == {(n, item) for n in range(5) for item in range(5, 9)}
+
+
+def test_lists_of_numbers_match_only_their_copies(spark, docs):
+    numbers = [[(7 * i * i + 13 * n) % 997 for i in range(12)] for n in range(4)]
+    items = [(n, "Sort these values: " + ", ".join(map(str, row))) for n, row in enumerate(numbers[:2])]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [" ".join(str((31 * i) % 1009) for i in range(200)), f"So it says. {items[1][1]} and more", ", ".join(map(str, numbers[3]))]
+    assert [(r.doc_id, r.item_id, r.verbatim) for r in find_benchmarks(docs(texts), benchmark).collect()] == [(1, 1, True)]

@@ -64,6 +64,15 @@ def template(words: Column) -> Column:
     return F.regexp_replace(slots, rf"(?<!\S)(?:{UNITS.replace(' ', '|')})(?!\S)", "<unit>")
 
 
+def window_key(typed: Column, words: Column) -> Column:
+    """Hash by which windows meet: of the template, or of the words themselves if all are slots.
+
+    A row of slots alone would match every list of numbers.
+    """
+    only_slots = typed.startswith("<") & ~typed.rlike(r"(?<!\S)[^<\s]")
+    return F.when(only_slots, F.xxhash64(words)).otherwise(F.xxhash64(typed))
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """All windows of every item: ``item_id``, ``step``, ``needed``, ``item_at``, ``item_words`` and ``key``.
 
@@ -84,7 +93,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         F.least(blocks, half).alias("needed"),
         "item_at",
         window.alias("item_words"),
-        F.xxhash64(template(window)).alias("key"),
+        window_key(template(window), window).alias("key"),
     )
 
 
@@ -145,7 +154,7 @@ def find_benchmarks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     typed, plain = (F.regexp_extract_all(x, F.lit(BLOCKS[step]), F.lit(1)) for x in (template(F.col("words")), F.col("words")))
     blocks = marked.select("doc_id", F.posexplode(F.arrays_zip(typed.alias("typed"), plain.alias("words"))))
     keyed = blocks.select(
-        "doc_id", (F.col("pos") * step).alias("doc_at"), F.col("col.words").alias("doc_words"), F.xxhash64("col.typed").alias("key")
+        "doc_id", (F.col("pos") * step).alias("doc_at"), F.col("col.words").alias("doc_words"), window_key(F.col("col.typed"), F.col("col.words")).alias("key")
     )
     met = keyed.join(windows, "key")
     parts = met.where(F.col("doc_at") % F.col("step") == 0).groupBy(
