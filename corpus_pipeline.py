@@ -20,7 +20,8 @@ from timberline.session import run_dir
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return score_quality(docs).where(F.col("quality") >= LEAST_SCORE).select(docs.columns)
+    whole = docs.select("text", F.struct(docs.columns).alias("row"))  # may hold a column named like the score
+    return score_quality(whole).where(F.col("quality") >= LEAST_SCORE).select("row.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
