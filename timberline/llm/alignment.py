@@ -30,7 +30,7 @@ from timberline.llm.texts import text_slices, utf8
 from timberline.session import run_dir
 
 EMPTY, SPACE = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
-BLOCK_PRODUCTS = 1 << 22
+BLOCK_PRODUCTS = 1 << 20
 FREQUENT_PAIRS = 1 << 20
 ALIGNMENT = (
     "n_a long, n_b long, n_groups long, n_links long, n_group_links long, "

@@ -10,8 +10,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
-SLICE_ROWS = 4096
+SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1024
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
