@@ -12,16 +12,22 @@ from timberline.session import run_dir
 from timberline.sources.landing import Landing
 
 
-def upsert_accounts(spark: SparkSession, root: str, buckets: int = 256) -> DataFrame:
+BUCKET_ROWS = 1_000_000
+
+
+def upsert_accounts(spark: SparkSession, root: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Merge every account delivery into a bucketed account table, in landing order.
 
     The history is loaded first, then the newest hundredth of the deliveries is
-    merged into the stored table, which rewrites only the buckets it touches. The result is the table read back: per customer the values of
-    its most recently landed row, stored exactly as delivered.
+    merged into the stored table, which rewrites only the buckets it touches. A
+    bucket holds about ``bucket_rows`` deliveries. The result is the table read
+    back: per customer the values of its most recently landed row, stored
+    exactly as delivered.
     """
     accounts = Landing(spark, root).accounts
     table = run_dir(spark, "accounts_upserted")
-    split = accounts.agg(F.percentile_approx("landed_at", 0.99)).first()[0]
+    rows, split = accounts.agg(F.count("*"), F.percentile_approx("landed_at", 0.99)).first()
+    buckets = -(-rows // bucket_rows) or 1
     rounds = [accounts.where(F.col("landed_at") <= split), accounts.where(F.col("landed_at") > split)]
     for i, changes in enumerate(rounds):
         merge_into_table(
