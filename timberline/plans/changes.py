@@ -13,6 +13,7 @@ from timberline.sources.landing import Landing
 
 
 BUCKET_ROWS = 1_000_000
+LEAST_BUCKETS = 16
 
 
 def upsert_accounts(spark: SparkSession, root: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -20,14 +21,14 @@ def upsert_accounts(spark: SparkSession, root: str, bucket_rows: int = BUCKET_RO
 
     The history is loaded first, then the newest hundredth of the deliveries is
     merged into the stored table, which rewrites only the buckets it touches. A
-    bucket holds about ``bucket_rows`` deliveries. The result is the table read
+    bucket holds about ``bucket_rows`` deliveries, fewer in small tables. The result is the table read
     back: per customer the values of its most recently landed row, stored
     exactly as delivered.
     """
     accounts = Landing(spark, root).accounts
     table = run_dir(spark, "accounts_upserted")
     rows, split = accounts.agg(F.count("*"), F.percentile_approx("landed_at", 0.99)).first()
-    buckets = -(-rows // bucket_rows) or 1
+    buckets = max(LEAST_BUCKETS, -(-rows // bucket_rows))
     rounds = [accounts.where(F.col("landed_at") <= split), accounts.where(F.col("landed_at") > split)]
     for i, changes in enumerate(rounds):
         merge_into_table(
