@@ -149,6 +149,15 @@ def test_stream_merge_matches_batch_in_any_split(spark, sf0001, tmp_path):
     assert sorted(rows_of(again)) == sorted(rows_of(expected))
 
 
+def test_stream_merge_keeps_no_staged_copies(spark, sf0001, tmp_path):
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "progress")
+    read_landing(spark, sf0001, "order_lines").limit(300).repartition(3).write.parquet(landing)
+    stream_merge(spark, landing, ORDER_LINES, str(tmp_path / "table"), checkpoint, ["order_line_id"], "landed_at",
+                 buckets=4, max_files_per_trigger=1)
+    batches = [f"{checkpoint}_staging/batch={i}" for i in range(3)]
+    assert [spark.read.parquet(path).count() for path in batches] == [0, 0, 0]
+
+
 GOLD_READERS = [
     "kpi_summary", "sales_by_month", "sales_by_family", "on_time_by_region",
     "metrics_by_quarter_region", "metrics_by_day", "metrics_by_year_channel_grade",

@@ -17,10 +17,10 @@ import datetime as dt
 import inspect
 import sys
 
-from timberline.plans import analyses, changes, dashboard, forecast, history, layers, pipeline, pricing
+from timberline.plans import analyses, changes, dashboard, forecast, history, layers, pipeline, planning, pricing
 from timberline.session import create_session
 
-_MODULES = (analyses, changes, dashboard, forecast, history, layers, pipeline, pricing)
+_MODULES = (analyses, changes, dashboard, forecast, history, layers, pipeline, planning, pricing)
 
 
 def jobs() -> dict[str, object]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from timberline.operators.changes import BUCKET, apply_changes, change_feed_at, merge_into_table
 from timberline.session import run_dir
+from timberline.sources.folders import empty_dataset
 from timberline.sources.landing import Landing
 
 
@@ -21,9 +22,9 @@ def upsert_accounts(spark: SparkSession, root: str, bucket_rows: int = BUCKET_RO
 
     The history is loaded first, then the newest hundredth of the deliveries is
     merged into the stored table, which rewrites only the buckets it touches. A
-    bucket holds about ``bucket_rows`` deliveries, fewer in small tables. The result is the table read
-    back: per customer the values of its most recently landed row, stored
-    exactly as delivered.
+    bucket holds about ``bucket_rows`` deliveries, fewer in small tables. The
+    result is the table read back: per customer the values of its most recently
+    landed row, stored exactly as delivered.
     """
     accounts = Landing(spark, root).accounts
     table = run_dir(spark, "accounts_upserted")
@@ -35,6 +36,7 @@ def upsert_accounts(spark: SparkSession, root: str, bucket_rows: int = BUCKET_RO
             spark, table, changes, ["customer_id"], "landed_at", f"{table}_staging_{i}",
             buckets=buckets, exists=i > 0,
         )
+        empty_dataset(spark, f"{table}_staging_{i}")
     return spark.read.parquet(table).drop(BUCKET).select(
         "customer_id", "customer_name", "segment", "landed_at"
     )
