@@ -1,5 +1,7 @@
 import numpy as np
+import pytest
 
+from timberline.llm import top_products as module
 from timberline.llm.top_products import search, top_products, usable
 
 
@@ -28,8 +30,27 @@ def test_pruning_loses_nothing():
     centre = rng.normal(size=8)
     vectors = np.floor(20 * (centre + 0.3 * rng.normal(size=(5000, 8))) * rng.lognormal(size=(5000, 1)))
     ids = np.arange(5000)
-    rows, found, products = search(ids[:40], vectors[:40], ids, vectors, 5)
+    rows, found, products = search(ids[:40], vectors[:40], np.full(40, -np.inf), ids, vectors, 5)
     for q in range(40):
         scores = np.delete(vectors @ vectors[q], q)
         assert sorted(products[rows == q]) == sorted(scores)[-5:]
     assert all(vectors[i] @ vectors[q] == p for q, i, p in zip(rows, found, products))
+
+
+@pytest.mark.parametrize("spread", [0.0, 2.0])
+def test_blocks_by_length_lose_nothing(spark, monkeypatch, spread):
+    monkeypatch.setattr(module, "BLOCK_VALUES", 500)
+    monkeypatch.setattr(module, "QUERY_VALUES", 100)
+    rng = np.random.default_rng(6)
+    sizes = rng.lognormal(sigma=spread, size=(600, 1)) if spread else 1
+    vectors = dict(enumerate(np.floor(9 * rng.normal(size=(600, 6)) * sizes).tolist()))
+    vectors[14] = [0.0] * 6  # every product of this query is a tie
+    table = spark.createDataFrame([(i, v) for i, v in vectors.items()], "id long, v array<double>")
+    found = top_products(table.where("id % 7 = 0"), table, 5).collect()
+    assert {(r.query_id, r.rank, r.id, int(r.score)) for r in found} == brute({i: v for i, v in vectors.items() if i % 7 == 0}, vectors, 5)
+
+
+def test_short_vectors_are_not_sent(spark):
+    length, floor = module.F.lit(2.0), module.F.lit(9.0)
+    need = module.needed_blocks({0: 8.0, 1: 5.0, 2: 4.0, 3: 1.0}, length, floor)
+    assert spark.range(1).select(need).first()[0] == 2

@@ -1,10 +1,15 @@
 """Exact search for the highest inner products, in norm buckets.
 
-Queries and candidates are packed into blocks of bounded size, and every pair
-of blocks is one independent piece of work. Within a pair, candidates are
-grouped into buckets of falling length. With the k-th best score found so far,
-a query needs a certain cosine with a bucket's longest vector; that local
-threshold decides how the bucket is pruned for this query:
+Candidates are sorted by length over the whole table and cut into blocks. Every
+query first meets the block of the longest vectors; the k-th best product found
+there says how long a vector must be to matter at all. Queries are then sorted
+by how many blocks they still need, and only those pairs of blocks are sent and
+searched, each as an independent piece of work.
+
+Within a pair, candidates are grouped into buckets of falling length. With the
+k-th best score found so far, a query needs a certain cosine with a bucket's
+longest vector; that local threshold decides how the bucket is pruned for this
+query:
 
 * above 1, no candidate can reach it and the bucket is skipped;
 * when high, a candidate's share in the query's largest coordinate must lie in
@@ -24,8 +29,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BLOCK_QUERIES = 2048
-BLOCK_CANDIDATES = 16384
+from timberline.session import run_dir
+
+BLOCK_VALUES = 1 << 20  # components in a block of candidates, 8 MB
+QUERY_VALUES = 1 << 17
 BUCKET = 1024
 COORDINATE_FROM = 0.7
 SLACK = 1e-9
@@ -39,31 +46,42 @@ def usable(vectors: DataFrame, vec_id: str, vector: str, *others: str) -> DataFr
     )
 
 
-def blocks(rows: DataFrame, name: str, size: int, count: int) -> tuple[DataFrame, int]:
-    """Pack rows evenly into ``ceil(count / size)`` blocks, whatever their ids are."""
-    number = max(1, -(-count // size))
-    dealt = rows.withColumn(name, F.monotonically_increasing_id() % number)
-    return dealt.groupBy(name).agg(F.collect_list(F.struct("id", "v")).alias(f"{name}_rows")), number
+def write_blocks(rows: DataFrame, order: Column, number: int, path: str) -> tuple[DataFrame, dict[int, float]]:
+    """Sort ``rows`` (``id``, ``v``, ``floor``) by ``order`` and store them as about ``number`` blocks of even size.
+
+    Returns the blocks (``block``, ``rows``, ``most``), and ``most``, the highest ``order``, by block.
+    """
+    dealt = rows.withColumn("order", order).repartitionByRange(number, F.desc("order"), "id")
+    dealt = dealt.withColumn("block", F.spark_partition_id())
+    packed = dealt.groupBy("block").agg(F.collect_list(F.struct("id", "v", "floor")).alias("rows"), F.max("order").alias("most"))
+    packed.write.parquet(path)
+    stored = rows.sparkSession.read.parquet(path)
+    return stored, {row.block: row.most for row in stored.select("block", "most").collect()}
 
 
-def numbers(n: int) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
+def needed_blocks(length: dict[int, float], query_length: Column, floor: Column) -> Column:
+    """How many blocks, longest first, may hold a product of at least ``floor``."""
+    longest = F.array(*map(F.lit, sorted(length.values(), reverse=True)))
+    return F.size(F.filter(longest, lambda x: x * query_length * (1 + SLACK) + SLACK >= floor))
 
 
-def matrix(rows: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of one block; shorter vectors are padded with zeros."""
-    ids, vectors = rows.values.flatten()
+def matrix(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, vectors and floors of one block; shorter vectors are padded with zeros."""
+    ids, vectors, floors = rows.values.flatten()
     lengths = np.diff(vectors.offsets.to_numpy())
     values = vectors.flatten().to_numpy().astype(np.float64)
     full = np.zeros((len(lengths), lengths.max(initial=0)))
     full[np.arange(full.shape[1]) < lengths[:, None]] = values
-    return ids.to_numpy(), full
+    return ids.to_numpy(), full, floors.to_numpy()
 
 
 def search(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
+    query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best candidates of each query with all ties: query row, candidate id, product."""
+    """The k best candidates of each query: query row, candidate id, product.
+
+    Products below a query's ``floor``, its k-th best elsewhere, are left out.
+    """
     width = max(queries.shape[1], candidates.shape[1])
     queries = np.pad(queries, ((0, 0), (0, width - queries.shape[1])))
     candidates = np.pad(candidates, ((0, 0), (0, width - candidates.shape[1])))
@@ -73,7 +91,7 @@ def search(
     query_lengths = np.maximum(np.linalg.norm(queries, axis=1), SLACK)
     main = np.abs(queries).argmax(axis=1) if width else np.zeros(len(queries), int)
     share = queries[np.arange(len(queries)), main] / query_lengths if width else np.zeros(len(queries))
-    floor = np.full(len(queries), -np.inf)  # the k-th best product so far
+    floor = floor.copy()  # the k-th best product so far
     best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     for first in range(0, len(ids), BUCKET):
         part, part_ids, part_lengths = (x[first : first + BUCKET] for x in (candidates, ids, lengths))
@@ -122,36 +140,79 @@ def top_ranks(rows: np.ndarray, ids: np.ndarray, products: np.ndarray, k: int, f
     return order[rank < k]
 
 
-def top_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+def top_products(queries: DataFrame, candidates: DataFrame, k: int, folder: str | None = None) -> DataFrame:
     """The ``k`` candidates with the highest inner product for each query.
 
     Both tables hold ``id`` (long) and ``v`` (array of numbers). A query never
     finds its own id; equal products rank by smaller id; fewer candidates than
     ``k`` are all returned. Products are exact while they stay below 2**53 for
     whole-number components. Returns ``query_id``, ``rank`` from 1, ``id``, ``score``.
+    ``folder`` must be new and reachable from every executor.
     """
-    n_queries, n_candidates = queries.count(), candidates.count()
-    left, n_left = blocks(queries, "q", BLOCK_QUERIES, n_queries)
-    right, n_right = blocks(candidates, "c", BLOCK_CANDIDATES, n_candidates)
-    # Each cell of the grid gets one block from either side, so no key is hot.
-    pairs = left.withColumn("c", F.explode(numbers(n_right))).join(
-        right.withColumn("q", F.explode(numbers(n_left))), ["q", "c"]
-    )
+    folder = folder or run_dir(candidates.sparkSession, "top-products")
+    found_schema = "query_id long, id long, score double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left_rows, right_rows in zip(batch.column("q_rows"), batch.column("c_rows")):
-                query_ids, q = matrix(left_rows)
-                row, found, product = search(query_ids, q, *matrix(right_rows), k)
+            for left_rows, right_rows in zip(batch.column("queries"), batch.column("candidates")):
+                query_ids, vectors, floor = matrix(left_rows)
+                row, found, product = search(query_ids, vectors, floor, *matrix(right_rows)[:2], k)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(query_ids[row]), pa.array(found), pa.array(product)], ["query_id", "id", "score"]
                 )
 
-    found = pairs.select("q_rows", "c_rows").mapInArrow(run, "query_id long, id long, score double")
+    def size(rows: DataFrame) -> int:
+        count, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
+        return count * max(width, 1)
+
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda sum_, x: sum_ + x.cast("double") * x.cast("double")))
+    unknown = F.lit(float("-inf")).alias("floor")
+    query_values = size(queries)
+    right, longest = write_blocks(
+        candidates.select("id", "v", unknown), length, -(-size(candidates) // BLOCK_VALUES) or 1, f"{folder}/candidates"
+    )
+    first = min(longest, default=0)
+    left, _ = write_blocks(
+        queries.select("id", "v", unknown), F.lit(first), -(-query_values // QUERY_VALUES) or 1, f"{folder}/queries"
+    )
+    # One block has a bounded size, so it can go to every executor.
+    head = right.where(F.col("block") == first).select("block", F.col("rows").alias("candidates"))
+    met = left.select(F.col("most").alias("block"), F.col("rows").alias("queries")).join(F.broadcast(head), "block")
+    met = met.select("queries", "candidates")
+    met.mapInArrow(run, found_schema).write.parquet(f"{folder}/first")
+    found = candidates.sparkSession.read.parquet(f"{folder}/first")
+
+    if len(longest) > 1:
+        floors = found.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("n"), F.min("score").alias("kth"))
+        floor = F.when(F.col("n") >= k, F.col("kth")).otherwise(float("-inf"))
+        open_queries = queries.select("id", "v").join(floors, "id", "left").select("id", "v", floor.alias("floor"))
+        need = needed_blocks(longest, length, F.col("floor"))
+        left, needs = write_blocks(
+            open_queries.where(need > 1), need, -(-query_values // QUERY_VALUES) or 1, f"{folder}/open"
+        )
+        if needs:
+            found = found.union(block_pairs(left, needs, right, sorted(longest)).mapInArrow(run, found_schema))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
+def block_pairs(queries: DataFrame, needs: dict[int, int], candidates: DataFrame, blocks: list[int]) -> DataFrame:
+    """Each block of queries with the blocks it needs, without the first of ``blocks``.
+
+    A pair of blocks is a key of its own, so none is hot.
+    """
+    places = F.array(*map(F.lit, blocks))
+    open_blocks = F.array(*(F.struct(F.lit(q).alias("q"), F.lit(need).alias("need")) for q, need in needs.items()))
+    needing = F.filter(open_blocks, lambda x: x["need"] >= F.array_position(places, F.col("block")))
+    left = queries.select(
+        F.col("block").alias("q"), F.explode(F.slice(places, F.lit(2), F.col("most") - 1)).alias("c"), F.col("rows").alias("queries")
+    )
+    right = candidates.where(F.col("block") != blocks[0]).select(
+        F.explode(needing["q"]).alias("q"), F.col("block").alias("c"), F.col("rows").alias("candidates")
+    )
+    return left.join(right, ["q", "c"]).select("queries", "candidates")
+
+
 def nearest_vectors(spark: SparkSession, root: str, k: int = 20, every: int = 20, scale: int = 64) -> DataFrame:
     """The ``k`` best matches of every 20th vector among all others, on a whole-number grid."""
     table = usable(spark.read.parquet(f"{root}/embeddings.parquet"), "vec_id", "embedding")
