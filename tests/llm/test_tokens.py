@@ -12,7 +12,7 @@ from timberline.llm import bpe
 from timberline.llm.bpe import ByteBpe, decode_ids, encode_texts, tokenizer_file
 from timberline.llm.sequences import located, read_documents, write_sequences
 from timberline.llm.texts import utf8
-from timberline.llm.tokens import count_tokens
+from timberline.llm.tokens import WordLengths, count_tokens, frequent_words
 from timberline.session import run_dir
 
 ODD = [
@@ -69,6 +69,15 @@ def test_counts_do_not_depend_on_the_shared_table(docs, table_size):
     assert count_tokens(docs([]), words).count() == 0
 
 
+def test_long_words_are_counted_but_not_kept(docs):
+    texts = ["短い文 " + "長い段落" * 40, "w" * 65 + " " + "w" * 65 + " w"] * 3
+    definition = tokenizer_file("word_bpe_49k.json")
+    counter = WordLengths(definition, {})
+    assert [counter.count(t.encode()) for t in texts] == [len(ids) for ids in library_ids(definition, texts)]
+    assert set(counter.cache) == {"短い文".encode(), b"w"}
+    assert {bytes(r.word) for r in frequent_words(docs(texts)).collect()} == set(counter.cache)
+
+
 def test_sequence_files_hold_all_documents_in_order(spark, docs, byte_file):
     folder = run_dir(spark, "sequences")
     manifest = write_sequences(docs(ODD).repartition(3), byte_file, 2, folder, length=64)

@@ -30,6 +30,7 @@ from timberline.llm.texts import text_slices
 
 TABLE_WORDS = 50_000
 CACHE_WORDS = 400_000
+LONG_WORD = 64  # bytes; longer words, such as paragraphs written without spaces, are never kept
 
 
 class WordLengths:
@@ -59,13 +60,16 @@ class WordLengths:
         lengths = list(map(self.table.get, words))
         if None not in lengths:
             return sum(lengths)
-        rare = [w for w, n in zip(words, lengths) if n is None]
+        missing = [w for w, n in zip(words, lengths) if n is None]
+        rare = [w for w in missing if len(w) <= LONG_WORD]
+        long = [w for w in missing if len(w) > LONG_WORD] if len(rare) < len(missing) else []
         new = [w for w in set(rare) if w not in self.cache]
         if len(self.cache) + len(new) > CACHE_WORDS:
             self.cache.clear()
             new = list(set(rare))
         self.cache.update(zip(new, self.measure(new)))
-        return sum(n for n in lengths if n is not None) + sum(map(self.cache.__getitem__, rare))
+        known = sum(n for n in lengths if n is not None)
+        return known + sum(map(self.cache.__getitem__, rare)) + sum(self.measure(long))
 
 
 _LOADED: dict[tuple[int, int], WordLengths] = {}
@@ -81,7 +85,7 @@ def loaded(definition: str, words: bytes, lengths: np.ndarray) -> WordLengths:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", size: int = TABLE_WORDS) -> DataFrame:
-    """The ``size`` words with the highest counts over all texts, as ``word`` and ``n``.
+    """The ``size`` words with the highest counts over all texts, as ``word`` and ``n``; long words are left out.
 
     A task keeps the ``4 * size`` words with the most sightings whenever it
     holds twice as many, so ``n`` may fall short for words near that cut.
@@ -92,7 +96,10 @@ def frequent_words(docs: DataFrame, text: str = "text", size: int = TABLE_WORDS)
         for _, data, bounds in text_slices(batches, text):
             whole, at = data.tobytes(), bounds.tolist()
             for a, b in zip(at, at[1:]):
-                seen.update(whole[a:b].split())
+                words = whole[a:b].split()
+                if max(map(len, words), default=0) > LONG_WORD:
+                    words = [w for w in words if len(w) <= LONG_WORD]
+                seen.update(words)
             if len(seen) > 8 * size:
                 seen = Counter(dict(seen.most_common(4 * size)))
         top = seen.most_common(size)
