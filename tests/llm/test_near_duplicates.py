@@ -10,10 +10,16 @@ from timberline.llm.near_duplicates import duplicate_classes, few_differences, s
 
 def test_sketches_estimate_weighted_similarity():
     keys = np.random.default_rng(1).integers(1, 1 << 63, 300).astype(np.uint64)
-    left, right = np.arange(0, 200), np.arange(50, 250)
-    weights = np.ones(400)
-    both = sketch(np.repeat([0, 1], 200), keys[np.concatenate([left, right])], weights, 2, 2000)
-    assert abs((both[0] == both[1]).mean() - 150 / 250) < 0.05
+    held = np.random.default_rng(2).integers(0, 6, (2, 300)).astype(float)
+    held[:, :60] *= 10
+    text, place = np.nonzero(held)
+    both = sketch(text, keys[place], held[text, place], 2, 4000)
+    x, y = held
+    shared = np.flatnonzero((x > 0) & (y > 0))
+    # Probability Jaccard: the chance that the element to arrive first is the same in both texts.
+    expected = sum(1 / np.maximum(x / x[i], y / y[i]).sum() for i in shared)
+    assert abs((both[0] == both[1]).mean() - expected) < 0.04
+    assert abs(expected - len(shared) / np.count_nonzero(x + y)) > 0.1
 
 
 def test_classes_match_all_pairs(docs):
