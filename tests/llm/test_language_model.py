@@ -39,5 +39,14 @@ def test_rare_words_and_pairs_count_in_a_large_corpus(docs, monkeypatch):
         assert math.isclose(rows[i], exact, rel_tol=1e-9)
 
 
+def test_frequent_pairs_are_scored_from_rounded_counts(docs):
+    texts = ["a b"] * 100 + ["a c"] * 100 + ["held q"] * 30
+    rows = {r.doc_id: r for r in score_texts(docs(texts), F.col("doc_id") >= 200).collect()}
+    exact = math.log10((200 + 50 * 200.1 / 600.4) / 250) + math.log10((100 + 50 * 100.1 / 600.4) / 250)
+    exact += math.log10((100 + 50 * 200.1 / 600.4) / 150)
+    assert abs(rows[0].score - exact) < 3 * math.log10(2)
+    assert {(r.n_known, r.n_tokens) for i, r in rows.items() if i >= 200} == {(1, 3)}
+
+
 def test_no_texts(docs):
     assert score_texts(docs([]), F.lit(False)).count() == 0

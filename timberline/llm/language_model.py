@@ -2,29 +2,29 @@
 
 Every word and word pair of the training texts counts, however rare it is and
 however large the corpus. Frequent ones are broadcast in tables of fixed size:
-at most ``CAPACITY`` items can each hold ``1 / CAPACITY`` of all tokens. Words
-are there with their exact counts, pairs in a log-frequency Bloom filter. A pair
-seen ``c`` times is stored as ``1 + log2(c / least)`` entries, one a level; the
-number of levels found by probing upwards gives its count back to within a
-factor of two.
+words with their exact counts, pairs in a log-frequency Bloom filter. A pair is
+stored as one entry a level, and the number of levels found by probing upwards
+gives its count back to within a factor of two.
 
-All other words and pairs are joined to the stored counts, where no key can be
-hot because all are rare. The log-probability of a token is a sum of one term for
-its word, one for the word before and one for the pair, which is 0 for unseen
-pairs, so each term can be added as soon as its count is known.
+The log-probability of a token is a sum of one term for its word, one for the
+word before and one for the pair. Terms that need a rare count are left open, and
+their tokens are sent to a bucket, once each: by their word if that is rare,
+otherwise by their pair. A bucket thus holds every occurrence of what it counts,
+so it can count and score in one go. No bucket can be hot, as all its keys are rare.
 
 Beside the model score there is a unigram baseline with exact counts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,12 +32,16 @@ from pyspark.sql import types as T
 from timberline.llm.texts import WHITE_SPACE, mix, text_slices, word_hashes
 from timberline.session import run_dir
 
-CAPACITY = 2_000_000
+CAPACITY = 2_000_000  # a word is frequent if it makes up more than 1 / CAPACITY of all tokens
+PAIR_CAPACITY = 200_000
+LEAST_PAIRS = 16  # rarer pairs are counted exactly, also in a small corpus
 SEGMENTS = 64
-SEGMENT_BITS = 22
+SEGMENT_BITS = 21
 PROBES = 4
 LEVEL_MEAN = 1.4  # typical count in a level, relative to the level's least
 CONTEXT_WEIGHT = 50.0  # tokens of context at which pair and word estimates weigh the same
+BUCKET_TOKENS = 2_000_000
+SEND_TOKENS = 1_000_000
 END = np.uint64(0x51ED270B7F2C9A4D)
 FLUSH_KEYS = 3_000_000
 
@@ -73,53 +77,50 @@ def levels_found(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def count_hashes(docs: DataFrame, pick) -> DataFrame:
-    """``key``, ``n`` and ``word`` of the 64-bit keys in all texts.
+def count_hashes(docs: DataFrame, pick, share: float = 0.0) -> DataFrame:
+    """``key``, ``n`` (in training texts) and ``seen`` (in all texts) of 64-bit keys.
 
-    ``pick(data, bounds)`` returns the keys and the word that each belongs to.
-    Tasks add up their own counts first and hand out one row per key.
+    ``pick`` turns the hashes of all tokens into the keys and the tokens that they
+    belong to. Tasks add up their own counts first. With a ``share``, they only
+    hand out keys that repeat and make up at least that share of what they read;
+    keys with twice the share in all texts then reach at least half their count.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, owners = [], [], []
-
-        def merged() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            flat = np.concatenate(keys)
-            order = np.argsort(flat)
-            flat = flat[order]
-            first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
-            return flat[first], np.add.reduceat(np.concatenate(counts)[order], first), np.concatenate(owners)[order[first]]
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            flat, n, words = merged()
-            for a in range(0, len(flat), 1 << 18):
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def merge(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+            keys, n, seen = map(np.concatenate, zip(*parts))
+            order = np.argsort(keys)
+            keys = keys[order]
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            return keys[first], np.add.reduceat(n[order], first), np.add.reduceat(seen[order], first)
+
+        def rows(keys: np.ndarray, n: np.ndarray, seen: np.ndarray) -> Iterator[pa.RecordBatch]:
+            if share:
+                chosen = seen >= max(2, share * seen.sum())
+                keys, n, seen = keys[chosen], n[chosen], seen[chosen]
+            for a in range(0, len(keys), 1 << 18):
                 part = slice(a, a + (1 << 18))
-                columns = [pa.array(flat[part].view(np.int64)), pa.array(n[part]), pa.array(words[part].view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "n", "word"])
+                columns = [pa.array(keys[part].view(np.int64)), pa.array(n[part]), pa.array(seen[part])]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "n", "seen"])
 
-        for _, data, bounds in text_slices(batches):
-            found, words = pick(data, bounds)
-            if not len(found):
+        for batch, data, bounds in text_slices(batches):
+            hashes, at = tokens(data, bounds)
+            keys, places = pick(hashes)
+            if not len(keys):
                 continue
-            order = np.argsort(found)
-            found = found[order]
-            first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
-            keys.append(found[first])
-            counts.append(np.diff(np.append(first, len(found))))
-            owners.append(words[order[first]])
-            if sum(map(len, keys)) > FLUSH_KEYS:
-                flat, n, words = merged()
-                keys[:], counts[:], owners[:] = [flat], [n], [words]
-                if len(flat) > FLUSH_KEYS // 2:
-                    yield from rows()
-                    keys.clear()
-                    counts.clear()
-                    owners.clear()
-        if keys:
-            yield from rows()
-
-    counted = docs.select("text").mapInArrow(run, "key long, n long, word long")
-    return counted.groupBy("key").agg(F.sum("n").alias("n"), F.min("word").alias("word"))
+            training = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(at))
+            held.append(merge([(keys, training[places].astype(np.int64), np.ones(len(keys), np.int64))]))
+            if sum(len(part[0]) for part in held) > FLUSH_KEYS:
+                held[:] = [merge(held)]
+                if len(held[0][0]) > FLUSH_KEYS // 2:
+                    yield from rows(*held.pop())
+        if held:
+            yield from rows(*merge(held))
+
+    counted = docs.select("text", "held_out").mapInArrow(run, "key long, n long, seen long")
+    return counted.groupBy("key").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
 @dataclass
@@ -128,37 +129,39 @@ class Model:
 
     bits: np.ndarray
     frequent: np.ndarray  # sorted hashes
-    counts: np.ndarray  # their exact counts
+    counts: np.ndarray  # their exact counts in the training texts
     total: int  # training tokens
     distinct: int
-    least: float  # count from which words and pairs are frequent
+    all_tokens: int  # also of texts held out
 
     @property
     def scale(self) -> float:
         return self.total + 0.1 * (self.distinct + 1)
 
     def exact(self, hashes: np.ndarray) -> np.ndarray:
-        """Counts of frequent words, 0 for all others."""
+        """Counts of frequent words, -1 for all others."""
         return lookup(self.frequent, self.counts, hashes)
 
-    def log10(self, hashes: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def log10(self, hashes: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-probability of every token after the one before it, and which pairs are not frequent.
 
-        ``seen`` holds the exact counts of frequent words; what is not frequent counts as unseen.
+        ``exact`` holds the counts of the words; what is not frequent counts as unseen.
         """
-        before = np.concatenate([self.exact(np.array([END], np.uint64)), seen[:-1]])
+        seen = np.maximum(exact, 0)
+        before = np.concatenate([np.maximum(self.exact(np.array([END], np.uint64)), 0), seen[:-1]])
         level = levels_found(self.bits, pairs(hashes))
-        both = np.where(level > 0, self.least * LEVEL_MEAN * 2.0 ** (level - 1), 0.0)
+        level[(exact < 0) | (np.concatenate([[0], exact[:-1]]) < 0)] = 0  # a frequent pair has frequent words
+        both = np.where(level > 1, LEVEL_MEAN * 2.0 ** (level - 2), 0.0)
         both = np.minimum(both, np.minimum(seen, before))
         alone = (seen + 0.1) / self.scale
-        return np.log10((both + CONTEXT_WEIGHT * alone) / (before + CONTEXT_WEIGHT)), both == 0
+        return np.log10((both + CONTEXT_WEIGHT * alone) / (before + CONTEXT_WEIGHT)), level == 0
 
 
 def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     if not len(keys):
-        return np.zeros(len(wanted), np.int64)
+        return np.full(len(wanted), -1)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], 0)
+    return np.where(keys[at] == wanted, values[at], -1)
 
 
 def filter_bits(entries: DataFrame) -> np.ndarray:
@@ -181,59 +184,47 @@ def filter_bits(entries: DataFrame) -> np.ndarray:
     return bits
 
 
-def train(docs: DataFrame, folder: str) -> tuple[Model, DataFrame]:
-    """Learn from all texts of ``docs``; also return what each rare word and pair adds to a text's scores.
+def table_of(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and their training counts."""
+    table = rows.select("key", "n").toPandas()
+    keys = table["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], table["n"].to_numpy(np.int64)[order]
+
 
-    The second result has ``key``, ``known`` (1 for words, 0 for pairs), ``base``
-    and ``gain``, relative to an unseen word or pair.
-    """
+def train(docs: DataFrame, folder: str) -> Model:
+    """Count what is frequent in ``docs`` (``text``, ``held_out``)."""
     spark = docs.sparkSession
+    count_hashes(docs, lambda hashes: (hashes, np.arange(len(hashes)))).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    total, distinct, everything = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.coalesce(F.sum("seen"), F.lit(0))
+    ).first()
+    least = everything / CAPACITY
+    # The end token stands before every text, so its count is always at hand.
+    frequent, counts = table_of(words.where((F.col("seen") >= least) | (F.col("key") == int(END.view(np.int64)))))
 
-    def all_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes, _ = tokens(data, bounds)
-        return hashes, hashes
+    def all_pairs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return pairs(hashes), np.arange(len(hashes))
 
-    def all_pairs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes, _ = tokens(data, bounds)
-        return pairs(hashes), hashes
+    least_pairs = max(LEAST_PAIRS, least, everything / PAIR_CAPACITY)
+    chosen = count_hashes(docs, all_pairs, least_pairs / max(everything, 1)).where(F.col("seen") >= least_pairs)
+    shared = spark.sparkContext.broadcast(table_of(chosen)[0])
 
-    count_hashes(docs, all_words).select("key", "n").write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(1.0, total / CAPACITY)
+    def chosen_pairs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = pairs(hashes)
+        places = np.flatnonzero(lookup(shared.value, np.zeros(len(shared.value), np.int64), keys) == 0)
+        return keys[places], places
+
+    levels = F.when(F.col("n") > 0, F.floor(F.log2("n")) + 2).otherwise(1).cast("int").alias("levels")
+    bits = filter_bits(count_hashes(docs, chosen_pairs).select("key", levels))
+    return Model(bits, frequent, counts, total, distinct, everything)
 
-    # The end token stands before every text, so its count is always at hand.
-    table = words.where((F.col("n") >= least) | (F.col("key") == int(END.view(np.int64)))).toPandas()
-    keys = table["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    frequent, counts = keys[order], table["n"].to_numpy(np.int64)[order]
-    shared = spark.sparkContext.broadcast((frequent, counts))
-
-    count_hashes(docs, all_pairs).write.parquet(f"{folder}/pairs")
-    counted = spark.read.parquet(f"{folder}/pairs")
-    levels = (F.floor(F.log2(F.col("n") / least)) + 1).cast("int").alias("levels")
-    bits = filter_bits(counted.where(F.col("n") >= least).select("key", levels))
-    model = Model(bits, frequent, counts, total, distinct, least)
-
-    def with_word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = batch.column("word").to_numpy(zero_copy_only=False).view(np.uint64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lookup(*shared.value, hashes))], [*batch.schema.names, "n_word"])
-
-    rare_words, rare_pairs = words.where(F.col("n") < least), counted.where(F.col("n") < least)
-    rare_pairs = rare_pairs.mapInArrow(with_word_counts, "key long, n long, word long, n_word long")
-    n_words = rare_words.select(F.col("key").alias("word"), F.col("n").alias("n_word"))
-    of_rare = rare_pairs.where("n_word = 0").drop("n_word").join(n_words, "word")
-    n, weight = F.col("n"), CONTEXT_WEIGHT
-    word_terms = rare_words.select(
-        "key",
-        F.lit(1).alias("known"),
-        (F.log10(n + 0.1) + 1).alias("base"),
-        (F.log10(n + 0.1) + 1 - F.log10(n / weight + 1)).alias("gain"),
-    )
-    pair_gain = F.log10(1 + n * model.scale / (weight * (F.col("n_word") + 0.1)))
-    pair_terms = rare_pairs.where("n_word > 0").unionByName(of_rare).select("key", F.lit(0), F.lit(0.0), pair_gain)
-    return model, word_terms.union(pair_terms)
+
+def occurrences(keys: np.ndarray, training: np.ndarray) -> np.ndarray:
+    """For every key, how often it occurs in training texts."""
+    _, group = np.unique(keys, return_inverse=True)
+    return np.bincount(group, weights=training)[group]
 
 
 def score_texts(docs: DataFrame, held_out: Column, folder: str | None = None) -> DataFrame:
@@ -243,62 +234,112 @@ def score_texts(docs: DataFrame, held_out: Column, folder: str | None = None) ->
     (tokens that occur in the training texts), ``train_tokens``, ``base_score``
     and ``score``, both log10 probabilities of the whole text. A null text is
     empty and holds the end token alone. Repeated ids are scored row by row.
-    ``folder`` must be new and reachable from every executor.
+    Within a bucket, pairs are told apart by 32 bits, so about one in ten thousand
+    shares its count with another. ``docs`` must give its rows in the same order
+    whenever a lost task is repeated, as stored tables do. ``folder`` must be new
+    and reachable from every executor.
     """
     spark = docs.sparkSession
     folder = folder or run_dir(spark, "language-model")
     marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model, terms = train(marked.where(~F.col("held_out")), folder)
+    model = train(marked, folder)
     shared = spark.sparkContext.broadcast(model)
-
-    def lists(keys: np.ndarray, chosen: np.ndarray, at: np.ndarray) -> pa.Array:
-        ends = np.concatenate([[0], np.cumsum(chosen)])[at]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[chosen].view(np.int64)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+    scale, buckets = model.scale, model.all_tokens // BUCKET_TOKENS + 1
+
+    result = T.StructType([T.StructField("row", T.LongType()), docs.schema["doc_id"]]).add("held_out", "boolean")
+    result = result.add("n_tokens", "long").add("n_known", "long").add("base_score", "double").add("score", "double")
+    sent = T.StructType([*result.fields]).add("bucket", "long").add("places", T.ArrayType(T.IntegerType()))
+    sent = sent.add("pairs", T.ArrayType(T.IntegerType())).add("counts", T.ArrayType(T.IntegerType())).add("words", T.ArrayType(T.LongType()))
+
+    def batch_of(columns: dict[str, pa.Array], names: list[str], id_kind: pa.DataType) -> pa.RecordBatch:
+        """The columns in order; those not given are null."""
+        kinds = {"doc_id": id_kind, "held_out": pa.bool_(), "base_score": pa.float64(), "score": pa.float64()}
+        kinds |= {c: pa.list_(pa.int32()) for c in ("places", "pairs", "counts")} | {"words": pa.list_(pa.int64())}
+        n = len(columns["row"])
+        arrays = [columns[c] if c in columns else pa.nulls(n, kinds.get(c, pa.int64())) for c in names]
+        return pa.RecordBatch.from_arrays(arrays, names)
+
+    def open_terms(first: int, parts: list[tuple[np.ndarray, ...]], id_kind: pa.DataType) -> pa.RecordBatch:
+        """One row a bucket; ``places`` holds twice the row's distance from ``first``, plus 1 if held out."""
+        places, pair, counts, words = map(np.concatenate, zip(*parts))
+        key = np.where(counts < 0, words, pair)
+        bucket = ((key >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        bucket, rare = bucket[order], counts[order] < 0
+        starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+        ends = np.append(starts, len(bucket))
+
+        def lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+
+        columns = {
+            "row": pa.array(np.full(len(starts), first)),
+            "bucket": pa.array(bucket[starts]),
+            "places": lists(places[order].astype(np.int32), ends),
+            "pairs": lists(pair[order].astype(np.uint32).view(np.int32), ends),
+            "counts": lists(np.minimum(counts[order], (1 << 31) - 1).astype(np.int32), ends),
+            "words": lists(words[order][rare].view(np.int64), np.concatenate([[0], np.cumsum(rare)])[ends]),
+        }
+        return batch_of(columns, sent.names, id_kind)
+
+    def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, row = shared.value, TaskContext.get().partitionId() << 36
+        first, parts = row, []
         for batch, data, bounds in text_slices(batches):
             hashes, at = tokens(data, bounds)
-            counts = model.exact(hashes)
-            known = counts > 0
-            score, rare_pair = model.log10(hashes, counts)
-            rare_pair &= model.least > 1  # otherwise the filter holds every pair
-            base = np.where(known, np.log10(counts + 0.1), 0.0)
-            columns = [
-                batch.column("doc_id"),
-                batch.column("held_out"),
-                pa.array(np.diff(at)),
-                pa.array(np.add.reduceat(known.astype(np.int64), at[:-1])),
-                pa.array(np.add.reduceat(base, at[:-1])),
-                pa.array(np.add.reduceat(score, at[:-1])),
-                lists(hashes, ~known, at),
-                lists(pairs(hashes), rare_pair, at),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
-
-    schema = T.StructType([docs.schema["doc_id"]]).add("held_out", "boolean").add("n_tokens", "long")
-    schema = schema.add("n_frequent", "long").add("frequent_score", "double").add("frequent_model", "double")
-    schema = schema.add("rare_words", T.ArrayType(T.LongType())).add("rare_pairs", T.ArrayType(T.LongType()))
-    scored = marked.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
-    scored.write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
-
-    found = scored.select("row", F.explode(F.concat("rare_words", "rare_pairs")).alias("key")).join(terms, "key")
-    rest = found.groupBy("row").agg(
-        F.sum("known").alias("n_rare"), F.sum("base").alias("rare_score"), F.sum("gain").alias("rare_gain")
-    )
-    n_rare = F.coalesce("n_rare", F.lit(0))
-    unseen = F.col("n_tokens") - F.col("n_frequent")  # as if all rare words were; the joined terms correct it
-    base = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0)) - unseen - F.col("n_tokens") * math.log10(model.scale)
-    return scored.join(rest, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_frequent") + n_rare).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (F.col("frequent_model") + F.coalesce("rare_gain", F.lit(0.0))).alias("score"),
+            exact = model.exact(hashes)
+            score, is_open = model.log10(hashes, exact)
+            base = np.log10(np.maximum(exact, 0) + 0.1) - np.log10(model.scale)
+            rows = np.arange(row, row + batch.num_rows)
+            columns = {
+                "row": pa.array(rows),
+                "doc_id": batch.column("doc_id"),
+                "held_out": batch.column("held_out"),
+                "n_tokens": pa.array(np.diff(at)),
+                "n_known": pa.array(np.add.reduceat((exact > 0).astype(np.int64), at[:-1])),
+                "base_score": pa.array(np.add.reduceat(base, at[:-1])),
+                "score": pa.array(np.add.reduceat(score, at[:-1])),
+                "bucket": pa.array(-1 - rows % buckets),
+            }
+            id_kind = batch.column("doc_id").type
+            yield batch_of(columns, sent.names, id_kind)
+            places = 2 * (rows - first) + batch.column("held_out").to_numpy(zero_copy_only=False)
+            parts.append((np.repeat(places, np.diff(at))[is_open], pairs(hashes)[is_open], exact[is_open], hashes[is_open]))
+            row += batch.num_rows
+            if sum(len(part[0]) for part in parts) > SEND_TOKENS:
+                yield open_terms(first, parts, id_kind)
+                first, parts = row, []
+        if sum(len(part[0]) for part in parts):
+            yield open_terms(first, parts, id_kind)
+
+    def count_and_score(table: pa.Table) -> pa.Table:
+        if table["bucket"][0].as_py() < 0:  # sums of whole texts
+            return table.select(result.names)
+        places, pair, counts, words = (pc.list_flatten(table[c]).to_numpy() for c in ("places", "pairs", "counts", "words"))
+        rows = np.repeat(table["row"].to_numpy(), pc.list_value_length(table["places"]).to_numpy()) + places // 2
+        training, rare = (places % 2 == 0).astype(float), counts < 0
+        n_word = counts.astype(float)
+        n_word[rare] = occurrences(words, training[rare])
+        n_pair = occurrences(pair, training)
+        word = np.where(rare, np.log10(n_word + 0.1) + 1, 0.0)  # relative to an unseen word
+        context = np.where(rare, np.log10(n_word / CONTEXT_WEIGHT + 1), 0.0)  # the word before the next token
+        gain = word - context + np.log10(1 + n_pair * scale / (CONTEXT_WEIGHT * (n_word + 0.1)))
+        rows, group = np.unique(rows, return_inverse=True)
+        columns = {
+            "row": pa.array(rows),
+            "n_known": pa.array(np.bincount(group, weights=rare & (n_word > 0)).astype(np.int64)),
+            "base_score": pa.array(np.bincount(group, weights=word)),
+            "score": pa.array(np.bincount(group, weights=gain)),
+        }
+        return pa.Table.from_batches([batch_of(columns, result.names, table.schema.field("doc_id").type)])
+
+    parts = marked.mapInArrow(read_texts, sent).groupBy("bucket").applyInArrow(count_and_score, result)
+    sums = parts.groupBy("row").agg(
+        *(F.max(c).alias(c) for c in ("doc_id", "held_out")),
+        *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")),
     )
+    trained = F.lit(model.total).cast("long").alias("train_tokens")
+    return sums.select("doc_id", "held_out", "n_tokens", "n_known", trained, "base_score", "score")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
