@@ -54,3 +54,12 @@ def test_short_vectors_are_not_sent(spark):
     length, floor = module.F.lit(2.0), module.F.lit(9.0)
     need = module.needed_blocks({0: 8.0, 1: 5.0, 2: 4.0, 3: 1.0}, length, floor)
     assert spark.range(1).select(need).first()[0] == 2
+
+
+def test_repeated_blocks_are_not_broadcast(spark):
+    """Their files look small, but each block is sent once for every block it meets."""
+    queries = spark.createDataFrame([], "block int, rows array<long>, most int")
+    candidates = spark.createDataFrame([], "block int, rows array<long>")
+    pairs = module.block_pairs(queries, {0: 2}, candidates, [0, 1])
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -199,7 +199,8 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int, folder: str
 def block_pairs(queries: DataFrame, needs: dict[int, int], candidates: DataFrame, blocks: list[int]) -> DataFrame:
     """Each block of queries with the blocks it needs, without the first of ``blocks``.
 
-    A pair of blocks is a key of its own, so none is hot.
+    A pair of blocks is a key of its own, so none is hot. Blocks are small on
+    disk but repeated for each pair, so neither side may be broadcast.
     """
     places = F.array(*map(F.lit, blocks))
     open_blocks = F.array(*(F.struct(F.lit(q).alias("q"), F.lit(need).alias("need")) for q, need in needs.items()))
@@ -210,7 +211,7 @@ def block_pairs(queries: DataFrame, needs: dict[int, int], candidates: DataFrame
     right = candidates.where(F.col("block") != blocks[0]).select(
         F.explode(needing["q"]).alias("q"), F.col("block").alias("c"), F.col("rows").alias("candidates")
     )
-    return left.join(right, ["q", "c"]).select("queries", "candidates")
+    return left.hint("merge").join(right, ["q", "c"]).select("queries", "candidates")
 
 
 def nearest_vectors(spark: SparkSession, root: str, k: int = 20, every: int = 20, scale: int = 64) -> DataFrame:
