@@ -1,11 +1,12 @@
 """Refreshes, yields, late arrivals and sessions against their SQL statements, and cases worked out by hand."""
 
 import datetime as dt
+import random
 
 import pytest
 
 from tests.conftest import assert_matches_sql, assert_rows_equal, rows_of
-from timberline.operators.names import likely_matches
+from timberline.operators.names import likely_matches, similar_names
 from timberline.operators.sessions import user_sessions
 from timberline.operators.versions import Dimensions, VersionedStar
 from timberline.plans import history as h
@@ -115,3 +116,21 @@ def test_matching_names_by_hand(spark):
         0: (1, names[1], 1.0), 1: (0, names[0], 1.0), 2: (0, names[0], round(19 / 23, 3)), 5: (6, "AB.", 1.0), 6: (5, "ab", 1.0),
     }
     assert likely_matches(table.limit(0), "id", "name").count() == 0
+
+
+def test_similar_names_are_those_of_a_full_comparison(spark):
+    """Made-up company names of few syllables, so that many are nearly alike."""
+    draw = random.Random(4)
+    names = {" ".join("".join(draw.choices(["an", "da", "lin", "a"], k=draw.randint(1, 4))) for _ in range(draw.randint(1, 4))) for _ in range(400)}
+    cut = {name: {name[i : i + 3] for i in range(max(len(name) - 2, 1))} for name in names}
+    for percent in (50, 80):
+        expected = {(a, b) for a in cut for b in cut if a != b and 100 * len(cut[a] & cut[b]) >= percent * len(cut[a] | cut[b])}
+        found = similar_names(spark.createDataFrame([(name,) for name in names], "name string"), percent)
+        pairs = [(r.name, r.other) for r in found.collect()]
+        assert expected and len(pairs) == len(expected) and set(pairs) == expected
+
+
+def test_names_are_compared_in_full_only_if_they_can_be_similar(spark):
+    plan = similar_names(spark.createDataFrame([("ab",)], "name string"))._jdf.queryExecution().optimizedPlan().toString()
+    join = next(line for line in plan.splitlines() if "array_intersect" in line and "Join" in line)
+    assert "bit_count" in join.split("array_intersect")[0]
