@@ -2,6 +2,7 @@
 
 from timberline.plans import analyses, dashboard, forecast, layers, pricing
 from timberline.plans.sales import SalesData
+from timberline.session import SCAN_SPLIT, configure
 
 
 def plan_of(df) -> str:
@@ -106,3 +107,14 @@ def test_date_bounds_reach_the_plant_scans(spark, sf001):
         (analyses.stock_on_hand_as_of, "LessThanOrEqual(date_key,20250630)"),
     ):
         assert bound in plan_of(job(spark, sf001)), job.__name__
+
+
+def test_scan_splits_are_lowered_but_never_raised(spark):
+    """A scan task holds every order line of its split in memory to merge their versions."""
+    usual = spark.conf.get(SCAN_SPLIT)
+    try:
+        for given, used in (("134217728b", "32m"), ("128MB", "32m"), ("1g", "32m"), ("33554432", "33554432"), ("16m", "16m")):
+            spark.conf.set(SCAN_SPLIT, given)
+            assert configure(spark).conf.get(SCAN_SPLIT) == used
+    finally:
+        spark.conf.set(SCAN_SPLIT, usual)
