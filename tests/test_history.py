@@ -70,6 +70,41 @@ def test_only_touched_months_are_written(spark, sf0001):
     assert "2025-06" in written and written <= {"2025-06", "products"} | allowed
 
 
+def test_refreshes_are_compared_by_the_lines_they_touched(spark, sf0001):
+    """Corrected, added, moved and invalid lines, and a product whose family changed, over several refreshes."""
+    land = Landing(spark, sf0001)
+    dims = Dimensions(land.market_regions, land.channels, land.mills, land.calendar_days)
+    table = VersionedStar(spark, run_dir(spark, "star"))
+    day = lambda d: dt.datetime(2024, 3, d, 12)
+
+    def line(number, date, landed, qty=1, product=1):
+        return (number, date, date, product, 1, 1, 1, 1, qty, 9.0, 0.0, 8.0, 5.0, 1, "made up", day(landed))
+
+    deliveries = {
+        "none": ([], [(1, "a", "Beam", "A", 5.0, day(1))]),
+        "one": ([line(n, 20240105, 1) for n in range(4)] + [line(4, 20240210, 1, product=2), line(5, 20240311, 1)], []),
+        "two": ([line(0, 20240105, 2, qty=3), line(1, 20240106, 2), line(2, 20240105, 2, qty=-1), line(6, 20240105, 2)], [(2, "b", "Post", "B", 5.0, day(2))]),
+        "three": ([line(0, 20240105, 3), line(1, 20240105, 3, qty=2), line(7, 20240210, 3)], [(2, "b", "Sill", "B", 5.0, day(3))]),
+    }
+    for name, (lines, products) in deliveries.items():
+        table.refresh(name, spark.createDataFrame(lines, land.order_lines.schema), spark.createDataFrame(products, land.products.schema), dims)
+
+    def expected(first, second):
+        old, new = ({r.order_line_id: r for r in table.read(x).collect()} if x != "none" else {} for x in (first, second))
+        found = {}
+        for date in {r.order_date for r in [*old.values(), *new.values()]}:
+            x, y = ({n: r for n, r in side.items() if r.order_date == date} for side in (old, new))
+            counts = len(y.keys() - x.keys()), len(x.keys() - y.keys()), sum(x[n] != y[n] for n in x.keys() & y.keys())
+            if any(counts):
+                found[date] = (*counts, sum(r.net_sales for r in x.values()), sum(r.net_sales for r in y.values()))
+        return found
+
+    for pair in (("none", "two"), ("one", "two"), ("two", "three"), ("one", "three"), ("three", "one")):
+        restated = table.restated_dates(*pair)
+        assert {r[0]: tuple(r)[1:] for r in restated.collect()} == expected(*pair), pair
+        assert "FullOuter" not in restated._jdf.queryExecution().toString()  # unchanged lines are only added up
+
+
 def test_a_later_cost_leaves_earlier_months_alone(spark):
     day = lambda d: dt.datetime(2024, 3, d, 12)
     rows = [(1, "a", 10.0, day(5)), (1, "a", 11.0, day(9)), (1, "a", 11.0, day(9)), (1, None, 99.0, day(9)), (2, None, 1.0, day(1))]
