@@ -50,3 +50,17 @@ def test_frequent_pairs_are_scored_from_rounded_counts(docs):
 
 def test_no_texts(docs):
     assert score_texts(docs([]), F.lit(False)).count() == 0
+
+
+def test_rare_counts_come_back_once_a_token_in_any_number_of_buckets(docs, monkeypatch):
+    texts = docs([f"a w{i} b w{i + 1} c w{i + 2}" for i in range(60)]).coalesce(1)
+    count, counted, scores = language_model.count_in_buckets, [], []
+    monkeypatch.setattr(language_model, "count_in_buckets", lambda sent: counted.append(count(sent)) or counted[-1])
+    for size in (1000, 20):
+        monkeypatch.setattr(language_model, "BUCKET_TOKENS", size)
+        scores.append({r.doc_id: r.score for r in score_texts(texts, F.col("doc_id") >= 50).collect()})
+    totals = F.count("*"), F.sum(F.size("steps"))
+    few, many = (rows.where("row IS NULL").agg(*totals).first() for rows in counted)
+    assert few[0] == 1 and 1 < many[0] <= 22
+    assert few[1] == many[1]
+    assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-9) for i in range(60))

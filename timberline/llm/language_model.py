@@ -9,8 +9,10 @@ gives its count back to within a factor of two.
 The log-probability of a token is a sum of one term for its word, one for the
 word before and one for the pair. Terms that need a rare count are left open, and
 their tokens are sent to a bucket, once each: by their word if that is rare,
-otherwise by their pair. A bucket thus holds every occurrence of what it counts,
-so it can count and score in one go. No bucket can be hot, as all its keys are rare.
+otherwise by their pair. A bucket thus holds every occurrence of what it counts.
+No bucket can be hot, as all its keys are rare. The counts go back to the run of
+texts that the tokens came from, once a token, and are added up there: what moves
+is in proportion to the tokens, however many buckets there are.
 
 Beside the model score there is a unigram baseline with exact counts.
 """
@@ -24,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,7 +43,8 @@ PROBES = 4
 LEVEL_MEAN = 1.4  # typical count in a level, relative to the level's least
 CONTEXT_WEIGHT = 50.0  # tokens of context at which pair and word estimates weigh the same
 BUCKET_TOKENS = 2_000_000
-SEND_TOKENS = 1_000_000
+SEND_TOKENS = 1_000_000  # open tokens in a run of texts
+SEND_TEXTS = 100_000
 END = np.uint64(0x51ED270B7F2C9A4D)
 FLUSH_KEYS = 3_000_000
 
@@ -245,53 +248,80 @@ def score_texts(docs: DataFrame, held_out: Column, folder: str | None = None) ->
     model = train(marked, folder)
     shared = spark.sparkContext.broadcast(model)
     scale, buckets = model.scale, model.all_tokens // BUCKET_TOKENS + 1
+    counted = count_in_buckets(send_open_tokens(marked, shared, buckets))
+    trained = F.lit(model.total).cast("long").alias("train_tokens")
+    return add_up(counted, scale).select("doc_id", "held_out", "n_tokens", "n_known", trained, "base_score", "score")
 
-    result = T.StructType([T.StructField("row", T.LongType()), docs.schema["doc_id"]]).add("held_out", "boolean")
-    result = result.add("n_tokens", "long").add("n_known", "long").add("base_score", "double").add("score", "double")
-    sent = T.StructType([*result.fields]).add("bucket", "long").add("places", T.ArrayType(T.IntegerType()))
-    sent = sent.add("pairs", T.ArrayType(T.IntegerType())).add("counts", T.ArrayType(T.IntegerType())).add("words", T.ArrayType(T.LongType()))
 
-    def batch_of(columns: dict[str, pa.Array], names: list[str], id_kind: pa.DataType) -> pa.RecordBatch:
-        """The columns in order; those not given are null."""
-        kinds = {"doc_id": id_kind, "held_out": pa.bool_(), "base_score": pa.float64(), "score": pa.float64()}
-        kinds |= {c: pa.list_(pa.int32()) for c in ("places", "pairs", "counts")} | {"words": pa.list_(pa.int64())}
-        n = len(columns["row"])
-        arrays = [columns[c] if c in columns else pa.nulls(n, kinds.get(c, pa.int64())) for c in names]
-        return pa.RecordBatch.from_arrays(arrays, names)
+def batch_of(columns: dict[str, pa.Array], names: list[str], id_kind: pa.DataType) -> pa.RecordBatch:
+    """The columns in order; those not given are null."""
+    kinds = {"doc_id": id_kind, "held_out": pa.bool_(), "base_score": pa.float64(), "score": pa.float64()}
+    kinds |= {c: pa.list_(pa.int32()) for c in ("steps", "pairs", "counts")} | {"words": pa.list_(pa.int64())}
+    n = len(columns["first"])
+    arrays = [columns[c] if c in columns else pa.nulls(n, kinds.get(c, pa.int64())) for c in names]
+    return pa.RecordBatch.from_arrays(arrays, names)
+
+
+def lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The values cut into lists; ``ends`` begins with 0."""
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+
+
+def flat(column: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(column).to_numpy()
+
+
+def places_of(steps: pa.ChunkedArray) -> np.ndarray:
+    """Adds up the steps within each list; lists are not empty."""
+    values, lengths = flat(steps).astype(np.int64), pc.list_value_length(steps).to_numpy()
+    places, starts = np.cumsum(values), np.cumsum(lengths) - lengths
+    return places - np.repeat(places[starts] - values[starts], lengths)
+
+
+def send_open_tokens(docs: DataFrame, shared: Broadcast[Model], buckets: int) -> DataFrame:
+    """One row a text with the terms known so far, and one for each run of texts and bucket.
+
+    ``first`` names the run, ``row`` is the text's place in it. The latter rows list the
+    open tokens: ``steps`` leads from one token's place to the next, which is twice its
+    text's place, plus 1 if held out; ``counts`` is -1 for rare words, given in ``words``.
+    """
+    sent = T.StructType([T.StructField("first", T.LongType()), T.StructField("row", T.LongType()), docs.schema["doc_id"]])
+    sent = sent.add("held_out", "boolean").add("n_tokens", "long").add("n_known", "long").add("base_score", "double")
+    sent = sent.add("score", "double").add("bucket", "long").add("steps", T.ArrayType(T.IntegerType()))
+    sent = sent.add("pairs", T.ArrayType(T.IntegerType())).add("counts", T.ArrayType(T.IntegerType())).add("words", T.ArrayType(T.LongType()))
+    names = sent.names
 
     def open_terms(first: int, parts: list[tuple[np.ndarray, ...]], id_kind: pa.DataType) -> pa.RecordBatch:
-        """One row a bucket; ``places`` holds twice the row's distance from ``first``, plus 1 if held out."""
         places, pair, counts, words = map(np.concatenate, zip(*parts))
         key = np.where(counts < 0, words, pair)
         bucket = ((key >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        bucket, rare = bucket[order], counts[order] < 0
+        bucket, places, rare = bucket[order], places[order], counts[order] < 0
         starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
         ends = np.append(starts, len(bucket))
-
-        def lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
-
+        steps = np.diff(places, prepend=0)
+        steps[starts] = places[starts]
         columns = {
-            "row": pa.array(np.full(len(starts), first)),
+            "first": pa.array(np.full(len(starts), first)),
             "bucket": pa.array(bucket[starts]),
-            "places": lists(places[order].astype(np.int32), ends),
+            "steps": lists(steps.astype(np.int32), ends),
             "pairs": lists(pair[order].astype(np.uint32).view(np.int32), ends),
             "counts": lists(np.minimum(counts[order], (1 << 31) - 1).astype(np.int32), ends),
             "words": lists(words[order][rare].view(np.int64), np.concatenate([[0], np.cumsum(rare)])[ends]),
         }
-        return batch_of(columns, sent.names, id_kind)
+        return batch_of(columns, names, id_kind)
 
     def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row = shared.value, TaskContext.get().partitionId() << 36
-        first, parts = row, []
+        model, first = shared.value, TaskContext.get().partitionId() << 36
+        n, parts = 0, []
         for batch, data, bounds in text_slices(batches):
             hashes, at = tokens(data, bounds)
             exact = model.exact(hashes)
             score, is_open = model.log10(hashes, exact)
             base = np.log10(np.maximum(exact, 0) + 0.1) - np.log10(model.scale)
-            rows = np.arange(row, row + batch.num_rows)
+            rows = np.arange(n, n + batch.num_rows)
             columns = {
+                "first": pa.array(np.full(len(rows), first)),
                 "row": pa.array(rows),
                 "doc_id": batch.column("doc_id"),
                 "held_out": batch.column("held_out"),
@@ -299,47 +329,70 @@ def score_texts(docs: DataFrame, held_out: Column, folder: str | None = None) ->
                 "n_known": pa.array(np.add.reduceat((exact > 0).astype(np.int64), at[:-1])),
                 "base_score": pa.array(np.add.reduceat(base, at[:-1])),
                 "score": pa.array(np.add.reduceat(score, at[:-1])),
-                "bucket": pa.array(-1 - rows % buckets),
+                "bucket": pa.array(np.full(len(rows), -1 - first)),
             }
             id_kind = batch.column("doc_id").type
-            yield batch_of(columns, sent.names, id_kind)
-            places = 2 * (rows - first) + batch.column("held_out").to_numpy(zero_copy_only=False)
-            parts.append((np.repeat(places, np.diff(at))[is_open], pairs(hashes)[is_open], exact[is_open], hashes[is_open]))
-            row += batch.num_rows
-            if sum(len(part[0]) for part in parts) > SEND_TOKENS:
-                yield open_terms(first, parts, id_kind)
-                first, parts = row, []
-        if sum(len(part[0]) for part in parts):
+            yield batch_of(columns, names, id_kind)
+            places = 2 * rows + batch.column("held_out").to_numpy(zero_copy_only=False)
+            if is_open.any():
+                parts.append((np.repeat(places, np.diff(at))[is_open], pairs(hashes)[is_open], exact[is_open], hashes[is_open]))
+            n += batch.num_rows
+            if n > SEND_TEXTS or sum(len(part[0]) for part in parts) > SEND_TOKENS:
+                if parts:
+                    yield open_terms(first, parts, id_kind)
+                first, n, parts = first + n, 0, []
+        if parts:
             yield open_terms(first, parts, id_kind)
 
-    def count_and_score(table: pa.Table) -> pa.Table:
-        if table["bucket"][0].as_py() < 0:  # sums of whole texts
-            return table.select(result.names)
-        places, pair, counts, words = (pc.list_flatten(table[c]).to_numpy() for c in ("places", "pairs", "counts", "words"))
-        rows = np.repeat(table["row"].to_numpy(), pc.list_value_length(table["places"]).to_numpy()) + places // 2
-        training, rare = (places % 2 == 0).astype(float), counts < 0
-        n_word = counts.astype(float)
-        n_word[rare] = occurrences(words, training[rare])
-        n_pair = occurrences(pair, training)
+    return docs.mapInArrow(read_texts, sent)
+
+
+def count_in_buckets(sent: DataFrame) -> DataFrame:
+    """Fills in the counts in training texts: ``pairs`` of pairs, ``counts`` of words, as -1 - n if rare."""
+    result = T.StructType([field for field in sent.schema if field.name not in ("bucket", "words")])
+    names = result.names
+
+    def count(table: pa.Table) -> pa.Table:
+        if table["bucket"][0].as_py() < 0:  # whole texts
+            return table.select(names)
+        training, counts = places_of(table["steps"]) % 2 == 0, flat(table["counts"]).copy()
+        rare = counts < 0
+        counts[rare] = -1 - occurrences(flat(table["words"]), training[rare])
+        n_pair = occurrences(flat(table["pairs"]), training).astype(np.int32)
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(table["steps"]).to_numpy())])
+        columns = {
+            "first": table["first"].combine_chunks(),
+            "steps": table["steps"].combine_chunks(),
+            "pairs": lists(n_pair, ends),
+            "counts": lists(counts, ends),
+        }
+        return pa.Table.from_batches([batch_of(columns, names, table.schema.field("doc_id").type)])
+
+    return sent.groupBy("bucket").applyInArrow(count, result)
+
+
+def add_up(counted: DataFrame, scale: float) -> DataFrame:
+    """Adds the terms that were open to the sums of their texts, one run of texts a group."""
+    result = T.StructType([field for field in counted.schema if field.name not in ("first", "row", "steps", "pairs", "counts")])
+    names = result.names
+
+    def add(table: pa.Table) -> pa.Table:
+        whole = pc.is_valid(table["row"])
+        texts, terms = table.filter(whole).sort_by("row"), table.filter(pc.invert(whole))
+        if not terms.num_rows:
+            return texts.select(names)
+        rows, n_pair, counts = places_of(terms["steps"]) // 2, flat(terms["pairs"]), flat(terms["counts"])
+        rare = counts < 0
+        n_word = np.where(rare, -1.0 - counts, counts)
         word = np.where(rare, np.log10(n_word + 0.1) + 1, 0.0)  # relative to an unseen word
         context = np.where(rare, np.log10(n_word / CONTEXT_WEIGHT + 1), 0.0)  # the word before the next token
         gain = word - context + np.log10(1 + n_pair * scale / (CONTEXT_WEIGHT * (n_word + 0.1)))
-        rows, group = np.unique(rows, return_inverse=True)
-        columns = {
-            "row": pa.array(rows),
-            "n_known": pa.array(np.bincount(group, weights=rare & (n_word > 0)).astype(np.int64)),
-            "base_score": pa.array(np.bincount(group, weights=word)),
-            "score": pa.array(np.bincount(group, weights=gain)),
-        }
-        return pa.Table.from_batches([batch_of(columns, result.names, table.schema.field("doc_id").type)])
+        for name, values in (("n_known", rare & (n_word > 0)), ("base_score", word), ("score", gain)):
+            sums = texts[name].to_numpy() + np.bincount(rows, weights=values, minlength=texts.num_rows)
+            texts = texts.set_column(texts.column_names.index(name), name, pa.array(sums.astype(texts[name].to_numpy().dtype)))
+        return texts.select(names)
 
-    parts = marked.mapInArrow(read_texts, sent).groupBy("bucket").applyInArrow(count_and_score, result)
-    sums = parts.groupBy("row").agg(
-        *(F.max(c).alias(c) for c in ("doc_id", "held_out")),
-        *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")),
-    )
-    trained = F.lit(model.total).cast("long").alias("train_tokens")
-    return sums.select("doc_id", "held_out", "n_tokens", "n_known", trained, "base_score", "score")
+    return counted.groupBy("first").applyInArrow(add, result)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
