@@ -1,9 +1,11 @@
 """Tables that are checked before publication or cleared of customers."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_rows_equal, rows_of
 from timberline.operators.releases import CheckedStar
+from timberline.operators.star import dated_lines, named_lines
 from timberline.plans.sales import SalesData
 from timberline.plans.upkeep import customer_tables
 from timberline.session import run_dir
@@ -29,6 +31,23 @@ def test_failed_star_is_never_read(spark, sf0001):
     assert {n for (n, _), r in results.items() if r.published} == {2}
 
 
+def test_star_gets_its_names_after_rows_moved(spark, sf0001):
+    data, moved = SalesData(spark, sf0001), []
+    land = data.landing
+
+    def finish(dealt):
+        moved.extend(dealt.columns)
+        return named_lines(dealt, land.market_regions, land.channels, land.mills)
+
+    table = CheckedStar(spark, run_dir(spark, "checked"), finish)
+    assert table.refresh(dated_lines(data.current_lines, data.products, land.calendar_days), data.current_lines)
+    assert "order_date" in moved and not {"region_name", "channel_name", "mill_name", "net_sales"} & set(moved)
+    assert_rows_equal(rows_of(table.read()), rows_of(data.gold_sales))
+    files = table.read().groupBy(F.input_file_name()).agg(F.min("order_date").alias("a"), F.max("order_date").alias("b"))
+    ranges = sorted((r.a, r.b) for r in files.where("a IS NOT NULL").collect())
+    assert all(first[1] <= second[0] for first, second in zip(ranges, ranges[1:]))
+
+
 def test_forgotten_customers_stay_forgotten(spark, odd):
     tables = customer_tables(spark, odd, run_dir(spark, "customers"))
     old = tables.tables.paths()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,18 +39,20 @@ class CheckedStar:
     """The star stored below ``folder``; one writer at a time.
 
     Readers get the last star that passed all checks, also while a refresh runs
-    or after it failed. Every refresh leaves its check results.
+    or after it failed. Every refresh leaves its check results. ``finish``
+    completes the star's rows where they are written, as in ``write_clustered``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, finish: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
+        self.finish = finish
         self.tables = TableFolders(spark, folder)
         self.log = f"{folder}/checks"
 
     def refresh(self, star: DataFrame, lines: DataFrame) -> bool:
         """Write ``star``, check it against ``lines`` and publish it if it passes; returns whether it did."""
         path = self.tables.new_path(STAR)
-        write_clustered(star, path, ["order_date"], spread_by=["order_line_id"])
+        write_clustered(star, path, ["order_date"], spread_by=["order_line_id"], finish=self.finish)
         checks = star_checks(self.spark.read.parquet(path), lines)
         number = 1
         if table_exists(self.spark, self.log):

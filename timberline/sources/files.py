@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ def write_clustered(
     spread_by: Sequence[str] = (),
     max_records_per_file: int = 2_000_000,
     mode: str = "errorifexists",
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> str:
     """Lay rows out by ``keys`` so range reads skip files and row groups.
 
@@ -42,11 +43,13 @@ def write_clustered(
     on a boundary value, and the parquet min/max statistics let a pushed
     filter skip everything outside it. ``spread_by`` adds a high-cardinality
     column to the range key so that one hot key value (a peak sales day) can
-    span several files instead of landing in a single task.
+    span several files instead of landing in a single task. ``finish`` adds
+    columns after rows have moved to their file, so these are not shuffled; it
+    must not shuffle rows itself.
     """
-    range_cols = [F.col(k) for k in (*keys, *spread_by)]
+    dealt = df.repartitionByRange(*[F.col(k) for k in (*keys, *spread_by)])
     (
-        df.repartitionByRange(*range_cols)
+        (finish(dealt) if finish else dealt)
         .sortWithinPartitions(*keys)
         .write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)
